@@ -179,3 +179,15 @@ UNKNOWN_FOLDER = "unknown"
 
 def feed(name: str) -> FeedSpec:
     return BY_NAME[name]
+
+
+def route_file_name(name: str) -> FeedSpec | None:
+    """Feed of a file from its base name (first token found), or None.
+
+    The same rule as ``functions.columns.route_feed``, for file lists held
+    on the driver (paths, not rows).
+    """
+    for spec in FEEDS:
+        if spec.route_token in name:
+            return spec
+    return None

@@ -42,7 +42,8 @@ def schema_groups(spark: SparkSession, paths: list[str]) -> "OrderedDict[str, li
     return groups
 
 
-def read_trip_files(spark: SparkSession, paths: list[str], source: str = "source_file") -> DataFrame:
+def read_trip_files(spark: SparkSession, paths: list[str], source: str = "source_file",
+                    groups: "OrderedDict[str, list[str]] | None" = None) -> DataFrame:
     """Read landed trip files whose column types may drift between files.
 
     Files of like schema are read together; the groups are combined by column
@@ -51,7 +52,7 @@ def read_trip_files(spark: SparkSession, paths: list[str], source: str = "source
     """
     use_utc(spark)
     frames = []
-    for group in schema_groups(spark, paths).values():
+    for group in (groups or schema_groups(spark, paths)).values():
         df = spark.read.parquet(*group)
         df = df.drop(source).withColumn(source, source_key(F.col("_metadata.file_path")))
         frames.append(df)
