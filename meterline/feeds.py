@@ -166,6 +166,45 @@ FHVHV = FeedSpec(
     tip="tips",
 )
 
+# Declared schemas of the raw trip tables, used by streaming reads.
+RAW_SCHEMAS = {
+    "yellow": (
+        "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "passenger_count double, trip_distance double, RatecodeID bigint, store_and_fwd_flag string, "
+        "PULocationID bigint, DOLocationID bigint, payment_type bigint, fare_amount double, extra double, "
+        "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
+        "total_amount double, congestion_surcharge double, airport_fee double, source_file string"
+    ),
+    "green": (
+        "VendorID bigint, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+        "store_and_fwd_flag string, RatecodeID double, PULocationID bigint, DOLocationID bigint, "
+        "passenger_count double, trip_distance double, fare_amount double, extra double, mta_tax double, "
+        "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
+        "total_amount double, payment_type double, trip_type double, congestion_surcharge double, "
+        "source_file string"
+    ),
+    "fhv": (
+        "dispatching_base_num string, pickup_datetime timestamp_ntz, dropOff_datetime timestamp_ntz, "
+        "PUlocationID double, DOlocationID double, SR_Flag int, Affiliated_base_number string, "
+        "source_file string"
+    ),
+    "fhvhv": (
+        "hvfhs_license_num string, dispatching_base_num string, originating_base_num string, "
+        "request_datetime timestamp_ntz, on_scene_datetime timestamp_ntz, pickup_datetime timestamp_ntz, "
+        "dropoff_datetime timestamp_ntz, PULocationID bigint, DOLocationID bigint, trip_miles double, "
+        "trip_time bigint, base_passenger_fare double, tolls double, bcf double, sales_tax double, "
+        "congestion_surcharge double, airport_fee double, tips double, driver_pay double, "
+        "shared_request_flag string, shared_match_flag string, access_a_ride_flag string, "
+        "wav_request_flag string, wav_match_flag string, source_file string"
+    ),
+}
+
+OBJECT_EVENTS_SCHEMA = (
+    "event_id bigint, bucket string, object_name string, generation bigint, size_bytes bigint, "
+    "event_type string, event_time timestamp_ntz, publish_time timestamp_ntz"
+)
+LISTING_PAGES_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
+
 # Routing order matters: the first token found in a file's base name wins.
 FEEDS: tuple[FeedSpec, ...] = (YELLOW, GREEN, FHV, FHVHV)
 BY_NAME = {f.name: f for f in FEEDS}

@@ -39,9 +39,8 @@ def _with_repeats(profile: DataFrame, df: DataFrame, columns: list[str]) -> Data
     return profile.join(repeats, "source_file", "left").select(*columns)
 
 
-def file_quality_profile_yellow(spark: SparkSession, root: str) -> DataFrame:
-    """Per monthly yellow file, counts of the defects the cleaning meets."""
-    df = raw_trips(spark, root, YELLOW)
+def yellow_quality_profile(df: DataFrame) -> DataFrame:
+    """Per yellow source file, counts of the defects the cleaning meets."""
     p, d = F.col(YELLOW.pickup).cast("timestamp"), F.col(YELLOW.dropoff).cast("timestamp")
     secs = C.epoch_seconds_between(p, d)
     both = p.isNotNull() & d.isNotNull()
@@ -57,9 +56,17 @@ def file_quality_profile_yellow(spark: SparkSession, root: str) -> DataFrame:
         C.count_if(F.col("fare_amount") < 0).alias("negative_fares"),
         C.count_if(p.isNotNull() & (C.year_month(p) != month)).alias("outside_file_month"),
     )
-    return _with_repeats(profile, df, [
-        "source_file", "file_month", "rows", "missing_times", "zero_durations", "negative_durations",
-        "zero_distances", "missing_passengers", "negative_fares", "outside_file_month", "repeated_rows"])
+    return _with_repeats(profile, df, list(YELLOW_PROFILE_COLUMNS))
+
+
+YELLOW_PROFILE_COLUMNS = (
+    "source_file", "file_month", "rows", "missing_times", "zero_durations", "negative_durations",
+    "zero_distances", "missing_passengers", "negative_fares", "outside_file_month", "repeated_rows")
+
+
+def file_quality_profile_yellow(spark: SparkSession, root: str) -> DataFrame:
+    """Per monthly yellow file, counts of the defects the cleaning meets."""
+    return yellow_quality_profile(raw_trips(spark, root, YELLOW))
 
 
 def file_quality_profile_fhvhv(spark: SparkSession, root: str) -> DataFrame:
