@@ -218,3 +218,41 @@ ETL_YELLOW_FILES_SQL = _clean_sql(FEEDS[0])
 ETL_GREEN_FILES_SQL = _clean_sql(FEEDS[1])
 ETL_FHV_FILES_SQL = _clean_sql(FEEDS[2])
 ETL_FHVHV_FILES_SQL = _clean_sql(FEEDS[3])
+
+
+def export_csv_per_file(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export each feed's cleaned monthly files as one headed CSV per file; list what was written.
+
+    Every file's export replaces an earlier export of the same file and no
+    other. The result is read back from the CSV folders: one row per feed
+    folder and file stem with the data rows its CSV holds.
+    """
+    base = out or scratch_path(spark, "export")
+    layout = Layout(base)
+    frames = []
+    for spec in FEEDS:
+        cleaned = clean_trips(read_table(spark, root, spec.raw_table), spec)
+        write_csv_per_file(cleaned, layout.csv(spec.csv_folder), spec.source)
+        back = spark.read.option("header", "true").csv(layout.csv(spec.csv_folder))
+        frames.append(back.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(spec.csv_folder).alias("folder"), F.col("file").cast("string").alias("file"),
+                              "rows"))
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
+
+
+def landed_paths(landed: DataFrame, landing_root: str) -> list[str]:
+    """Local or cluster paths of landed objects under ``landing_root`` (one per object).
+
+    The list holds file names only (one per landed object), the unit of work
+    the cleaning run is started with.
+    """
+    keys = landed.select("object_name").distinct().orderBy("object_name")
+    return [f"{landing_root.rstrip('/')}/{r.object_name}" for r in keys.toLocalIterator()]
+
+
+def process_landed(spark: SparkSession, landed: DataFrame, landing_root: str, out: str) -> DataFrame:
+    """Start one cleaning run over the landed files listed by the dispatcher."""
+    return run_etl(spark, landed_paths(landed, landing_root), out)
