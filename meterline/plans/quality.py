@@ -28,15 +28,22 @@ def zoned_times(df: DataFrame) -> DataFrame:
     return df.withColumns(fixes) if fixes else df
 
 
-def repeated_rows_by_file(df: DataFrame, source: str = "source_file") -> DataFrame:
-    """Per file, rows minus distinct rows (NULL equals NULL, NaN equals NaN)."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    return copies.groupBy(source).agg(F.sum(F.col("__copies") - F.lit(1)).alias("repeated_rows"))
-
+def profile_by_file(df: DataFrame, counts: dict[str, F.Column], source: str = "source_file") -> DataFrame:
+    """Per-file conditional counts plus repeated rows, from one scan and one shuffle.
 
-def _with_repeats(profile: DataFrame, df: DataFrame, columns: list[str]) -> DataFrame:
-    repeats = repeated_rows_by_file(df)
-    return profile.join(repeats, "source_file", "left").select(*columns)
+    Rows are first collapsed to distinct rows with their number of copies (the
+    map-side combine merges copies before the shuffle); every per-row
+    condition is a function of the distinct row, so each count is a sum of
+    copies over the distinct rows where it holds.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    n = F.col("__copies")
+    aggs = [F.sum(n).alias("rows")]
+    aggs += [F.sum(F.when(F.coalesce(cond, F.lit(False)), n).otherwise(F.lit(0))).alias(name)
+             for name, cond in counts.items()]
+    aggs.append(F.sum(n - F.lit(1)).alias("repeated_rows"))
+    out = copies.groupBy(source).agg(*aggs)
+    return out.withColumn("file_month", C.file_month(source))
 
 
 def yellow_quality_profile(df: DataFrame) -> DataFrame:
@@ -45,18 +52,16 @@ def yellow_quality_profile(df: DataFrame) -> DataFrame:
     secs = C.epoch_seconds_between(p, d)
     both = p.isNotNull() & d.isNotNull()
     month = C.file_month("source_file")
-    profile = df.groupBy("source_file").agg(
-        F.first(month).alias("file_month"),
-        F.count(F.lit(1)).alias("rows"),
-        C.count_if(p.isNull() | d.isNull()).alias("missing_times"),
-        C.count_if(both & (secs == 0)).alias("zero_durations"),
-        C.count_if(both & (secs < 0)).alias("negative_durations"),
-        C.count_if(F.col("trip_distance") == 0).alias("zero_distances"),
-        C.count_if(C.is_missing("passenger_count", "double")).alias("missing_passengers"),
-        C.count_if(F.col("fare_amount") < 0).alias("negative_fares"),
-        C.count_if(p.isNotNull() & (C.year_month(p) != month)).alias("outside_file_month"),
-    )
-    return _with_repeats(profile, df, list(YELLOW_PROFILE_COLUMNS))
+    profile = profile_by_file(df, {
+        "missing_times": p.isNull() | d.isNull(),
+        "zero_durations": both & (secs == 0),
+        "negative_durations": both & (secs < 0),
+        "zero_distances": F.col("trip_distance") == 0,
+        "missing_passengers": C.is_missing("passenger_count", "double"),
+        "negative_fares": F.col("fare_amount") < 0,
+        "outside_file_month": p.isNotNull() & (C.year_month(p) != month),
+    })
+    return profile.select(*YELLOW_PROFILE_COLUMNS)
 
 
 YELLOW_PROFILE_COLUMNS = (
@@ -76,20 +81,17 @@ def file_quality_profile_fhvhv(spark: SparkSession, root: str) -> DataFrame:
     secs = C.epoch_seconds_between(p, d)
     both = p.isNotNull() & d.isNotNull()
     month = C.file_month("source_file")
-    profile = df.groupBy("source_file").agg(
-        F.first(month).alias("file_month"),
-        F.count(F.lit(1)).alias("rows"),
-        C.count_if(F.col("request_datetime").isNull()).alias("missing_request"),
-        C.count_if(both & (secs == 0)).alias("zero_durations"),
-        C.count_if(both & (secs < 0)).alias("negative_durations"),
-        C.count_if(both & F.col("trip_time").isNotNull()
-                   & (F.abs(F.col("trip_time") - secs) > 60)).alias("trip_time_mismatch"),
-        C.count_if(F.col("base_passenger_fare") < 0).alias("negative_fares"),
-        C.count_if(p.isNotNull() & (C.year_month(p) != month)).alias("outside_file_month"),
-    )
-    return _with_repeats(profile, df, [
+    profile = profile_by_file(df, {
+        "missing_request": F.col("request_datetime").isNull(),
+        "zero_durations": both & (secs == 0),
+        "negative_durations": both & (secs < 0),
+        "trip_time_mismatch": both & F.col("trip_time").isNotNull() & (F.abs(F.col("trip_time") - secs) > 60),
+        "negative_fares": F.col("base_passenger_fare") < 0,
+        "outside_file_month": p.isNotNull() & (C.year_month(p) != month),
+    })
+    return profile.select(
         "source_file", "file_month", "rows", "missing_request", "zero_durations", "negative_durations",
-        "trip_time_mismatch", "negative_fares", "outside_file_month", "repeated_rows"])
+        "trip_time_mismatch", "negative_fares", "outside_file_month", "repeated_rows")
 
 
 def misdated_trips_by_file(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions import columns as C
+from meterline.operators.cleaning import checked_broadcast
 
 CSV_FILE_COLUMN = "file"
 
@@ -37,16 +38,32 @@ def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return df.select(*schema.fieldNames())
 
 
-def write_csv_per_file(df: DataFrame, folder_path: str, source: str = "source_file") -> None:
+# A source file's CSV export is one file up to this many rows; a larger (hot)
+# source file is split into headed parts of about this size, written in parallel.
+ROWS_PER_CSV_PART = 50_000_000
+CSV_PART_COLUMN = "__part"
+
+
+def write_csv_per_file(df: DataFrame, folder_path: str, source: str = "source_file",
+                       rows_per_part: int = ROWS_PER_CSV_PART) -> None:
     """One headed CSV per source file under ``folder_path/file=<stem>/``.
 
     Rows of one file are gathered into one task so that each file's export is a
-    single CSV; different files are written in parallel. An earlier export of
-    the same file is replaced, others are left untouched. ``source`` itself is
-    not exported.
+    single CSV; different files are written in parallel. A file with more than
+    ``rows_per_part`` rows is salted into several headed parts (a row's part is
+    a hash of the row, so retries place it the same way), so one huge file
+    never lands on a single task. An earlier export of the same file is
+    replaced, others are left untouched. ``source`` itself is not exported.
     """
-    out = df.withColumn(CSV_FILE_COLUMN, C.file_stem(C.file_name(F.col(source)))).drop(source)
-    (out.repartition(CSV_FILE_COLUMN)
+    counts = df.groupBy(source).agg(F.count(F.lit(1)).alias("__rows"))
+    parts = checked_broadcast(counts.select(
+        source, F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_part))).cast("int").alias("__parts")))
+    data_cols = [c for c in df.columns if c != source]
+    salted = (df.join(parts, source, "left")
+              .withColumn(CSV_PART_COLUMN, F.pmod(F.xxhash64(*data_cols), F.col("__parts")))
+              .drop("__parts"))
+    out = salted.withColumn(CSV_FILE_COLUMN, C.file_stem(C.file_name(F.col(source)))).drop(source)
+    (out.repartition(CSV_FILE_COLUMN, CSV_PART_COLUMN).drop(CSV_PART_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")

@@ -124,3 +124,19 @@ def test_fhvhv_flag_cast(spark, sf001):
                                        (F.monotonically_increasing_id() % 3 + 1).cast("int")))
     vals = {r.wav_match_flag for r in clean_trips(df, FHVHV).collect()}
     assert vals <= {None, 1.0}
+
+
+def test_large_file_csv_is_split_into_headed_parts(spark, tmp_dir):
+    from meterline.sinks.files import write_csv_per_file
+    df = clean_trips(hand_rows(spark), YELLOW)
+    # Tiny inputs would otherwise be coalesced back into one task by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_csv_per_file(df, tmp_dir, rows_per_part=2)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    jan = sorted(glob.glob(os.path.join(tmp_dir, "file=yellow_tripdata_2019-01", "*.csv")))
+    feb = sorted(glob.glob(os.path.join(tmp_dir, "file=yellow_tripdata_2019-02", "*.csv")))
+    assert 1 < len(jan) <= 3 and len(feb) == 1
+    assert sum(spark.read.option("header", True).csv(f).count() for f in jan) == 5
+    assert all(open(f).readline().startswith("trip_id,") for f in jan + feb)
