@@ -130,3 +130,43 @@ def test_forecast_and_clusters_run(spark, sf001):
     assert f.count() > 0 and f.where("forecast_trips < 0").count() == 0
     c = M.zone_clusters_by_hourly_profile(spark, sf001).collect()
     assert len({r.PULocationID for r in c}) == len(c) and all(0 <= r.peak_hour < 24 for r in c)
+
+
+def test_forecast_brute_force(spark, sf001):
+    frames = []
+    for table, col in (("yellow_trips", "tpep_pickup_datetime"), ("green_trips", "lpep_pickup_datetime"),
+                       ("fhvhv_trips", "pickup_datetime")):
+        t = pd.read_parquet(f"{sf001}/{table}.parquet", columns=[col, "PULocationID"])
+        t = t[(t[col] >= "2019-01-01") & (t[col] < "2020-01-01") & t.PULocationID.notna()]
+        frames.append(pd.DataFrame({"feed": table.split("_")[0], "zone": t.PULocationID.astype("int64"),
+                                    "day": t[col].dt.normalize(), "hour": t[col].dt.hour}))
+    trips = pd.concat(frames)
+    expect = {}
+    for feed, g in trips.groupby("feed"):
+        target = g.day.max() + pd.Timedelta(days=1)
+        days = {target - pd.Timedelta(days=7 * w) for w in range(1, 5)}
+        recent = g[g.day.isin(days)]
+        for (zone, hour), n in recent.groupby(["zone", "hour"]).size().items():
+            expect[(feed, zone, target.date(), hour)] = n / 4
+    got = {(r.feed, r.PULocationID, r.forecast_date, r.hour): r.forecast_trips
+           for r in M.hourly_demand_forecast_by_zone(spark, sf001).collect()}
+    assert got == expect
+
+
+def test_clusters_are_nearest_centroids(spark, sf001):
+    rows = M.zone_clusters_by_hourly_profile(spark, sf001).collect()
+    frames = []
+    for table, col in (("yellow_trips", "tpep_pickup_datetime"), ("fhvhv_trips", "pickup_datetime")):
+        t = pd.read_parquet(f"{sf001}/{table}.parquet", columns=[col, "PULocationID"])
+        t = t[(t[col] >= "2019-01-01") & (t[col] < "2020-01-01") & t.PULocationID.notna()]
+        frames.append(pd.DataFrame({"zone": t.PULocationID.astype("int64"), "hour": t[col].dt.hour}))
+    counts = pd.concat(frames).groupby(["zone", "hour"]).size().unstack(fill_value=0).reindex(
+        columns=range(24), fill_value=0)
+    shares = counts.div(counts.sum(axis=1), axis=0)
+    label = pd.Series({r.PULocationID: r.cluster for r in rows})
+    centers = shares.groupby(label.reindex(shares.index)).mean()
+    dist = ((shares.values[:, None, :] - centers.values[None, :, :]) ** 2).sum(axis=2)
+    nearest = centers.index.values[dist.argmin(axis=1)]
+    agree = (nearest == label.reindex(shares.index).values).mean()
+    assert agree > 0.97
+    assert {r.PULocationID: r.trips for r in rows} == counts.sum(axis=1).to_dict()
