@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.feeds import FeedSpec
+from meterline.feeds import FHV, FHVHV, GREEN, YELLOW, FeedSpec
 from meterline.functions import columns as C
+from meterline.operators.transforms import cast_columns, fill_constants, parse_timestamps
 from meterline.session import cut_lineage
 
 # The per-file means table has one row per source file. Above this many rows it
@@ -59,10 +60,8 @@ def prepare_trips(df: DataFrame, spec: FeedSpec) -> DataFrame:
     the float cast.
     """
     df = conform_columns(df, spec)
-    types = dict(df.dtypes)
-    fixes = {c: C.as_timestamp(c, types[c]) for c in spec.timestamps}
-    fixes.update({c: C.fill_missing(c, types[c], 0) for c in spec.fill_zero})
-    df = df.withColumns(fixes)
+    df = parse_timestamps(df, list(spec.timestamps))
+    df = fill_constants(df, {c: 0 for c in spec.fill_zero})
     duration = C.epoch_minutes(spec.pickup, spec.dropoff)
     if spec.zero_duration_is_null:
         duration = C.zero_to_null(duration)
@@ -115,7 +114,7 @@ def finish_trips(prepared: DataFrame, spec: FeedSpec, means: DataFrame | None =
                                    F.col(PASSENGER_FILL).cast(types[spec.passenger]))
                              .otherwise(F.col(spec.passenger)),
         })
-    df = df.withColumns({c: F.col(c).try_cast("float") for c in spec.cast_float})
+    df = cast_columns(df, list(spec.cast_float), "float")
     return df.select(*out_cols)
 
 
@@ -140,5 +139,43 @@ def report_columns(df: DataFrame, spec: FeedSpec, columns: list[str]) -> DataFra
     so they skip that aggregate entirely. Values equal ``clean_trips``'s.
     """
     prepared = prepare_trips(df, spec)
-    casts = {c: F.col(c).try_cast("float") for c in columns if c in spec.cast_float}
-    return prepared.withColumns(casts).select(*columns)
+    return cast_columns(prepared, [c for c in columns if c in spec.cast_float], "float").select(*columns)
+
+
+def clean_yellow(df: DataFrame) -> DataFrame:
+    """The yellow recipe: times, zero fills, duration, speed, per-file means, float casts."""
+    return clean_trips(df, YELLOW)
+
+
+def clean_green(df: DataFrame) -> DataFrame:
+    """The green recipe: as yellow, with the green table's declared casts."""
+    return clean_trips(df, GREEN)
+
+
+def clean_fhv(df: DataFrame) -> DataFrame:
+    """The for-hire recipe: times, duration (zero kept), zone and flag fills, casts."""
+    return clean_trips(df, FHV)
+
+
+def clean_fhvhv(df: DataFrame) -> DataFrame:
+    """The high-volume recipe: four times, duration (zero kept), fills, casts."""
+    return clean_trips(df, FHVHV)
+
+
+def impute_group_mean(df: DataFrame, col: str, by: str = "source_file", truncate: bool = False,
+                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Fill a column's NULL and NaN with the mean of its group's other values.
+
+    The mean ignores NULL and NaN; with ``truncate`` it is cut toward zero (a
+    count). A group without a usable value keeps NULL. The per-group means are
+    one small aggregate, broadcast after a size check.
+    """
+    dtype = dict(df.dtypes)[col]
+    value = F.when(~C.is_missing(col, dtype), F.col(col).cast("double"))
+    mean = F.avg(value)
+    if truncate:
+        mean = mean.cast("long")
+    means = checked_broadcast(df.groupBy(F.col(by).alias("__group")).agg(mean.alias("__fill")), max_rows)
+    joined = df.join(means, df[by].eqNullSafe(means["__group"]), "left")
+    filled = F.when(C.is_missing(col, dtype), F.col("__fill").cast(dtype)).otherwise(F.col(col))
+    return joined.withColumn(col, filled).select(*df.columns)

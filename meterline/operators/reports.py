@@ -33,22 +33,32 @@ def with_share(df: DataFrame, count_col: str, within: list[str], share_col: str
     return df.withColumn(share_col, F.col(count_col) / total)
 
 
+def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Order a report by its group keys, ascending, NULL first."""
+    return df.orderBy(*[F.asc_nulls_first(k) for k in keys])
+
+
+def sort_by_measure(df: DataFrame, measure: str, *keys: str) -> DataFrame:
+    """Order a report by a measure, descending; ties by the keys ascending, NULL first."""
+    return df.orderBy(F.desc(measure), *[F.asc_nulls_first(k) for k in keys])
+
+
 def daily_trips_fare(df: DataFrame, pickup: str, fare: str | None, keys: tuple = ()) -> DataFrame:
     """Trips and mean fare per pickup date (plus ``keys``), by keys then date."""
     out = trips_and_mean(df, [*keys, F.to_date(pickup).alias("trip_date")], fare)
-    return out.orderBy(*keys, "trip_date")
+    return sort_by_key(out, *keys, "trip_date")
 
 
 def monthly_trips_fare(df: DataFrame, pickup: str, fare: str | None, keys: tuple = ()) -> DataFrame:
     """Trips and mean fare per pickup month 1-12 (plus ``keys``), by keys then month."""
     out = trips_and_mean(df, [*keys, F.month(pickup).alias("month")], fare)
-    return out.orderBy(*keys, "month")
+    return sort_by_key(out, *keys, "month")
 
 
 def hourly_trips(df: DataFrame, pickup: str) -> DataFrame:
     """Trips per wall-clock pickup hour, busiest first, ties by hour (NULL first)."""
     out = df.groupBy(F.hour(pickup).alias("hour")).agg(F.count(F.lit(1)).alias("total_trips"))
-    return out.orderBy(F.desc("total_trips"), F.asc_nulls_first("hour"))
+    return sort_by_measure(out, "total_trips", "hour")
 
 
 def fare_by_passengers(df: DataFrame, passengers: str, fare: str) -> DataFrame:
@@ -57,7 +67,7 @@ def fare_by_passengers(df: DataFrame, passengers: str, fare: str) -> DataFrame:
         F.avg(F.col(fare).cast("double")).alias("average_fare"),
         F.count(F.lit(1)).alias("total_trips"),
     )
-    return out.orderBy(F.asc_nulls_first(passengers))
+    return sort_by_key(out, passengers)
 
 
 def hourly_share_by(df: DataFrame, key: str, pickup: str) -> DataFrame:
