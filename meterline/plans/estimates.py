@@ -88,3 +88,22 @@ def heavy_pickup_zones_fhvhv_2019(spark: SparkSession, root: str, share: float =
     per_zone = cut_lineage(df.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("estimated_trips")))
     n = per_zone.agg(F.sum("estimated_trips")).first()[0] or 0
     return per_zone.where(F.col("estimated_trips") >= F.lit(share * n))
+
+
+def hourly_speed_quantiles_yellow_2019(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of yellow trip speed (mph) per pickup hour, 2019.
+
+    A trip counts when both times are present, its whole-second duration is
+    over 0 and at most 180 minutes, and its distance is over 0 and at most
+    100 miles; speed = distance / (minutes / 60). Shows the daily congestion
+    cycle that meters and dispatch plans feel.
+    """
+    df = raw_trips(spark, root, YELLOW, YEAR)
+    p, d = F.col(YELLOW.pickup).cast("timestamp"), F.col(YELLOW.dropoff).cast("timestamp")
+    minutes = C.epoch_minutes(p, d)
+    ok = (d.isNotNull() & (minutes > 0) & (minutes <= 180)
+          & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100))
+    mph = F.col("trip_distance") / (minutes / F.lit(60.0))
+    out = df.where(ok).groupBy(F.hour(p).alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.percentile_approx(mph, [0.5, 0.9], ACCURACY).alias("q"))
+    return out.select("hour", "trips", F.col("q")[0].alias("p50_mph"), F.col("q")[1].alias("p90_mph"))

@@ -261,6 +261,40 @@ def trip_time_consistency_fhvhv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# -- surcharges and feed competition ---------------------------------------------
+
+def congestion_surcharge_monthly_2019(spark: SparkSession, root: str) -> DataFrame:
+    """Per metered feed and pickup month of 2019: trips charged the congestion surcharge.
+
+    ``charged_trips`` counts rows with a surcharge above zero; ``charged_share``
+    is their share of the month's trips; ``surcharge_total`` sums the stored
+    surcharges (NULL when none is present). The surcharge started in 2019, so
+    this shows its roll-out per feed.
+    """
+    df = union_all([
+        feed_frame(spark, root, spec, YEAR, pickup=spec.pickup, surcharge="congestion_surcharge")
+        for spec in METERED
+    ])
+    out = df.groupBy("feed", F.month("pickup").alias("month")).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        C.count_if(F.col("surcharge") > 0).alias("charged_trips"),
+        F.sum("surcharge").alias("surcharge_total"),
+    )
+    return out.select("feed", "month", "total_trips", "charged_trips",
+                      (F.col("charged_trips") / F.col("total_trips")).alias("charged_share"),
+                      "surcharge_total")
+
+
+def zone_feed_share_2019(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup zone, each metered feed's 2019 trips and its share of the zone's pickups."""
+    df = union_all([
+        feed_frame(spark, root, spec, YEAR, zone="PULocationID") for spec in METERED
+    ]).where(F.col("zone").isNotNull())
+    out = df.groupBy(F.col("zone").alias("PULocationID"), "feed").agg(F.count(F.lit(1)).alias("total_trips"))
+    return R.with_share(out, "total_trips", ["PULocationID"]).select(
+        "PULocationID", "feed", "total_trips", "share")
+
+
 # -- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------
 
 _IN_2019 = "{ts} >= TIMESTAMP '2019-01-01' AND {ts} < TIMESTAMP '2020-01-01'"
@@ -470,3 +504,22 @@ FROM (SELECT hvfhs_license_num, month,
             FROM {_FHVHV_2019}) x
       GROUP BY 1, 2) g
 """
+
+CONGESTION_SURCHARGE_MONTHLY_2019_SQL = f"""
+SELECT feed, month, total_trips, charged_trips, charged_trips / total_trips AS charged_share, surcharge_total
+FROM (SELECT feed, CAST(month(p) AS INTEGER) AS month, COUNT(*) AS total_trips,
+             COUNT(*) FILTER (WHERE s > 0) AS charged_trips, SUM(s) AS surcharge_total
+      FROM (SELECT 'yellow' AS feed, tpep_pickup_datetime AS p, congestion_surcharge AS s FROM yellow_trips
+            UNION ALL SELECT 'green', lpep_pickup_datetime, congestion_surcharge FROM green_trips
+            UNION ALL SELECT 'fhvhv', pickup_datetime, congestion_surcharge FROM fhvhv_trips) t
+      WHERE {_IN_2019.format(ts='p')} GROUP BY 1, 2) g
+"""
+
+ZONE_FEED_SHARE_2019_SQL = f"""
+SELECT PULocationID, feed, total_trips, total_trips / SUM(total_trips) OVER (PARTITION BY PULocationID) AS share
+FROM (SELECT PULocationID, feed, COUNT(*) AS total_trips
+      FROM (SELECT 'yellow' AS feed, tpep_pickup_datetime AS p, PULocationID FROM yellow_trips
+            UNION ALL SELECT 'green', lpep_pickup_datetime, PULocationID FROM green_trips
+            UNION ALL SELECT 'fhvhv', pickup_datetime, PULocationID FROM fhvhv_trips) t
+      WHERE {_IN_2019.format(ts='p')} AND PULocationID IS NOT NULL GROUP BY 1, 2) g
+"""

@@ -170,3 +170,17 @@ def test_clusters_are_nearest_centroids(spark, sf001):
     agree = (nearest == label.reindex(shares.index).values).mean()
     assert agree > 0.97
     assert {r.PULocationID: r.trips for r in rows} == counts.sum(axis=1).to_dict()
+
+
+def test_hourly_speed_quantiles(spark, sf001):
+    y = _yellow_2019(sf001)
+    secs = y.tpep_dropoff_datetime.values.astype("datetime64[s]").astype("int64") - \
+        y.tpep_pickup_datetime.values.astype("datetime64[s]").astype("int64")
+    y = y.assign(minutes=secs / 60)
+    y = y[y.tpep_dropoff_datetime.notna() & (y.minutes > 0) & (y.minutes <= 180)
+          & (y.trip_distance > 0) & (y.trip_distance <= 100)]
+    y = y.assign(mph=y.trip_distance / (y.minutes / 60))
+    for r in E.hourly_speed_quantiles_yellow_2019(spark, sf001).collect():
+        vals = list(y[y.tpep_pickup_datetime.dt.hour == r.hour].mph)
+        assert r.trips == len(vals)
+        assert _rank_ok(vals, 0.5, r.p50_mph, len(vals)) and _rank_ok(vals, 0.9, r.p90_mph, len(vals))

@@ -29,6 +29,8 @@ CASES = {
     "shared_and_wav_fulfilment_2019": False,
     "fhv_base_monthly_trips_2019": False,
     "trip_time_consistency_fhvhv": False,
+    "congestion_surcharge_monthly_2019": False,
+    "zone_feed_share_2019": False,
 }
 
 
