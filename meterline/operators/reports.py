@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions import columns as C
 
 
 def trips_and_mean(df: DataFrame, keys: list, value: str | None, mean_name: str = "average_fare") -> DataFrame:
