@@ -73,3 +73,22 @@ def hourly_share_by(df: DataFrame, key: str, pickup: str) -> DataFrame:
     """Trips per ``key`` and pickup hour, with the share of the key's rows."""
     out = df.groupBy(key, F.hour(pickup).alias("hour")).agg(F.count(F.lit(1)).alias("total_trips"))
     return with_share(out, "total_trips", [key])
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, spread_by: list[str],
+                    buckets: int = 64, rank_col: str = "rank") -> DataFrame:
+    """The ``k`` first rows of each group under ``order``, ranked 1..k.
+
+    Two phases so that no group is sorted whole in one task: rows are spread
+    over ``buckets`` by a hash of ``spread_by``, each (group, bucket) keeps its
+    own top ``k``, then the group ranks only those survivors. ``order`` must
+    break all ties for the ranking to be deterministic.
+    """
+    spread = F.pmod(F.xxhash64(*spread_by), F.lit(buckets))
+    local = Window.partitionBy(*group, "__bucket").orderBy(*order)
+    survivors = (df.withColumn("__bucket", spread)
+                 .withColumn("__local", F.row_number().over(local))
+                 .where(F.col("__local") <= k)
+                 .drop("__bucket", "__local"))
+    final = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)

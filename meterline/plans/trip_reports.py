@@ -7,7 +7,7 @@ recipe leaves them (cast to float); the others read values as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.feeds import FEEDS, FHV, FHVHV, GREEN, YELLOW
@@ -143,8 +143,8 @@ def top_zone_pairs_monthly_yellow_2019(spark: SparkSession, root: str, top: int
         F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
     pairs = df.groupBy(F.month(YELLOW.pickup).alias("month"), "PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("total_trips"))
-    w = Window.partitionBy("month").orderBy(F.desc("total_trips"), "PULocationID", "DOLocationID")
-    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    order = [F.desc("total_trips"), F.asc("PULocationID"), F.asc("DOLocationID")]
+    ranked = R.top_k_per_group(pairs, ["month"], order, top, spread_by=["PULocationID", "DOLocationID"])
     return ranked.select("month", "rank", "PULocationID", "DOLocationID", "total_trips")
 
 

@@ -8,6 +8,7 @@ path ends in ``<folder>/<file name>``; that relative path is their
 from __future__ import annotations
 
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,20 @@ def source_key(path_col) -> "F.Column":
     return F.regexp_extract(C.col(path_col), r"([^/]*/[^/]*)$", 1)
 
 
+FOOTER_READERS = 16
+
+
 def schema_groups(spark: SparkSession, paths: list[str]) -> "OrderedDict[str, list[str]]":
-    """Group files by the schema in their footers (read per file, no rows scanned)."""
+    """Group files by the schema in their footers (footers only, no rows scanned).
+
+    Footers are read concurrently, as the reads wait on storage rather than on
+    the driver's CPU. Groups keep the order of ``paths``.
+    """
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema.simpleString(), paths))
     groups: OrderedDict[str, list[str]] = OrderedDict()
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        groups.setdefault(schema.simpleString(), []).append(p)
+    for p, schema in zip(paths, schemas):
+        groups.setdefault(schema, []).append(p)
     return groups
 
 

@@ -60,3 +60,22 @@ def test_hourly_counts_sum_to_table(spark, sf001):
 def test_year_filter_reaches_the_scan(spark, sf001):
     plan = T.monthly_trips_fare_2019(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(tpep_pickup_datetime" in plan
+
+
+def test_top_k_per_group_brute_force(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from meterline.operators.reports import top_k_per_group
+    rnd = random.Random(11)
+    rows = [(rnd.randint(1, 3), rnd.randint(1, 40), rnd.randint(1, 40), rnd.randint(1, 6)) for _ in range(600)]
+    df = spark.createDataFrame(rows, "g int, a int, b int, n int").dropDuplicates(["g", "a", "b"])
+    got = top_k_per_group(df, ["g"], [F.desc("n"), F.asc("a"), F.asc("b")], 5, ["a", "b"], buckets=7)
+    got = sorted((r.g, r.rank, r.a, r.b) for r in got.collect())
+    expect = []
+    data = {(r.g, r.a, r.b): r.n for r in df.collect()}
+    for g in sorted({k[0] for k in data}):
+        best = sorted((k for k in data if k[0] == g), key=lambda k: (-data[k], k[1], k[2]))[:5]
+        expect += [(g, i + 1, a, b) for i, (_, a, b) in enumerate(best)]
+    assert got == sorted(expect)
