@@ -1,9 +1,9 @@
 """Clean and publish trip files continuously as they land.
 
-Each micro-batch is staged by ``(source_file, batch_id)``; then every file
-the batch touched is re-cleaned from all of its staged rows, so per-file means
-cover the whole file whichever batches carried it, and rows published earlier
-are corrected. The cleaned table and the CSV export are replaced per file
+Each micro-batch records which landed files carry which source files; every
+source file the batch touched is then re-cleaned from all of its rows (re-read
+from the landed files), so per-file means cover the whole file whichever
+batches carried it, and rows published earlier are corrected. The cleaned table and the CSV export are replaced per file
 (dynamic partition overwrite), so a replayed batch or a restart neither loses
 nor repeats rows. No watermark is used: late and misdated rows are kept.
 """
@@ -17,7 +17,7 @@ from meterline.operators.cleaning import clean_trips
 from meterline.plans.etl import Layout
 from meterline.session import scratch_path
 from meterline.sinks.files import read_published, write_csv_per_file, write_table
-from meterline.streaming.runner import read_stream, run, stage_batch, staged_rows, start_batches
+from meterline.streaming.runner import index_batch, read_stream, run, start_batches, touched_rows, with_landed_path
 
 
 def publish_arrivals(spark: SparkSession, folder: str, file_glob: str, spec: FeedSpec, out: str,
@@ -26,19 +26,19 @@ def publish_arrivals(spark: SparkSession, folder: str, file_glob: str, spec: Fee
     """Start the arrival stream of one feed; returns the StreamingQuery."""
     schema = RAW_SCHEMAS[spec.name]
     layout = Layout(out)
-    staging = f"{out}/staging/{spec.name}"
+    index = f"{out}/index/{spec.name}"
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = stage_batch(batch, batch_id, staging, spec.source)
-        rows = staged_rows(batch.sparkSession, staging, schema, touched, spec.source)
+        touched = index_batch(batch, batch_id, index, spec.source)
+        rows = touched_rows(batch.sparkSession, index, schema, touched, spec.source)
         cleaned = clean_trips(rows, spec)
         write_table(cleaned, layout.table(spec), spec.source)
         published = read_published(batch.sparkSession, layout.table(spec), cleaned.schema)
         write_csv_per_file(published.join(touched, spec.source, "left_semi"),
                            layout.csv(spec.csv_folder), spec.source)
 
-    stream = read_stream(spark, folder, file_glob, schema, max_files)
+    stream = with_landed_path(read_stream(spark, folder, file_glob, schema, max_files))
     return start_batches(stream, handle, checkpoint, available_now, interval)
 
 

@@ -7,8 +7,8 @@ watermark, so late and misdated rows update their group whenever they arrive.
 Each trigger rewrites the small complete result as the report table.
 
 The per-file quality profile also needs repeated rows across batches, which
-no fixed-size state can count; it re-stages each batch by file and recomputes
-the profile of the touched files only.
+no fixed-size state can count; it indexes which landed files carry each
+source file and recomputes the profile of the touched files only.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from meterline.functions import columns as C
 from meterline.operators import reports as R
 from meterline.plans.quality import YELLOW_PROFILE_COLUMNS, yellow_quality_profile
 from meterline.session import scratch_path
-from meterline.streaming.runner import (read_stream, run, stage_batch, staged_rows, start_batches,
-                                        use_rocksdb_state)
+from meterline.streaming.runner import (index_batch, read_stream, run, start_batches, touched_rows,
+                                        use_rocksdb_state, with_landed_path)
 
 YEAR = 2019
 
@@ -84,17 +84,17 @@ def quality_profile_stream(spark: SparkSession, folder: str, file_glob: str, out
                            max_files: int | None = None):
     """Per-file yellow defect profile, recomputed for the files each batch touches."""
     schema = RAW_SCHEMAS["yellow"]
-    staging = f"{out}/staging"
+    index = f"{out}/index"
     table = f"{out}/profile"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = stage_batch(batch, batch_id, staging)
-        rows = staged_rows(batch.sparkSession, staging, schema, touched)
+        touched = index_batch(batch, batch_id, index)
+        rows = touched_rows(batch.sparkSession, index, schema, touched)
         profile = yellow_quality_profile(rows)
         (profile.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(table))
 
-    stream = read_stream(spark, folder, file_glob, schema, max_files)
+    stream = with_landed_path(read_stream(spark, folder, file_glob, schema, max_files))
     return start_batches(stream, handle, checkpoint)
 
 
