@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterline.feeds import FHV, FHVHV, GREEN, YELLOW, FeedSpec
 from meterline.functions import columns as C
 from meterline.operators.transforms import cast_columns, fill_constants, parse_timestamps
-from meterline.session import cut_lineage
+from meterline.session import cut_lineage, use_utc
 
 # The per-file means table has one row per source file. Above this many rows it
 # is joined by shuffle instead of broadcast.
@@ -57,8 +57,11 @@ def prepare_trips(df: DataFrame, spec: FeedSpec) -> DataFrame:
 
     No cross-row value is used; the result has the input's columns followed by
     ``trip_duration`` and, for imputing feeds, ``average_speed``, all before
-    the float cast.
+    the float cast. The session zone is pinned to UTC first: zone-less trip
+    times are wall-clock times, and a zone with daylight saving would stretch
+    or shrink durations across its clock changes.
     """
+    use_utc(df.sparkSession)
     df = conform_columns(df, spec)
     df = parse_timestamps(df, list(spec.timestamps))
     df = fill_constants(df, {c: 0 for c in spec.fill_zero})

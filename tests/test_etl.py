@@ -163,3 +163,28 @@ def test_transform_operators(spark):
     assert filled[:3] == [1.0, 1.0, 1.0] and filled[3] == 0.0
     counts = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", None)], "g string, v double")
     assert [r.v for r in impute_group_mean(counts, "v", by="g", truncate=True).collect()] == [1.0, 2.0, 1.0]
+
+
+def test_duration_ignores_daylight_saving(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    df = spark.createDataFrame([("2019-03-10 01:50:00", "2019-03-10 03:10:00")],
+                               "pickup_datetime string, dropOff_datetime string").withColumns(
+        {"PUlocationID": F.lit(1.0), "DOlocationID": F.lit(1.0), "SR_Flag": F.lit(1), "source_file": F.lit("f")})
+    assert clean_trips(df, FHV).collect()[0].trip_duration == 80.0
+
+
+@pytest.mark.parametrize("path,by_name,by_url", [
+    ("d/fhv_tripdata_2019-02.parquet", "fhv", "fhv_tripdata"),
+    ("d/fhvhv_tripdata_2019-02.parquet", "fhvhv", "fhvhv_tripdata"),
+    ("d/green_yellow.parquet", "yellow", None),
+    ("green_tripdata/zones.parquet", None, "green_tripdata"),
+    ("d/Yellow_tripdata_2019-01.parquet", None, None),
+])
+def test_two_classifiers(spark, path, by_name, by_url):
+    from meterline.feeds import route_file_name
+    from meterline.functions import columns as C
+    row = spark.createDataFrame([(path,)], "p string").select(
+        C.route_feed(C.file_name("p")).alias("feed"), C.classify_url("p").alias("folder")).collect()[0]
+    assert (row.feed, row.folder) == (by_name, by_url)
+    spec = route_file_name(path.split("/")[-1])
+    assert (spec.name if spec else None) == by_name

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from meterline.feeds import GREEN, YELLOW
@@ -99,3 +100,37 @@ def test_dedupe_and_object_merge_across_batches(spark, sf001, tmp_dir):
     run(SO.current_objects_stream(spark, stored, land, "part-*.parquet", state, ckpt2, max_files=1))
     merged = O.live_objects(SO.latest_version(spark, state, SO.RECORD_SCHEMA))
     same_rows(merged, O.current_objects(spark, sf001))
+
+
+def test_watermarked_windows_emit_once_and_drop_late_rows(spark, tmp_dir):
+    import datetime as dt
+
+    import pandas as pd
+    land = os.path.join(tmp_dir, "landing")
+    os.makedirs(land)
+    schema = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "fhv_trips.parquet"))
+
+    def write(name, pickups):
+        # Made-up for-hire trips: only the pickup times matter here.
+        pdf = pd.DataFrame({"dispatching_base_num": "B00001", "pickup_datetime": pickups,
+                            "dropOff_datetime": pickups, "PUlocationID": 1.0, "DOlocationID": 1.0,
+                            "SR_Flag": pd.array([None] * len(pickups), dtype="Int32"),
+                            "Affiliated_base_number": None, "source_file": "fhv_tripdata/x.parquet"})
+        pq.write_table(pa.Table.from_pandas(pdf, schema=schema, preserve_index=False),
+                       os.path.join(land, name), coerce_timestamps="us")
+
+    t = dt.datetime(2019, 5, 1, 10, 0)
+    write("a.parquet", [t, t + dt.timedelta(minutes=30), t + dt.timedelta(hours=1, minutes=5)])
+    write("b.parquet", [t + dt.timedelta(hours=5)])
+    # The 07:00 row lands after the watermark (two hours behind the latest pickup) has
+    # passed it; the 19:00 window is still open when the input ends.
+    write("c.parquet", [t - dt.timedelta(hours=3), t + dt.timedelta(hours=9)])
+    # The file source takes files oldest first; fix the landing order.
+    for age, name in ((300, "a.parquet"), (200, "b.parquet"), (100, "c.parquet")):
+        stamp = dt.datetime.now().timestamp() - age
+        os.utime(os.path.join(land, name), (stamp, stamp))
+    out, ckpt = os.path.join(tmp_dir, "w"), os.path.join(tmp_dir, "ckpt")
+    globs = {"yellow": "none-*.parquet", "green": "none-*.parquet", "fhvhv": "none-*.parquet", "fhv": "*.parquet"}
+    run(SO.windowed_pickups_stream(spark, land, out, ckpt, globs=globs, max_files=1))
+    rows = sorted((r.window_start, r.pickups) for r in spark.read.parquet(out).collect())
+    assert rows == [(t, 2), (t + dt.timedelta(hours=1), 1), (t + dt.timedelta(hours=5), 1)]
