@@ -32,6 +32,31 @@ def write_table(df: DataFrame, path: str, source: str = "source_file", replace_s
     writer.save(path)
 
 
+def write_catalog_table(df: DataFrame, table: str, source: str = "source_file", replace_source: bool = True) -> None:
+    """Append ``df`` to the catalog table ``table``, creating it (partitioned by source file) if needed.
+
+    An existing table is written with ``insertInto``, which matches columns by
+    position, so ``df`` is first put in the table's column order; with
+    ``replace_source`` the session's partition overwrite mode is dynamic for
+    the write, so only the partitions of the files in ``df`` are replaced.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.write.format("parquet").partitionBy(source).saveAsTable(table)
+        return
+    ordered = df.select(*spark.table(table).columns)
+    if not replace_source:
+        ordered.write.insertInto(table)
+        return
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a published table back with its declared schema and column order."""
     df = spark.read.schema(schema).parquet(path)

@@ -159,8 +159,9 @@ def windowed_pickups_stream(spark: SparkSession, folder: str, out: str, checkpoi
     """Hourly pickups per feed in event-time windows, each window emitted once.
 
     The watermark trails the latest pickup seen by ``delay``; a window is
-    appended to the sink when the watermark passes its end, and rows older
-    than the watermark are dropped as too late.
+    appended to the sink once, when the watermark passes its end, and its
+    state is then dropped. Rows older than the watermark of the previous
+    trigger are discarded as too late, so a window is never emitted twice.
     """
     use_rocksdb_state(spark)
     parts = []

@@ -81,3 +81,17 @@ def test_stray_file_goes_to_unknown(spark, tmp_dir):
     assert report[("YellowTaxi", "table", "yellow_tripdata/yellow_tripdata_2019-01.parquet")] == 5
     assert not os.path.exists(Layout(out).table(YELLOW).replace("YellowTaxi", "GreenTaxi"))
     assert len(glob.glob(os.path.join(out, "csv", "unknown", "file=zones", "*.csv"))) == 1
+
+
+def test_catalog_table_append_and_replace(spark):
+    from meterline.sinks.files import write_catalog_table
+    name = "yellow_taxi_catalog_case"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    rows = hand_rows(spark)
+    write_catalog_table(rows, name)
+    jan = rows.where(F.col("source_file").endswith("01.parquet"))
+    write_catalog_table(jan, name, replace_source=False)
+    assert spark.table(name).count() == 12
+    write_catalog_table(jan, name)
+    assert spark.table(name).count() == 7
+    spark.sql(f"DROP TABLE {name}")
