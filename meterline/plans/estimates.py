@@ -107,3 +107,14 @@ def hourly_speed_quantiles_yellow_2019(spark: SparkSession, root: str) -> DataFr
     out = df.where(ok).groupBy(F.hour(p).alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"), F.percentile_approx(mph, [0.5, 0.9], ACCURACY).alias("q"))
     return out.select("hour", "trips", F.col("q")[0].alias("p50_mph"), F.col("q")[1].alias("p90_mph"))
+
+
+# -- reference SQL (DuckDB dialect), used by the tests ----------------------------
+
+HEAVY_PICKUP_ZONES_FHVHV_2019_SQL = """
+WITH z AS (SELECT PULocationID, COUNT(*) AS estimated_trips FROM fhvhv_trips
+           WHERE pickup_datetime >= TIMESTAMP '2019-01-01' AND pickup_datetime < TIMESTAMP '2020-01-01'
+             AND PULocationID IS NOT NULL GROUP BY 1)
+SELECT PULocationID, estimated_trips FROM z
+WHERE estimated_trips >= 0.01 * (SELECT SUM(estimated_trips) FROM z)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from meterline.feeds import FEEDS, FHVHV, GREEN, YELLOW, FeedSpec
+from meterline.feeds import FEEDS, FHVHV, GREEN, RAW_SCHEMAS, YELLOW, FeedSpec
 from meterline.functions import columns as C
 from meterline.operators.cleaning import file_means, missing_columns, prepare_trips
 from meterline.plans.common import raw_trips, union_all
@@ -285,3 +285,19 @@ LOAD_PERIOD_FILES_SQL = """
 SELECT * FROM yellow_trips
 WHERE string_split(source_file, '/')[-1] IN ('yellow_tripdata_2019-02.parquet', 'yellow_tripdata_2019-03.parquet')
 """
+
+
+def _null_rates_sql(table: str, columns: list[str]) -> str:
+    counts = ", ".join(f'COUNT(*) - COUNT("{c}") AS "{c}"' for c in columns)
+    names = ", ".join(f'"{c}"' for c in columns)
+    return f"""
+SELECT '{table}' AS table_name, source_file, column_name, rows, nulls, nulls / rows AS null_share
+FROM (SELECT source_file, COUNT(*) AS rows, {counts} FROM {table} GROUP BY source_file) c
+UNPIVOT (nulls FOR column_name IN ({names}))
+"""
+
+
+NULL_RATES_BY_COLUMN_SQL = " UNION ALL ".join(
+    _null_rates_sql(spec.raw_table, [f.split(" ")[0] for f in RAW_SCHEMAS[spec.name].split(", ")
+                                     if f.split(" ")[0] != "source_file"])
+    for spec in FEEDS)

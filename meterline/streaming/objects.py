@@ -187,3 +187,11 @@ def stream_windowed_pickups_watermarked(spark: SparkSession, root: str) -> DataF
     out = scratch_path(spark, "stream-windows")
     run(windowed_pickups_stream(spark, root, f"{out}/windows", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/windows")
+
+
+# -- reference SQL (DuckDB dialect), used by the tests ----------------------------
+
+STREAM_DEDUPE_OBJECT_EVENTS_SQL = """
+SELECT DISTINCT event_id, bucket, object_name, generation, size_bytes, event_type, event_time, publish_time
+FROM object_events
+"""

@@ -184,3 +184,17 @@ def test_hourly_speed_quantiles(spark, sf001):
         vals = list(y[y.tpep_pickup_datetime.dt.hour == r.hour].mph)
         assert r.trips == len(vals)
         assert _rank_ok(vals, 0.5, r.p50_mph, len(vals)) and _rank_ok(vals, 0.9, r.p90_mph, len(vals))
+
+
+@pytest.mark.parametrize("module,name", [
+    ("estimates", "heavy_pickup_zones_fhvhv_2019"),
+    ("models", "fare_model_by_file_yellow"),
+    ("models", "fare_anomalies_yellow"),
+    ("models", "fare_model_by_license_month_fhvhv"),
+])
+def test_matches_reference_sql(spark, sf001, module, name):
+    from tests.oracle_util import assert_same_rows, duck, rows_of_spark, rows_of_sql
+    mod = {"estimates": E, "models": M}[module]
+    actual = rows_of_spark(getattr(mod, name)(spark, sf001))
+    expected = rows_of_sql(duck(sf001), getattr(mod, f"{name.upper()}_SQL"))
+    assert_same_rows(actual, expected, rel=1e-6)

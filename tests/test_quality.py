@@ -11,7 +11,7 @@ from tests.oracle_util import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 SQL_CASES = ["file_quality_profile_yellow", "file_quality_profile_fhvhv", "misdated_trips_by_file",
              "quarantine_invalid_yellow", "distinct_yellow_trips", "imputation_values_by_file",
-             "load_period_files"]
+             "load_period_files", "null_rates_by_column"]
 
 
 @pytest.mark.parametrize("name", SQL_CASES)
