@@ -125,3 +125,54 @@ def test_file_coverage_grid(spark, sf001):
     counts = pd.read_parquet(f"{sf001}/yellow_trips.parquet").source_file.value_counts()
     for m, n in yellow.items():
         assert n == counts.get(f"yellow_tripdata/yellow_tripdata_2019-{m:02d}.parquet", 0)
+
+
+FEED_TOKENS = ("yellow_tripdata", "green_tripdata", "fhv_tripdata", "fhvhv_tripdata")
+
+
+def _feed_of(href):
+    return next((t for t in FEED_TOKENS if t in href), None)
+
+
+def test_catalog_brute_force(spark, sf001):
+    from meterline.operators.links import extract_links
+    links = extract_links(spark.read.parquet(f"{sf001}/listing_pages.parquet"), None).toPandas()
+    links["feed"] = links.href.map(_feed_of)
+    links = links[links.feed.notna()].copy()
+    links["file_name"] = links.href.str.split("/").str[-1]
+    expect = {}
+    for key, g in links.sort_values(["page_id", "label_pos", "link_pos"]).groupby(["year", "feed", "file_name"]):
+        expect[key] = (g.page_id.nunique(), g.href.iloc[0])
+    got = {(r.year, r.feed, r.file_name): (r.pages, r.first_url)
+           for r in L.published_file_catalog(spark, sf001).collect()}
+    assert got == expect
+
+
+def test_audit_brute_force(spark, sf001):
+    pages = pd.read_parquet(f"{sf001}/listing_pages.parquet")
+    links = L.extract_section_links(spark, sf001).toPandas()
+    got = {r.page_id: r for r in L.listing_page_audit(spark, sf001).collect()}
+    assert set(got) == set(pages.page_id)
+    copies = pages.html.value_counts()
+    for p in pages.itertuples():
+        part = links[links.page_id == p.page_id]
+        r = got[p.page_id]
+        assert r.has_section == (section_links(p.html, {2019})[0] == [2019])
+        assert (r.labels, r.links) == (part.label_pos.nunique(), len(part))
+        assert r.feed_links == sum(_feed_of(h) is not None for h in part.href)
+        assert r.same_html_pages == copies[p.html]
+
+
+def test_coverage_flags_brute_force(spark, sf001):
+    stored = pd.read_parquet(f"{sf001}/stored_objects.parquet")
+    events = pd.read_parquet(f"{sf001}/object_events.parquet")
+    archived = set(stored[stored.bucket == "trip-raw-archive"].object_key)
+    landed = set(events[(events.bucket == "trip-landing") & (events.event_type == "OBJECT_FINALIZE")].object_name)
+    links = L.extract_section_links(spark, sf001).toPandas()
+    listed = {(f, h.split("/")[-1]) for h in links.href for f in [_feed_of(h)] if f}
+    for r in O.file_coverage_2019(spark, sf001).collect():
+        name = f"{r.feed}_2019-{r.month:02d}.parquet"
+        key = f"{r.feed}/{name}"
+        assert r.listed == ((r.feed, name) in listed)
+        assert r.archived == (key in archived)
+        assert r.landed == (key in landed)
