@@ -10,5 +10,3 @@ The package is organised the way the work flows:
 - ``plans``       whole jobs composed from the above, each taking (spark, root)
 - ``streaming``   Structured Streaming versions of the jobs
 """
-
-__all__ = ["feeds"]

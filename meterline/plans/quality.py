@@ -102,14 +102,14 @@ def misdated_trips_by_file(spark: SparkSession, root: str, year: int = YEAR) ->
         p = F.col(spec.pickup).cast("timestamp")
         month = C.file_month("source_file")
         frames.append(df.groupBy("source_file").agg(
-            F.first(month).alias("file_month"),
             F.count(F.lit(1)).alias("rows"),
             C.count_if(p.isNull()).alias("null_pickups"),
             C.count_if(p.isNotNull() & (C.year_month(p) != month)).alias("outside_month"),
             C.count_if(p.isNotNull() & (F.year(p) != year)).alias("outside_year"),
             F.min(p).alias("first_pickup"),
             F.max(p).alias("last_pickup"),
-        ).select(F.lit(spec.name).alias("feed"), "*"))
+        ).select(F.lit(spec.name).alias("feed"), "source_file", month.alias("file_month"), "rows",
+                 "null_pickups", "outside_month", "outside_year", "first_pickup", "last_pickup"))
     return union_all(frames)
 
 
