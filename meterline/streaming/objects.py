@@ -3,11 +3,12 @@
 - Deduplication keeps every seen ``event_id`` in the state store (no
   watermark: a copy is dropped however late it comes) and appends each new
   event once to a Parquet sink, whose commit log makes the append exactly-once.
-- The stored-object listing and the download manifest are merged per
-  micro-batch into a versioned table: version N is computed from version N-1
-  and batch N only, so a replayed batch recomputes the same version. The
-  versions keep the latest record per key (deletes included), so an older
-  write arriving late never overrides a newer one.
+- The stored-object listing and the download manifest are keyed logs: each
+  micro-batch appends only its own records (a replay overwrites its own
+  partition), readers take the latest record per key, and the log is
+  compacted every few batches. The log keeps the latest record per key
+  (deletes included), so an older write arriving late never overrides a
+  newer one.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from meterline.operators.links import classified_links, extract_links, link_orde
 from meterline.plans.objects import ARCHIVE_BUCKET, live_objects
 from meterline.session import scratch_path, use_utc
 from meterline.sources.tables import read_table
+from meterline.streaming.keyed_log import KeyedLog
 from meterline.streaming.runner import read_stream, run, start_batches, use_rocksdb_state
 
 RECORD_SCHEMA = ("bucket string, object_key string, generation bigint, time timestamp, is_event int, "
@@ -50,11 +52,7 @@ def stream_dedupe_object_events(spark: SparkSession, root: str) -> DataFrame:
         F.col("publish_time").cast("timestamp").alias("publish_time"))
 
 
-# -- versioned merges -----------------------------------------------------------------
-
-def _version(path: str, batch_id: int) -> str:
-    return f"{path}/version={batch_id}"
-
+# -- merged listings -------------------------------------------------------------------
 
 def stored_records(stored: DataFrame) -> DataFrame:
     return stored.select(
@@ -77,59 +75,52 @@ def latest_per_key(records: DataFrame) -> DataFrame:
             .select("bucket", "object_key", "r.*"))
 
 
+def object_log(path: str, stored: DataFrame, compact_every: int = 10) -> KeyedLog:
+    """Latest records per object (deletes kept), starting from the stored listing."""
+    return KeyedLog(path, RECORD_SCHEMA, latest_per_key, stored_records(stored), compact_every)
+
+
 def current_objects_stream(spark: SparkSession, stored: DataFrame, folder: str, file_glob: str, out: str,
-                           checkpoint: str, max_files: int | None = None):
-    """Merge each batch of notifications into the versioned latest-record table at ``out``."""
-    base = stored_records(stored)
+                           checkpoint: str, max_files: int | None = None, compact_every: int = 10):
+    """Merge notifications into the object log at ``out`` as they stream in."""
+    log = object_log(out, stored, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = base if batch_id == 0 else s.read.schema(RECORD_SCHEMA).parquet(_version(out, batch_id - 1))
-        merged = latest_per_key(prev.unionByName(event_records(batch)))
-        merged.write.mode("overwrite").parquet(_version(out, batch_id))
+        log.append(event_records(batch), batch_id)
 
     use_utc(spark)
     events = read_stream(spark, folder, file_glob, OBJECT_EVENTS_SCHEMA, max_files)
     return start_batches(events, handle, checkpoint)
 
 
-def latest_version(spark: SparkSession, out: str, schema: str) -> DataFrame | None:
-    """The newest committed version under ``out``, or None before the first batch."""
-    try:
-        versions = spark.read.schema(f"{schema}, version int").parquet(out)
-        newest = versions.agg(F.max("version")).first()[0]
-    except Exception as err:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    if newest is None:
-        return None
-    return versions.where(F.col("version") == newest).drop("version")
-
-
 def stream_current_objects(spark: SparkSession, root: str) -> DataFrame:
     """The stored-object listing kept current from the notification stream."""
     out = scratch_path(spark, "stream-objects")
     stored = read_table(spark, root, "stored_objects")
-    run(current_objects_stream(spark, stored, root, "object_events.parquet", f"{out}/state", f"{out}/_checkpoint"))
-    state = latest_version(spark, f"{out}/state", RECORD_SCHEMA)
-    if state is None:
-        state = stored_records(stored)
-    return live_objects(state)
+    run(current_objects_stream(spark, stored, root, "object_events.parquet", f"{out}/log", f"{out}/_checkpoint"))
+    return live_objects(object_log(f"{out}/log", stored).read(spark))
+
+
+def first_link_per_key(links: DataFrame) -> DataFrame:
+    """Per storage key, the link first in (page_id, label_pos, link_pos) order."""
+    best = links.groupBy("dest_key").agg(
+        F.min_by(F.struct("feed", "url", "page_id", "label_pos", "link_pos"), link_order()).alias("w"))
+    return best.select("dest_key", "w.*")
+
+
+def manifest_log(path: str, compact_every: int = 10) -> KeyedLog:
+    return KeyedLog(path, MANIFEST_STATE_SCHEMA, first_link_per_key, None, compact_every)
 
 
 def manifest_stream(spark: SparkSession, stored: DataFrame, folder: str, file_glob: str, out: str,
-                    checkpoint: str, year: int = 2019, max_files: int | None = None):
+                    checkpoint: str, year: int = 2019, max_files: int | None = None, compact_every: int = 10):
     """Keep, per storage key, the first link in page order over all pages seen so far."""
+    log = manifest_log(out, compact_every)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         links = classified_links(extract_links(batch, year)).select(
             "dest_key", "feed", F.col("href").alias("url"), "page_id", "label_pos", "link_pos")
-        if batch_id > 0:
-            links = links.unionByName(s.read.schema(MANIFEST_STATE_SCHEMA).parquet(_version(out, batch_id - 1)))
-        best = links.groupBy("dest_key").agg(
-            F.min_by(F.struct("feed", "url", "page_id", "label_pos", "link_pos"), link_order()).alias("w"))
-        best.select("dest_key", "w.*").write.mode("overwrite").parquet(_version(out, batch_id))
+        log.append(first_link_per_key(links), batch_id)
 
     pages = read_stream(spark, folder, file_glob, LISTING_PAGES_SCHEMA, max_files)
     return start_batches(pages, handle, checkpoint)
@@ -144,11 +135,8 @@ def stream_download_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The 2019 download manifest refreshed from the listing-page stream."""
     out = scratch_path(spark, "stream-manifest")
     stored = read_table(spark, root, "stored_objects")
-    run(manifest_stream(spark, stored, root, "listing_pages.parquet", f"{out}/state", f"{out}/_checkpoint"))
-    state = latest_version(spark, f"{out}/state", MANIFEST_STATE_SCHEMA)
-    if state is None:
-        state = spark.createDataFrame([], MANIFEST_STATE_SCHEMA)
-    return pending_manifest(state, stored)
+    run(manifest_stream(spark, stored, root, "listing_pages.parquet", f"{out}/log", f"{out}/_checkpoint"))
+    return pending_manifest(manifest_log(f"{out}/log").read(spark), stored)
 
 
 # -- watermarked windows --------------------------------------------------------------

@@ -97,8 +97,11 @@ def test_dedupe_and_object_merge_across_batches(spark, sf001, tmp_dir):
 
     stored = spark.read.parquet(f"{sf001}/stored_objects.parquet")
     state, ckpt2 = os.path.join(tmp_dir, "state"), os.path.join(tmp_dir, "ckpt-state")
-    run(SO.current_objects_stream(spark, stored, land, "part-*.parquet", state, ckpt2, max_files=1))
-    merged = O.live_objects(SO.latest_version(spark, state, SO.RECORD_SCHEMA))
+    # Compact every second batch so both the base and the deltas are exercised.
+    run(SO.current_objects_stream(spark, stored, land, "part-*.parquet", state, ckpt2, max_files=1,
+                                  compact_every=2))
+    assert os.path.isdir(os.path.join(state, "base"))
+    merged = O.live_objects(SO.object_log(state, stored).read(spark))
     same_rows(merged, O.current_objects(spark, sf001))
 
 
@@ -134,3 +137,20 @@ def test_watermarked_windows_emit_once_and_drop_late_rows(spark, tmp_dir):
     run(SO.windowed_pickups_stream(spark, land, out, ckpt, globs=globs, max_files=1))
     rows = sorted((r.window_start, r.pickups) for r in spark.read.parquet(out).collect())
     assert rows == [(t, 2), (t + dt.timedelta(hours=1), 1), (t + dt.timedelta(hours=5), 1)]
+
+
+def test_manifest_stream_any_page_order(spark, sf001, tmp_dir):
+    land = os.path.join(tmp_dir, "landing")
+    os.makedirs(land)
+    t = pq.read_table(f"{sf001}/listing_pages.parquet")
+    # Later page ids land first, one page per file, so earlier pages arrive late.
+    ids = sorted(t.column("page_id").to_pylist(), reverse=True)
+    for i, pid in enumerate(ids):
+        idx = t.column("page_id").to_pylist().index(pid)
+        pq.write_table(t.slice(idx, 1), os.path.join(land, f"page-{i:03d}.parquet"))
+    stored = spark.read.parquet(f"{sf001}/stored_objects.parquet")
+    out, ckpt = os.path.join(tmp_dir, "log"), os.path.join(tmp_dir, "ckpt")
+    run(SO.manifest_stream(spark, stored, land, "page-*.parquet", out, ckpt, max_files=2, compact_every=2))
+    got = SO.pending_manifest(SO.manifest_log(out).read(spark), stored)
+    from meterline.plans.listing import build_download_manifest
+    same_rows(got, build_download_manifest(spark, sf001))
