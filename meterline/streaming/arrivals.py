@@ -38,7 +38,7 @@ def publish_arrivals(spark: SparkSession, folder: str, file_glob: str, spec: Fee
         write_csv_per_file(published.join(touched, spec.source, "left_semi"),
                            layout.csv(spec.csv_folder), spec.source)
 
-    stream = with_landed_path(read_stream(spark, folder, file_glob, schema, max_files))
+    stream = with_landed_path(read_stream(spark, folder, file_glob, schema, max_files), spec.source)
     return start_batches(stream, handle, checkpoint, available_now, interval)
 
 

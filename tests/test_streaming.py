@@ -154,3 +154,18 @@ def test_manifest_stream_any_page_order(spark, sf001, tmp_dir):
     got = SO.pending_manifest(SO.manifest_log(out).read(spark), stored)
     from meterline.plans.listing import build_download_manifest
     same_rows(got, build_download_manifest(spark, sf001))
+
+
+def test_arrivals_take_source_file_from_the_path(spark, sf001, tmp_dir):
+    land = os.path.join(tmp_dir, "landing", "fhv_tripdata")
+    os.makedirs(land)
+    t = pq.read_table(f"{sf001}/fhv_trips.parquet")
+    df = t.to_pandas()
+    for src, part in df.groupby("source_file"):
+        name = src.split("/")[-1]
+        pq.write_table(t.take(part.index.values).drop(["source_file"]), os.path.join(land, name))
+    from meterline.feeds import FHV
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    run(A.publish_arrivals(spark, land, "fhv_tripdata_*.parquet", FHV, out, ckpt, max_files=5))
+    got = A.published_table(spark, out, FHV)
+    same_rows(got, clean_trips(spark.read.parquet(f"{sf001}/fhv_trips.parquet"), FHV))
