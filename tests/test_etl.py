@@ -188,3 +188,19 @@ def test_two_classifiers(spark, path, by_name, by_url):
     assert (row.feed, row.folder) == (by_name, by_url)
     spec = route_file_name(path.split("/")[-1])
     assert (spec.name if spec else None) == by_name
+
+
+def test_hand_computed_reports(spark):
+    from meterline.operators import reports as R
+    cleaned = clean_trips(hand_rows(spark), YELLOW)
+    in_2019 = cleaned.where(F.year("tpep_pickup_datetime") == 2019)
+    daily = [(str(r.trip_date), r.total_trips, r.average_fare)
+             for r in R.daily_trips_fare(in_2019, "tpep_pickup_datetime", "fare_amount").collect()]
+    assert daily == [("2019-01-01", 2, 15.0), ("2019-01-02", 2, -5.0), ("2019-02-01", 2, 15.0)]
+    hourly = [tuple(r) for r in R.hourly_trips(cleaned, "tpep_pickup_datetime").collect()]
+    assert hourly == [(8, 4), (9, 2), (23, 1)]
+    by_count = [tuple(r) for r in R.fare_by_passengers(cleaned, "passenger_count", "fare_amount").collect()]
+    assert by_count == [(0.0, 7.0, 1), (1.0, 10.0, 2), (2.0, 20.0, 1), (4.0, -5.0, 1), (5.0, 15.0, 2)]
+    monthly = [(r.month, r.total_trips, round(r.average_fare, 6))
+               for r in R.monthly_trips_fare(in_2019, "tpep_pickup_datetime", "fare_amount").collect()]
+    assert monthly == [(1, 4, 8.333333), (2, 2, 15.0)]
