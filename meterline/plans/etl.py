@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from meterline.feeds import FEEDS, UNKNOWN_FOLDER, FeedSpec, route_file_name
-from meterline.operators.cleaning import MissingColumnsError, clean_trips, missing_columns
+from meterline.operators.cleaning import (FILE_KEY, MissingColumnsError, checked_broadcast, clean_trips, file_means,
+                                         finish_trips, missing_columns, prepare_trips)
 from meterline.session import scratch_path, use_utc
 from meterline.sinks.files import read_published, write_csv_per_file, write_table
 from meterline.sources.tables import read_table, read_trip_files, schema_groups
@@ -49,20 +50,23 @@ def publish_feed(spark: SparkSession, raw: DataFrame, spec: FeedSpec, layout: La
     table). Returns the cleaned schema.
     """
     _timestamps_as_micros(spark)
-    cleaned = clean_trips(raw, spec)
+    prepared = prepare_trips(raw, spec)
+    means = checked_broadcast(file_means(prepared, spec)) if spec.impute else None
+    cleaned = finish_trips(prepared, spec, means)
     write_table(cleaned, layout.table(spec), spec.source)
     if export:
-        export_feed_csv(spark, spec, layout, cleaned.schema, files)
+        file_rows = None if means is None else means.select(F.col(FILE_KEY).alias(spec.source), "rows")
+        export_feed_csv(spark, spec, layout, cleaned.schema, files, file_rows)
     return cleaned.schema
 
 
 def export_feed_csv(spark: SparkSession, spec: FeedSpec, layout: Layout, schema: StructType,
-                    files: list[str] | None = None) -> None:
+                    files: list[str] | None = None, file_rows: DataFrame | None = None) -> None:
     """Export the published rows of ``files`` (all if None) as one CSV per file."""
     table = read_published(spark, layout.table(spec), schema)
     if files is not None:
         table = table.where(F.col(spec.source).isin(files))
-    write_csv_per_file(table, layout.csv(spec.csv_folder), spec.source)
+    write_csv_per_file(table, layout.csv(spec.csv_folder), spec.source, file_rows=file_rows)
 
 
 def etl_table(spark: SparkSession, root: str, spec: FeedSpec, out: str | None = None) -> DataFrame:

@@ -45,8 +45,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    Used for small intermediate results (per-file means, iterative state) that
-    are read several times; reliable checkpoints survive executor loss.
+    Used for intermediate results (per-file means, iterative state) that are
+    read several times; reliable checkpoints survive executor loss. The plan
+    is cached while the checkpoint is written, so it is computed once rather
+    than once for the eager count and again for the checkpoint files.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -70,7 +70,7 @@ CSV_PART_COLUMN = "__part"
 
 
 def write_csv_per_file(df: DataFrame, folder_path: str, source: str = "source_file",
-                       rows_per_part: int = ROWS_PER_CSV_PART) -> None:
+                       rows_per_part: int = ROWS_PER_CSV_PART, file_rows: DataFrame | None = None) -> None:
     """One headed CSV per source file under ``folder_path/file=<stem>/``.
 
     Rows of one file are gathered into one task so that each file's export is a
@@ -79,8 +79,13 @@ def write_csv_per_file(df: DataFrame, folder_path: str, source: str = "source_fi
     a hash of the row, so retries place it the same way), so one huge file
     never lands on a single task. An earlier export of the same file is
     replaced, others are left untouched. ``source`` itself is not exported.
+    ``file_rows`` (``source``, ``rows``) may give the per-file row counts when
+    they are already known; otherwise they are counted first.
     """
-    counts = df.groupBy(source).agg(F.count(F.lit(1)).alias("__rows"))
+    if file_rows is not None:
+        counts = file_rows.select(source, F.col("rows").alias("__rows"))
+    else:
+        counts = df.groupBy(source).agg(F.count(F.lit(1)).alias("__rows"))
     parts = checked_broadcast(counts.select(
         source, F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_part))).cast("int").alias("__parts")))
     data_cols = [c for c in df.columns if c != source]

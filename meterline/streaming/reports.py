@@ -27,12 +27,25 @@ from meterline.streaming.runner import (index_batch, read_stream, run, start_bat
 YEAR = 2019
 
 
-def _overwrite(path: str):
+def _publish(path: str, finish=None):
+    """Write each trigger's complete result as a new version folder of the report.
+
+    Readers keep seeing the previous version until the new one is committed
+    (see ``read_report``); a replayed trigger rewrites its own version.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        result = finish(batch) if finish else batch
+        result.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
     return handle
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version of a streamed report."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
+
+
 def daily_report_stream(spark: SparkSession, folder: str, file_glob: str, out: str, checkpoint: str,
                         max_files: int | None = None):
     """Daily yellow trips and mean float fare of 2019, as a stateful streaming aggregate."""
@@ -42,14 +55,14 @@ def daily_report_stream(spark: SparkSession, folder: str, file_glob: str, out: s
     kept = trips.where(C.in_year(pickup, YEAR)).select(
         F.to_date(pickup).alias("trip_date"), F.col("fare_amount").cast("float").alias("fare"))
     agg = R.trips_and_mean(kept, ["trip_date"], "fare")
-    return start_batches(agg, _overwrite(out), checkpoint, output_mode="complete")
+    return start_batches(agg, _publish(out), checkpoint, output_mode="complete")
 
 
 def stream_daily_trips_fare_2019(spark: SparkSession, root: str) -> DataFrame:
     """The daily trips-and-fare report of 2019, maintained from the yellow stream."""
     out = scratch_path(spark, "stream-daily")
     run(daily_report_stream(spark, root, f"{YELLOW.raw_table}.parquet", f"{out}/report", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/report").orderBy("trip_date")
+    return read_report(spark, f"{out}/report").orderBy("trip_date")
 
 
 def hourly_by_feed_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
@@ -67,17 +80,17 @@ def hourly_by_feed_stream(spark: SparkSession, folder: str, out: str, checkpoint
         union = union.unionByName(p)
     counts = union.groupBy("feed", "hour").agg(F.count(F.lit(1)).alias("total_trips"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        R.with_share(batch, "total_trips", ["feed"]).write.mode("overwrite").parquet(out)
+    def with_share(batch: DataFrame) -> DataFrame:
+        return R.with_share(batch, "total_trips", ["feed"])
 
-    return start_batches(counts, handle, checkpoint, output_mode="complete")
+    return start_batches(counts, _publish(out, with_share), checkpoint, output_mode="complete")
 
 
 def stream_hourly_trips_by_feed(spark: SparkSession, root: str) -> DataFrame:
     """Hourly demand profiles of the four feeds, maintained from their streams."""
     out = scratch_path(spark, "stream-hourly")
     run(hourly_by_feed_stream(spark, root, f"{out}/report", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/report")
+    return read_report(spark, f"{out}/report")
 
 
 def quality_profile_stream(spark: SparkSession, folder: str, file_glob: str, out: str, checkpoint: str,

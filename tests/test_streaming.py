@@ -76,7 +76,7 @@ def test_stream_reports_equal_batch(spark, sf001, tmp_dir):
     daily, ckpt2 = os.path.join(tmp_dir, "daily"), os.path.join(tmp_dir, "ckpt-daily")
     run(SR.daily_report_stream(spark, land, "part-*.parquet", daily, ckpt2, max_files=5))
     from meterline.plans.trip_reports import daily_trips_fare_2019
-    same_rows(spark.read.parquet(daily), daily_trips_fare_2019(spark, sf001))
+    same_rows(SR.read_report(spark, daily), daily_trips_fare_2019(spark, sf001))
 
 
 def test_dedupe_and_object_merge_across_batches(spark, sf001, tmp_dir):
