@@ -149,16 +149,19 @@ def section_links(html: str, years: set[int] | None) -> tuple[list[int], list[tu
     return sorted(sections), rows
 
 
-def _links_batches(batches, years):
+def _links_batches(batches, years, markers: bool = False):
+    """Link rows per page; with ``markers`` also one row per section found (label NULL)."""
     for pdf in batches:
         out = []
         for page_id, html in zip(pdf["page_id"], pdf["html"]):
             if html is None:
                 continue
-            _, rows = section_links(html, years)
+            found, rows = section_links(html, years)
             out.extend((page_id, *r) for r in rows)
-        yield pd.DataFrame(out, columns=["page_id", "year", "label", "label_pos", "link_pos", "href"]).astype(
-            {"page_id": "int64", "year": "int32", "label_pos": "int32", "link_pos": "int32"})
+            if markers:
+                out.extend((page_id, y, None, None, None, None) for y in found)
+        frame = pd.DataFrame(out, columns=["page_id", "year", "label", "label_pos", "link_pos", "href"])
+        yield frame.astype({"page_id": "int64", "year": "int32", "label_pos": "Int32", "link_pos": "Int32"})
 
 
 def _section_batches(batches, years):
@@ -184,6 +187,12 @@ def extract_links(pages: DataFrame, year: int | None = None) -> DataFrame:
     return _candidates(pages, year).mapInPandas(lambda it: _links_batches(it, years), LINK_SCHEMA)
 
 
+def links_and_sections(pages: DataFrame, year: int | None = None) -> DataFrame:
+    """Link rows plus one row per section a page carries (label NULL), from one parse."""
+    years = None if year is None else {year}
+    return _candidates(pages, year).mapInPandas(lambda it: _links_batches(it, years, True), LINK_SCHEMA)
+
+
 def page_sections(pages: DataFrame, year: int | None = None) -> DataFrame:
     """``(page_id, year)`` for every section a page carries (first per year)."""
     years = None if year is None else {year}

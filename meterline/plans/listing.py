@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.feeds import URL_FEED_TOKENS
 from meterline.functions import columns as C
-from meterline.operators.links import classified_links, extract_links, link_order, page_sections
+from meterline.operators.links import classified_links, extract_links, link_order, links_and_sections
 from meterline.session import scratch_path
 from meterline.sources.tables import read_table
 
@@ -79,19 +79,19 @@ def published_file_catalog(spark: SparkSession, root: str) -> DataFrame:
 def listing_page_audit(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Per page: the section's presence, its labels, links and trip-file links, and copies."""
     pages = pages_table(spark, root)
-    links = extract_links(pages, year)
-    per_page = links.groupBy("page_id").agg(
-        F.countDistinct("label_pos").alias("labels"),
-        F.count(F.lit(1)).alias("links"),
-        C.count_if(C.classify_url("href").isNotNull()).alias("feed_links"),
+    parsed = links_and_sections(pages, year)
+    is_link = F.col("label").isNotNull()
+    per_page = parsed.groupBy("page_id").agg(
+        F.lit(True).alias("has_section"),
+        F.countDistinct(F.when(is_link, F.col("label_pos"))).alias("labels"),
+        C.count_if(is_link).alias("links"),
+        C.count_if(is_link & C.classify_url("href").isNotNull()).alias("feed_links"),
     )
-    sections = page_sections(pages, year).select("page_id", F.lit(True).alias("has_section"))
     digest = F.sha2(F.col("html"), 256)
     copies = pages.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("same_html_pages"))
     base = pages.select("page_id", digest.alias("digest"))
     zero = F.lit(0).cast("long")
     return (base.join(copies, "digest")
-            .join(sections, "page_id", "left")
             .join(per_page, "page_id", "left")
             .select("page_id",
                     F.coalesce("has_section", F.lit(False)).alias("has_section"),
