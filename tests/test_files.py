@@ -95,3 +95,14 @@ def test_catalog_table_append_and_replace(spark):
     write_catalog_table(jan, name)
     assert spark.table(name).count() == 7
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_command_line_runs_a_job_and_the_etl(spark, sf001, tmp_dir):
+    from meterline import cli
+    assert "daily_trips_fare_2019" in cli.JOBS and "file_coverage_2019" in cli.JOBS
+    out = os.path.join(tmp_dir, "daily")
+    assert cli.main(["job", "daily_trips_fare_2019", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == 365
+    paths = land(spark, os.path.join(tmp_dir, "land"))
+    assert cli.main(["etl", "--out", os.path.join(tmp_dir, "pub"), *paths]) == 0
+    assert spark.read.parquet(os.path.join(tmp_dir, "pub", "tables", "YellowTaxi")).count() == 7
