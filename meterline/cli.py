@@ -1,7 +1,7 @@
-"""Command line for spark-submit: publish landed files, or run a job and save its result.
+"""Command line: publish landed files, or run a job and save its result.
 
-    spark-submit meterline/cli.py etl --out /warehouse/run-7 /landing/yellow_tripdata/*.parquet
-    spark-submit meterline/cli.py job daily_trips_fare_2019 /data/trips /reports/daily
+    python -m meterline.cli etl --out /warehouse/run-7 /landing/yellow_tripdata/*.parquet
+    spark-submit --py-files meterline.zip meterline/cli.py job daily_trips_fare_2019 /data/trips /reports/daily
 
 ``etl`` routes, cleans, publishes and exports the given landed files and prints
 what went where. ``job`` runs one of the jobs below over the tables in a
