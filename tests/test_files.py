@@ -106,3 +106,14 @@ def test_command_line_runs_a_job_and_the_etl(spark, sf001, tmp_dir):
     paths = land(spark, os.path.join(tmp_dir, "land"))
     assert cli.main(["etl", "--out", os.path.join(tmp_dir, "pub"), *paths]) == 0
     assert spark.read.parquet(os.path.join(tmp_dir, "pub", "tables", "YellowTaxi")).count() == 7
+
+
+def test_failed_export_raises(spark, tmp_dir):
+    paths = land(spark, os.path.join(tmp_dir, "land"))
+    out = os.path.join(tmp_dir, "pub")
+    # A plain file where the CSV folder should go makes the export fail after the table write.
+    os.makedirs(os.path.join(out, "csv"))
+    open(os.path.join(out, "csv", "YelloTaxi"), "w").close()
+    with pytest.raises(Exception):
+        run_etl(spark, paths, out)
+    assert spark.read.parquet(os.path.join(out, "tables", "YellowTaxi")).count() == 7
