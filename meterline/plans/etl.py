@@ -43,11 +43,11 @@ def _timestamps_as_micros(spark: SparkSession) -> None:
 
 
 def publish_feed(spark: SparkSession, raw: DataFrame, spec: FeedSpec, layout: Layout,
-                 files: list[str] | None = None, export: bool = True) -> StructType:
+                 files: list[str] | DataFrame | None = None, export: bool = True) -> StructType:
     """Clean ``raw`` by the feed's recipe, replace its files' rows in the table, export CSV.
 
-    ``files`` lists the source files being published (None: all of the
-    table). Returns the cleaned schema.
+    ``files`` names the source files being published, as a list or as a
+    one-column DataFrame (None: all of the table). Returns the cleaned schema.
     """
     _timestamps_as_micros(spark)
     prepared = prepare_trips(raw, spec)
@@ -61,10 +61,12 @@ def publish_feed(spark: SparkSession, raw: DataFrame, spec: FeedSpec, layout: La
 
 
 def export_feed_csv(spark: SparkSession, spec: FeedSpec, layout: Layout, schema: StructType,
-                    files: list[str] | None = None, file_rows: DataFrame | None = None) -> None:
+                    files: list[str] | DataFrame | None = None, file_rows: DataFrame | None = None) -> None:
     """Export the published rows of ``files`` (all if None) as one CSV per file."""
     table = read_published(spark, layout.table(spec), schema)
-    if files is not None:
+    if isinstance(files, DataFrame):
+        table = table.join(files.select(spec.source), spec.source, "left_semi")
+    elif files is not None:
         table = table.where(F.col(spec.source).isin(files))
     write_csv_per_file(table, layout.csv(spec.csv_folder), spec.source, file_rows=file_rows)
 

@@ -3,9 +3,10 @@
 Each micro-batch records which landed files carry which source files; every
 source file the batch touched is then re-cleaned from all of its rows (re-read
 from the landed files), so per-file means cover the whole file whichever
-batches carried it, and rows published earlier are corrected. The cleaned table and the CSV export are replaced per file
-(dynamic partition overwrite), so a replayed batch or a restart neither loses
-nor repeats rows. No watermark is used: late and misdated rows are kept.
+batches carried it, and rows published earlier are corrected. The cleaned
+table and the CSV export are replaced per file (dynamic partition overwrite),
+so a replayed batch or a restart neither loses nor repeats rows. No watermark
+is used: late and misdated rows are kept.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.feeds import RAW_SCHEMAS, FeedSpec, feed
 from meterline.operators.cleaning import clean_trips
-from meterline.plans.etl import Layout
+from meterline.plans.etl import Layout, publish_feed
 from meterline.session import scratch_path
-from meterline.sinks.files import read_published, write_csv_per_file, write_table
+from meterline.sinks.files import read_published
 from meterline.streaming.runner import index_batch, read_stream, run, start_batches, touched_rows, with_landed_path
 
 
@@ -27,16 +28,11 @@ def publish_arrivals(spark: SparkSession, folder: str, file_glob: str, spec: Fee
     schema = RAW_SCHEMAS[spec.name]
     layout = Layout(out)
     index = f"{out}/index/{spec.name}"
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = index_batch(batch, batch_id, index, spec.source)
         rows = touched_rows(batch.sparkSession, index, schema, touched, spec.source)
-        cleaned = clean_trips(rows, spec)
-        write_table(cleaned, layout.table(spec), spec.source)
-        published = read_published(batch.sparkSession, layout.table(spec), cleaned.schema)
-        write_csv_per_file(published.join(touched, spec.source, "left_semi"),
-                           layout.csv(spec.csv_folder), spec.source)
+        publish_feed(batch.sparkSession, rows, spec, layout, files=touched)
 
     stream = with_landed_path(read_stream(spark, folder, file_glob, schema, max_files), spec.source)
     return start_batches(stream, handle, checkpoint, available_now, interval)
