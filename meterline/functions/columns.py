@@ -106,9 +106,10 @@ def file_stem(name: str | Column) -> Column:
     return F.regexp_replace(col(name), r"\.[^.]*$", "")
 
 
-def storage_key(folder: str | Column, name: str | Column) -> Column:
-    """``<folder>/<file name>``, the key a file is stored under."""
-    return F.concat(col(folder), F.lit("/"), col(name))
+def storage_key(folder: str | Column, name: str | Column, root: str | None = None) -> Column:
+    """``<folder>/<file name>``, the key a file is stored under, optionally below ``root``."""
+    key = F.concat(col(folder), F.lit("/"), col(name))
+    return F.concat(F.lit(root.rstrip("/") + "/"), key) if root else key
 
 
 def file_month(path: str | Column) -> Column:

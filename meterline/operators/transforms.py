@@ -54,3 +54,12 @@ def date_parts(df: DataFrame, ts_col: str, prefix: str = "") -> DataFrame:
 def path_parts(df: DataFrame, path_col: str) -> DataFrame:
     """Add ``file_name`` (after the last ``/``) and ``stem`` (less its last extension)."""
     return df.withColumn("file_name", C.file_name(path_col)).withColumn("stem", C.file_stem("file_name"))
+
+
+def filter_year(df: DataFrame, ts_col: str, year: int) -> DataFrame:
+    """Rows whose ``ts_col`` falls in calendar ``year``; NULL times drop.
+
+    Written as a range on the column as stored, so Parquet skips row groups
+    outside the year.
+    """
+    return df.where(C.in_year(ts_col, year, dict(df.dtypes)[ts_col]))

@@ -117,3 +117,20 @@ def test_failed_export_raises(spark, tmp_dir):
     with pytest.raises(Exception):
         run_etl(spark, paths, out)
     assert spark.read.parquet(os.path.join(out, "tables", "YellowTaxi")).count() == 7
+
+
+def test_read_periods_per_feed(spark, tmp_dir):
+    from meterline.sources.tables import read_periods
+    land(spark, tmp_dir)
+    frames = read_periods(spark, tmp_dir, ["yellow", "fhvhv"], 2019, [2, 3])
+    assert frames["yellow"].count() == 2 and frames["fhvhv"].count() == 0
+    assert {r.source_file for r in frames["yellow"].collect()} == {"yellow_tripdata/yellow_tripdata_2019-02.parquet"}
+
+
+def test_filter_year_and_storage_root(spark):
+    from meterline.functions.columns import storage_key
+    from meterline.operators.transforms import filter_year
+    rows = hand_rows(spark)
+    assert filter_year(rows, "tpep_pickup_datetime", 2019).count() == 6
+    key = rows.select(storage_key(F.lit("yellow_tripdata"), F.lit("f.parquet"), "gs://raw/").alias("k")).first().k
+    assert key == "gs://raw/yellow_tripdata/f.parquet"
