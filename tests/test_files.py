@@ -134,3 +134,27 @@ def test_filter_year_and_storage_root(spark):
     assert filter_year(rows, "tpep_pickup_datetime", 2019).count() == 6
     key = rows.select(storage_key(F.lit("yellow_tripdata"), F.lit("f.parquet"), "gs://raw/").alias("k")).first().k
     assert key == "gs://raw/yellow_tripdata/f.parquet"
+
+
+def test_dispatch_then_process_landed_files(spark, tmp_dir):
+    import datetime as dt
+
+    from meterline.plans.etl import process_landed
+    from meterline.plans.objects import landed_files
+    landing = os.path.join(tmp_dir, "landing")
+    land(spark, landing)
+    # Made-up notifications: two finalized trip files (one delivered twice) and a log file.
+    t = dt.datetime(2024, 7, 22, 10, 0)
+    events = spark.createDataFrame([
+        (1, "trip-landing", "yellow_tripdata/yellow_tripdata_2019-01.parquet", 10, 5, "OBJECT_FINALIZE", t, t),
+        (1, "trip-landing", "yellow_tripdata/yellow_tripdata_2019-01.parquet", 10, 5, "OBJECT_FINALIZE", t, t),
+        (2, "trip-landing", "yellow_tripdata/yellow_tripdata_2019-02.parquet", 11, 5, "OBJECT_FINALIZE", t, t),
+        (3, "trip-landing", "Logs/transfer_log.txt", 12, 5, "OBJECT_METADATA_UPDATE", t, t),
+    ], "event_id long, bucket string, object_name string, generation long, size_bytes long, "
+       "event_type string, event_time timestamp, publish_time timestamp")
+    landed = landed_files(events)
+    assert landed.count() == 2
+    report = {(r.target, r.kind, r.source_file): r.rows
+              for r in process_landed(spark, landed, landing, os.path.join(tmp_dir, "out")).collect()}
+    assert report[("YellowTaxi", "table", "yellow_tripdata/yellow_tripdata_2019-01.parquet")] == 5
+    assert report[("YelloTaxi", "csv", "yellow_tripdata/yellow_tripdata_2019-02.parquet")] == 2
