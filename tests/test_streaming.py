@@ -169,3 +169,19 @@ def test_arrivals_take_source_file_from_the_path(spark, sf001, tmp_dir):
     run(A.publish_arrivals(spark, land, "fhv_tripdata_*.parquet", FHV, out, ckpt, max_files=5))
     got = A.published_table(spark, out, FHV)
     same_rows(got, clean_trips(spark.read.parquet(f"{sf001}/fhv_trips.parquet"), FHV))
+
+
+def test_continuous_trigger_catches_up_and_stops(spark, sf001, tmp_dir):
+    land = os.path.join(tmp_dir, "landing")
+    os.makedirs(land)
+    split_by_file(sf001, "fhvhv_trips", land)
+    from meterline.feeds import FHVHV
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    query = A.publish_arrivals(spark, land, "part-*.parquet", FHVHV, out, ckpt, max_files=4,
+                               available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    same_rows(A.published_table(spark, out, FHVHV),
+              clean_trips(spark.read.parquet(f"{sf001}/fhvhv_trips.parquet"), FHVHV))
