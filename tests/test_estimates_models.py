@@ -145,9 +145,10 @@ def test_forecast_brute_force(spark, sf001):
     for feed, g in trips.groupby("feed"):
         target = g.day.max() + pd.Timedelta(days=1)
         days = {target - pd.Timedelta(days=7 * w) for w in range(1, 5)}
-        recent = g[g.day.isin(days)]
-        for (zone, hour), n in recent.groupby(["zone", "hour"]).size().items():
-            expect[(feed, zone, target.date(), hour)] = n / 4
+        recent = g[g.day.isin(days)].groupby(["zone", "hour"]).size()
+        for zone in g.zone.unique():
+            for hour in range(24):
+                expect[(feed, zone, target.date(), hour)] = recent.get((zone, hour), 0) / 4
     got = {(r.feed, r.PULocationID, r.forecast_date, r.hour): r.forecast_trips
            for r in M.hourly_demand_forecast_by_zone(spark, sf001).collect()}
     assert got == expect
