@@ -35,16 +35,41 @@ def source_key(path_col) -> "F.Column":
 
 
 FOOTER_READERS = 16
+# Above this many files, footers are read by executors rather than the driver.
+FOOTERS_ON_EXECUTORS_ABOVE = 256
+PATHS_PER_FOOTER_TASK = 64
 
 
-def schema_groups(spark: SparkSession, paths: list[str]) -> "OrderedDict[str, list[str]]":
+def _footer_schemas(batches):
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        schemas = []
+        for path in pdf["path"]:
+            local = path[len("file:"):] if path.startswith("file:") else path
+            schemas.append(str(pq.read_schema(local).remove_metadata()))
+        yield pd.DataFrame({"path": pdf["path"], "schema": schemas})
+
+
+def schema_groups(spark: SparkSession, paths: list[str],
+                  executors_above: int = FOOTERS_ON_EXECUTORS_ABOVE) -> "OrderedDict[str, list[str]]":
     """Group files by the schema in their footers (footers only, no rows scanned).
 
-    Footers are read concurrently, as the reads wait on storage rather than on
-    the driver's CPU. Groups keep the order of ``paths``.
+    Up to ``executors_above`` files, footers are read concurrently on the
+    driver (the reads wait on storage, not on its CPU); beyond that, a Spark
+    job spreads the footer reads over executors. Groups keep the order of
+    ``paths``.
     """
-    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
-        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema.simpleString(), paths))
+    if len(paths) > executors_above:
+        listing = spark.createDataFrame([(p,) for p in paths], "path string")
+        listing = listing.repartition(max(1, -(-len(paths) // PATHS_PER_FOOTER_TASK)))
+        found = {r.path: r.schema for r in
+                 listing.mapInPandas(_footer_schemas, "path string, schema string").toLocalIterator()}
+        schemas = [found[p] for p in paths]
+    else:
+        with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+            schemas = list(pool.map(lambda p: spark.read.parquet(p).schema.simpleString(), paths))
     groups: OrderedDict[str, list[str]] = OrderedDict()
     for p, schema in zip(paths, schemas):
         groups.setdefault(schema, []).append(p)

@@ -158,3 +158,11 @@ def test_dispatch_then_process_landed_files(spark, tmp_dir):
               for r in process_landed(spark, landed, landing, os.path.join(tmp_dir, "out")).collect()}
     assert report[("YellowTaxi", "table", "yellow_tripdata/yellow_tripdata_2019-01.parquet")] == 5
     assert report[("YelloTaxi", "csv", "yellow_tripdata/yellow_tripdata_2019-02.parquet")] == 2
+
+
+def test_footer_groups_on_executors_match_the_driver(spark, tmp_dir):
+    from meterline.sources.tables import schema_groups
+    paths = land(spark, tmp_dir, passenger_type=pa.int64())
+    local = list(schema_groups(spark, paths).values())
+    spread = list(schema_groups(spark, paths, executors_above=0).values())
+    assert local == spread == [[paths[0]], [paths[1]]]
