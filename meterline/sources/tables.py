@@ -30,8 +30,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def source_key(path_col) -> "F.Column":
-    """The last two segments of a file path: ``<folder>/<file name>``."""
-    return F.regexp_extract(C.col(path_col), r"([^/]*/[^/]*)$", 1)
+    """The last two segments of a file path, ``<folder>/<file name>``, percent-decoded.
+
+    File paths from the reader are URI-encoded (a space reads ``%20``); the
+    key is decoded back to the stored name, keeping a literal ``+``.
+    """
+    tail = F.regexp_extract(C.col(path_col), r"([^/]*/[^/]*)$", 1)
+    return F.url_decode(F.regexp_replace(tail, r"\+", "%2B"))
 
 
 FOOTER_READERS = 16

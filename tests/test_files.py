@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -166,3 +167,12 @@ def test_footer_groups_on_executors_match_the_driver(spark, tmp_dir):
     local = list(schema_groups(spark, paths).values())
     spread = list(schema_groups(spark, paths, executors_above=0).values())
     assert local == spread == [[paths[0]], [paths[1]]]
+
+
+def test_source_file_keeps_spaces_and_plus_signs(spark, tmp_dir):
+    paths = land(spark, tmp_dir)
+    odd = os.path.join(tmp_dir, "yellow_tripdata", "yellow_tripdata_2019-01 +copy.parquet")
+    shutil.copyfile(paths[0], odd)
+    keys = {r.source_file for r in read_trip_files(spark, [odd, paths[1]]).select("source_file").distinct().collect()}
+    assert keys == {"yellow_tripdata/yellow_tripdata_2019-01 +copy.parquet",
+                    "yellow_tripdata/yellow_tripdata_2019-02.parquet"}
