@@ -96,8 +96,12 @@ def file_means(prepared: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Materialise ``small`` and mark it for broadcast only if its row count allows."""
-    small = cut_lineage(small)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    return broadcast_if_small(cut_lineage(small), max_rows)
+
+
+def broadcast_if_small(materialised: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark an already materialised frame for broadcast only if its row count allows."""
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
 
 
 def finish_trips(prepared: DataFrame, spec: FeedSpec, means: DataFrame | None = None) -> DataFrame:

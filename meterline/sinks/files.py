@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions import columns as C
-from meterline.operators.cleaning import checked_broadcast
+from meterline.operators.cleaning import broadcast_if_small, checked_broadcast
 
 CSV_FILE_COLUMN = "file"
 
@@ -82,12 +82,15 @@ def write_csv_per_file(df: DataFrame, folder_path: str, source: str = "source_fi
     ``file_rows`` (``source``, ``rows``) may give the per-file row counts when
     they are already known; otherwise they are counted first.
     """
+    def sized(counts: DataFrame) -> DataFrame:
+        return counts.select(source, F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_part)))
+                             .cast("int").alias("__parts"))
+
     if file_rows is not None:
-        counts = file_rows.select(source, F.col("rows").alias("__rows"))
+        # Already materialised (one row per file): only its size is checked.
+        parts = broadcast_if_small(sized(file_rows.select(source, F.col("rows").alias("__rows"))))
     else:
-        counts = df.groupBy(source).agg(F.count(F.lit(1)).alias("__rows"))
-    parts = checked_broadcast(counts.select(
-        source, F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_part))).cast("int").alias("__parts")))
+        parts = checked_broadcast(sized(df.groupBy(source).agg(F.count(F.lit(1)).alias("__rows"))))
     data_cols = [c for c in df.columns if c != source]
     salted = (df.join(parts, source, "left")
               .withColumn(CSV_PART_COLUMN, F.pmod(F.xxhash64(*data_cols), F.col("__parts")))
