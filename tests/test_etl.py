@@ -204,3 +204,14 @@ def test_hand_computed_reports(spark):
     monthly = [(r.month, r.total_trips, round(r.average_fare, 6))
                for r in R.monthly_trips_fare(in_2019, "tpep_pickup_datetime", "fare_amount").collect()]
     assert monthly == [(1, 4, 8.333333), (2, 2, 15.0)]
+
+
+def test_broadcast_only_within_the_size_limit(spark):
+    from meterline.operators.cleaning import checked_broadcast
+    small = spark.range(3).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    hinted = big.join(checked_broadcast(small, max_rows=5), "k")
+    plain = big.join(checked_broadcast(small, max_rows=2), "k")
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+    assert hinted.count() == plain.count() == 3
