@@ -36,8 +36,9 @@ if TYPE_CHECKING:
 SPAN = 200
 TRIGGER = 40
 CHUNK = 1 << 20
-# Trigger groups with more phrases than this are sorted by Spark, string by string, instead of in one task.
-PHRASES_IN_TASK = 256
+# A task sorts the phrases of one trigger in about 130 MB up to this many. Spark counts the strings of
+# larger groups one by one, which any group size allows but takes a row for each string.
+PHRASES_IN_TASK = 1 << 15
 BASE = 0x9E3779B97F4A7C15
 
 
