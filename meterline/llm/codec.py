@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.storage import stored
-from meterline.llm.tokens import TextEncoder, tokenizer_file
+from meterline.llm.tokens import tokenizer_file, worker_encoder
 from meterline.sources.tables import read_table
 
 if TYPE_CHECKING:
     import numpy as np
 
 FREQUENCY_BITS = 18
-LANES = 2048
-CHECKPOINT_STEPS = 256
+LANES = 4096
+CHECKPOINT_STEPS = 128
 BLOCK_TOKENS = 1 << 20
 SEGMENT_TOKENS = 1 << 22
 LOWEST_STATE = 1 << 31
@@ -100,7 +100,7 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> Block:
     """Code ``ids`` from the last step to the first, so that decoding runs forwards."""
     import numpy as np
 
-    bits, word = np.uint64(FREQUENCY_BITS), np.uint64(32)
+    slots, word = np.uint64(1 << FREQUENCY_BITS), np.uint64(32)
     most = np.uint64(LOWEST_STATE >> FREQUENCY_BITS << 32)
     state = np.full(LANES, LOWEST_STATE, np.uint64)
     steps = -(-len(ids) // LANES)
@@ -114,8 +114,7 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> Block:
         written.append(out.astype("<u4"))
         sizes.append(len(out))
         now[full] = out >> word
-        whole, part = np.divmod(now, width)
-        state[:len(token)] = (whole << bits) + part + table.start[token]
+        state[:len(token)] = now + now // width * (slots - width) + table.start[token]
         if step % CHECKPOINT_STEPS == 0:
             states.append(state.astype("<u8").tobytes())
     sizes.reverse()
@@ -173,7 +172,7 @@ def write_token_segments(docs: DataFrame, tokenizer: str) -> DataFrame:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        encoder, end = TextEncoder(tokenizer), END_OF_TEXT.to_bytes(4, "little")
+        encoder, end = worker_encoder(tokenizer), END_OF_TEXT.to_bytes(4, "little")
         held, docs_held, waiting, number, before = [], [], 0, 0, 0
 
         def segment():

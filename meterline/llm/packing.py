@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.storage import stored
-from meterline.llm.tokens import TextEncoder, tokenizer_file
+from meterline.llm.tokens import tokenizer_file, worker_encoder
 from meterline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS)
     def cut(batches):
         import pandas as pd
 
-        encoder = TextEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].array, batch["text"]):

@@ -7,24 +7,33 @@ each distinct piece is encoded once and remembered.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from functools import lru_cache
 from struct import pack
 
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-LETTER = "A-Za-z0-9\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f"
+LETTER = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f"
 # Cuts only where the vocabulary's own split always has a boundary: before a single space or line
 # break, and between a letter or digit and a full stop or comma.
 PIECES = re.compile(
-    f" ?[^{SPACE}.,]*[{LETTER}](?![^{SPACE}.,])| ?[^{SPACE}]+|\\n(?=[^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
-REMEMBERED_PIECES = 800_000
+    f" ?[^{SPACE}.,]*[{LETTER}0-9](?![^{SPACE}.,])| ?[^{SPACE}]+|\\n(?=[^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
+# The vocabulary's split leaves such pieces whole, so it can be skipped, which is most of the work for new words.
+WHOLE_WORD = re.compile(f" ?[{LETTER}]+")
+REMEMBERED_PIECES = 500_000
+
+# Byte-level vocabularies write bytes that have no visible sign of their own as characters from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
 class TextEncoder:
-    """Encodes texts as little-endian 32-bit ids; one per Python worker.
+    """Encodes texts as little-endian 32-bit ids.
 
-    ``path`` is a ``tokenizers`` JSON file with a byte-level split. Special
-    tokens that occur in a text are ordinary text.
+    ``path`` is a ``tokenizers`` JSON file with a byte-level split. Special tokens that
+    occur in a text are ordinary text. Up to twice ``remembered`` pieces are kept, those
+    used lately before others.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED_PIECES):
@@ -33,24 +42,48 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        unsplit = json.loads(self._tokenizer.to_str()) | {"pre_tokenizer": None, "post_processor": None}
+        self._word_tokenizer = Tokenizer.from_str(json.dumps(unsplit))
         self._limit = remembered
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as bytes, four for each id; none for a null or empty text."""
         pieces = PIECES.findall(text or "")
-        known = self._known
         try:
-            return b"".join([known[p] for p in pieces])
+            return b"".join(map(self._known.__getitem__, pieces))
         except KeyError:
-            pass
-        new = [p for p in set(pieces) if p not in known]
-        if len(known) + len(new) > self._limit:
-            known.clear()
-            new = list(set(pieces))
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = pack(f"<{len(found)}I", *found.ids)
-        return b"".join([known[p] for p in pieces])
+            self._learn(set(pieces))
+        return b"".join(map(self._known.__getitem__, pieces))
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Make all ``pieces`` known; when that is too many, the pieces known so far become the older ones."""
+        new = pieces.difference(self._known)
+        if len(self._known) + len(new) > self._limit:
+            self._older, self._known, new = self._known, {}, pieces
+        known, older = self._known, self._older
+        words, others = [], []
+        for piece in new:
+            ids = older.get(piece)
+            if ids is not None:
+                known[piece] = ids
+            elif WHOLE_WORD.fullmatch(piece):
+                words.append(piece)
+            else:
+                others.append(piece)
+        as_bytes = [word.encode().decode("latin-1").translate(BYTE_SIGNS) for word in words]
+        for pieces, found in ((words, self._word_tokenizer.encode_batch_fast(as_bytes, add_special_tokens=False)),
+                              (others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False))):
+            for piece, encoding in zip(pieces, found):
+                ids = encoding.ids
+                known[piece] = pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps what it has learned from one task to the next."""
+    return TextEncoder(path)
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
