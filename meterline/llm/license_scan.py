@@ -16,8 +16,9 @@ from meterline.llm.storage import stored
 from meterline.sources.tables import read_table
 
 GRAM_WORDS = 3
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Letters, digits and everything beyond ASCII; the classes are tried in this order, so small letters come first.
+WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
+BETWEEN_WORDS = r"[^a-z\x{80}-\x{10FFFF}0-9A-Z]+"
 KELVIN_SIGN = "K"  # the only other letter whose lower case is an ASCII word
 DIAGONAL_GAP = 3
 LEAST_COVERAGE = 0.6
