@@ -229,7 +229,9 @@ def main_text(html: str | None, costs: LabelCosts = LabelCosts()) -> str:
 
 
 def extract_main_text(pages: DataFrame, costs: LabelCosts = LabelCosts()) -> DataFrame:
-    """``pages`` with ``text``, the main text of ``html``, in its place; other columns stay."""
+    """``pages`` with ``text``, the main text of ``html``, in its place; other columns but an earlier ``text`` stay."""
+    pages = pages.drop("text")
+
     def extract(batches):
         for batch in batches:
             batch["html"] = [main_text(html, costs) for html in batch["html"]]

@@ -272,32 +272,40 @@ def _covered(ranges) -> list[tuple[int, int]]:
     return merged
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with three more columns: ``n_bytes``, ``removed`` and ``kept``.
-
-    ``removed`` lists the maximal removed byte ranges of ``text``, ``kept`` is what
-    remains, as bytes: a cut may fall inside a character. A null text is empty. All
-    copies of a repeated string go, the first one too, and repeated rows are copies.
-    """
-    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    ranges = stored(repeated_ranges(keyed.select("doc_key", "text")), "repeated-ranges").groupBy("doc_key").agg(
-        F.collect_list(F.struct("first", "end")).alias("ranges"))
+def _with_cuts(docs: DataFrame) -> DataFrame:
+    """``docs`` with the size of ``text`` in bytes, its removed byte ranges and the bytes that remain."""
+    keyed = docs.withColumn("_doc_key", F.xxhash64("doc_id", "text"))
+    texts = keyed.select(F.col("_doc_key").alias("doc_key"), "text")
+    ranges = stored(repeated_ranges(texts), "repeated-ranges").groupBy(F.col("doc_key").alias("_doc_key")).agg(
+        F.collect_list(F.struct("first", "end")).alias("_ranges"))
 
     def cut(batches):
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, found in zip(batch["text"], batch["ranges"]):
+            for text, found in zip(batch["text"], batch["_ranges"]):
                 data = _bytes(text).tobytes()
                 runs = _covered(found if found is not None else ())
                 edges = [0, *(e for run in runs for e in run), len(data)]
                 sizes.append(len(data))
                 removed.append([{"first": a, "end": b} for a, b in runs])
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield batch.drop(columns="ranges").assign(n_bytes=sizes, removed=removed, kept=kept)
+            yield batch.drop(columns="_ranges").assign(_n_bytes=sizes, _removed=removed, _kept=kept)
 
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(
-        "n_bytes long, removed array<struct<first: long, end: long>>, kept binary").fields])
-    return keyed.join(ranges, "doc_key", "left").drop("doc_key").mapInPandas(cut, schema)
+        "_n_bytes long, _removed array<struct<first: long, end: long>>, _kept binary").fields])
+    return keyed.join(ranges, "_doc_key", "left").drop("_doc_key").mapInPandas(cut, schema)
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Every document without its repeated strings: ``doc_id, n_bytes, removed, kept``.
+
+    Takes ``doc_id`` and ``text``. ``removed`` lists the maximal removed byte ranges,
+    ``kept`` is what remains, as bytes: a cut may fall inside a character. A null text
+    is empty. All copies of a repeated string go, the first one too, and repeated rows
+    are copies.
+    """
+    return _with_cuts(docs.select("doc_id", "text")).select(
+        "doc_id", F.col("_n_bytes").alias("n_bytes"), F.col("_removed").alias("removed"), F.col("_kept").alias("kept"))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
@@ -307,16 +315,15 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     """
     def decode(batches):
         for batch in batches:
-            batch["text"] = [kept.decode("utf-8", "ignore") for kept in batch["kept"]]
-            yield batch.drop(columns="kept")
+            batch["text"] = [kept.decode("utf-8", "ignore") for kept in batch["_kept"]]
+            yield batch.drop(columns="_kept")
 
-    cut = without_repeats(docs).select(*docs.columns, "kept")
-    return cut.mapInPandas(decode, docs.schema)
+    return _with_cuts(docs).drop("_n_bytes", "_removed").mapInPandas(decode, docs.schema)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What removing repeated 200-byte strings does to each document of the corpus."""
-    cut = without_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    cut = without_repeats(read_table(spark, root, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["first"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -125,12 +125,14 @@ def mix_documents(docs: DataFrame, curriculum: Curriculum = Curriculum()) -> Dat
     Columns stay as they are. A document used in part keeps its first words.
     Texts without words are left out.
     """
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    used = plan_mix(sized, curriculum).withColumn("_copy", F.explode("copies"))
-    words = F.col("_copy.words")
+    own = ("doc_id", "source", "text")
+    others = {c: f"_document_{k}" for k, c in enumerate(docs.columns) if c not in own}  # names that nothing else uses
+    sized = docs.select(*own, word_count(F.col("text")).alias("size"), *(docs[c].alias(o) for c, o in others.items()))
+    used = plan_mix(sized, curriculum).withColumn("copy", F.explode("copies"))
+    words = F.col("copy.words")
     text = F.when(words < F.col("size"), first_words(F.col("text"), words)).otherwise(F.col("text"))
-    ordered = used.withColumn("text", text).orderBy("_copy.position", "doc_id")
-    return ordered.select(*docs.columns)
+    ordered = used.withColumn("text", text).orderBy("copy.position", "doc_id")
+    return ordered.select(*(F.col(others.get(c, c)).alias(c) for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
