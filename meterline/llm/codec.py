@@ -186,8 +186,8 @@ def write_token_segments(docs: DataFrame, tokenizer: str) -> DataFrame:
                 "frequencies": [table.to_bytes()], "blocks": [blocks]})
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].array, batch["text"]):
-                held.append(encoder.encode(text) + end)
+            for doc, found in zip(batch["doc_id"].array, encoder.encode_all(batch["text"])):
+                held.append(found + end)
                 docs_held.append(None if pd.isna(doc) else int(doc))
                 waiting += len(held[-1]) // 4
                 if waiting >= SEGMENT_TOKENS:

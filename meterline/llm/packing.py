@@ -41,8 +41,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS)
         encoder = worker_encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"].array, batch["text"]):
-                ids = encoder.encode(text) + end
+            for doc, ids in zip(batch["doc_id"].array, encoder.encode_all(batch["text"])):
+                ids += end
                 total = len(ids) // ID_BYTES
                 start, stop = 0, (total - 1) % length + 1
                 piece = 0

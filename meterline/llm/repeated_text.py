@@ -272,8 +272,8 @@ def _covered(ranges) -> list[tuple[int, int]]:
     return merged
 
 
-def _with_cuts(docs: DataFrame) -> DataFrame:
-    """``docs`` with the size of ``text`` in bytes, its removed byte ranges and the bytes that remain."""
+def _cut(docs: DataFrame, finish, columns: str) -> DataFrame:
+    """``docs`` with more ``columns``, which ``finish`` adds to a batch from its texts' bytes and removed ranges."""
     keyed = docs.withColumn("_doc_key", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_doc_key").alias("doc_key"), "text")
     ranges = stored(repeated_ranges(texts), "repeated-ranges").groupBy(F.col("doc_key").alias("_doc_key")).agg(
@@ -281,18 +281,15 @@ def _with_cuts(docs: DataFrame) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            sizes, removed, kept = [], [], []
-            for text, found in zip(batch["text"], batch["_ranges"]):
-                data = _bytes(text).tobytes()
-                runs = _covered(found if found is not None else ())
-                edges = [0, *(e for run in runs for e in run), len(data)]
-                sizes.append(len(data))
-                removed.append([{"first": a, "end": b} for a, b in runs])
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield batch.drop(columns="_ranges").assign(_n_bytes=sizes, _removed=removed, _kept=kept)
-
-    schema = StructType([*docs.schema.fields, *StructType.fromDDL(
-        "_n_bytes long, _removed array<struct<first: long, end: long>>, _kept binary").fields])
+            data = [_bytes(text).tobytes() for text in batch["text"]]
+            removed = [_covered(found if found is not None else ()) for found in batch["_ranges"]]
+            kept = []
+            for whole, runs in zip(data, removed):
+                edges = [0, *(edge for run in runs for edge in run), len(whole)]
+                kept.append(b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            yield finish(batch.drop(columns="_ranges"), removed, kept)
+
+    schema = StructType([*docs.schema.fields, *(StructType.fromDDL(columns).fields if columns else ())])
     return keyed.join(ranges, "_doc_key", "left").drop("_doc_key").mapInPandas(cut, schema)
 
 
@@ -304,8 +301,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     is empty. All copies of a repeated string go, the first one too, and repeated rows
     are copies.
     """
-    return _with_cuts(docs.select("doc_id", "text")).select(
-        "doc_id", F.col("_n_bytes").alias("n_bytes"), F.col("_removed").alias("removed"), F.col("_kept").alias("kept"))
+    def finish(batch, removed, kept):
+        sizes = [len(rest) + sum(end - first for first, end in runs) for runs, rest in zip(removed, kept)]
+        return batch.assign(n_bytes=sizes, removed=[[{"first": a, "end": b} for a, b in runs] for runs in removed], kept=kept)
+
+    return _cut(docs.select("doc_id", "text"), finish,
+                "n_bytes long, removed array<struct<first: long, end: long>>, kept binary").drop("text")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
@@ -313,12 +314,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     Rows and other columns stay as they are, also where nothing of the text is left.
     """
-    def decode(batches):
-        for batch in batches:
-            batch["text"] = [kept.decode("utf-8", "ignore") for kept in batch["_kept"]]
-            yield batch.drop(columns="_kept")
-
-    return _with_cuts(docs).drop("_n_bytes", "_removed").mapInPandas(decode, docs.schema)
+    return _cut(docs, lambda batch, removed, kept: batch.assign(text=[k.decode("utf-8", "ignore") for k in kept]), "")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 from struct import pack
 
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -21,7 +23,8 @@ PIECES = re.compile(
     f" ?[^{SPACE}.,]*[{LETTER}0-9](?![^{SPACE}.,])| ?[^{SPACE}]+|\\n(?=[^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
 # The vocabulary's split leaves such pieces whole, so it can be skipped, which is most of the work for new words.
 WHOLE_WORD = re.compile(f" ?[{LETTER}]+")
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 350_000
+TEXTS_AT_ONCE = 64
 
 # Byte-level vocabularies write bytes that have no visible sign of their own as characters from 256 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -50,12 +53,16 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as bytes, four for each id; none for a null or empty text."""
-        pieces = PIECES.findall(text or "")
-        try:
-            return b"".join(map(self._known.__getitem__, pieces))
-        except KeyError:
-            self._learn(set(pieces))
-        return b"".join(map(self._known.__getitem__, pieces))
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text in turn; new pieces are learned for some texts at a time."""
+        waiting = iter(texts)
+        while some := [PIECES.findall(text or "") for text in islice(waiting, TEXTS_AT_ONCE)]:
+            self._learn(set().union(*some))
+            known = self._known.__getitem__
+            for pieces in some:
+                yield b"".join(map(known, pieces))
 
     def _learn(self, pieces: set[str]) -> None:
         """Make all ``pieces`` known; when that is too many, the pieces known so far become the older ones."""
