@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from meterline.feeds import FEEDS, UNKNOWN_FOLDER, FeedSpec, route_file_name
-from meterline.operators.cleaning import (FILE_KEY, MissingColumnsError, checked_broadcast, clean_trips, file_means,
+from meterline.operators.cleaning import (MissingColumnsError, checked_broadcast, clean_trips, file_means,
                                          finish_trips, missing_columns, prepare_trips)
 from meterline.session import scratch_path, use_utc
-from meterline.sinks.files import read_published, write_csv_per_file, write_table
-from meterline.sources.tables import read_table, read_trip_files, schema_groups
+from meterline.sinks.files import count_csv_rows, csv_key, read_published, write_csv_per_file, write_table
+from meterline.sources.tables import read_drifting_table, read_table, read_trip_files, schema_groups
 
 
 @dataclass(frozen=True)
@@ -55,25 +55,28 @@ def publish_feed(spark: SparkSession, raw: DataFrame, spec: FeedSpec, layout: La
     cleaned = finish_trips(prepared, spec, means)
     write_table(cleaned, layout.table(spec), spec.source)
     if export:
-        file_rows = None if means is None else means.select(F.col(FILE_KEY).alias(spec.source), "rows")
-        export_feed_csv(spark, spec, layout, cleaned.schema, files, file_rows)
+        export_feed_csv(spark, spec, layout, cleaned.schema, files)
     return cleaned.schema
 
 
 def export_feed_csv(spark: SparkSession, spec: FeedSpec, layout: Layout, schema: StructType,
-                    files: list[str] | DataFrame | None = None, file_rows: DataFrame | None = None) -> None:
+                    files: list[str] | DataFrame | None = None) -> None:
     """Export the published rows of ``files`` (all if None) as one CSV per file."""
     table = read_published(spark, layout.table(spec), schema)
-    if isinstance(files, DataFrame):
+    if isinstance(files, list):
+        files = _file_list(spark, files)
+    if files is not None:
         table = table.join(files.select(spec.source), spec.source, "left_semi")
-    elif files is not None:
-        table = table.where(F.col(spec.source).isin(files))
-    write_csv_per_file(table, layout.csv(spec.csv_folder), spec.source, file_rows=file_rows)
+    write_csv_per_file(table, layout.csv(spec.csv_folder), spec.source)
+
+
+def _file_list(spark: SparkSession, files: list[str]) -> DataFrame:
+    return spark.createDataFrame([(f,) for f in files], "source_file string")
 
 
 def etl_table(spark: SparkSession, root: str, spec: FeedSpec, out: str | None = None) -> DataFrame:
     """Clean a feed's raw table, publish it and its CSV, and return the published table."""
-    raw = read_table(spark, root, spec.raw_table)
+    raw = read_drifting_table(spark, root, spec.raw_table)
     layout = Layout(out or scratch_path(spark, f"etl-{spec.name}"))
     schema = publish_feed(spark, raw, spec, layout)
     return read_published(spark, layout.table(spec), schema)
@@ -154,21 +157,18 @@ def run_etl(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
     for spec, groups in plans.items():
         ps = routed[spec]
         raw = read_trip_files(spark, ps, groups=groups)
-        files = sorted({"/".join(p.rstrip("/").split("/")[-2:]) for p in ps})
+        files = sorted({source_name(p) for p in ps})
         schema = publish_feed(spark, raw, spec, layout, files)
         counts = (read_published(spark, layout.table(spec), schema)
-                  .where(F.col(spec.source).isin(files))
+                  .join(_file_list(spark, files), "source_file", "left_semi")
                   .groupBy(spec.source).agg(F.count(F.lit(1)).alias("rows")))
         reports.append(counts.select(F.lit(spec.table).alias("target"), F.lit("table").alias("kind"),
                                      F.col(spec.source).alias("source_file"), "rows"))
-        reports.append(counts.select(F.lit(spec.csv_folder).alias("target"), F.lit("csv").alias("kind"),
-                                     F.col(spec.source).alias("source_file"), "rows"))
+        reports.append(_csv_report(spark, layout, spec.csv_folder, files))
     if unknown:
-        raw = read_trip_files(spark, unknown)
-        write_csv_per_file(raw, layout.csv(UNKNOWN_FOLDER))
-        counts = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-        reports.append(counts.select(F.lit(UNKNOWN_FOLDER).alias("target"), F.lit("csv").alias("kind"),
-                                     "source_file", "rows"))
+        for schema, ps in schema_groups(spark, unknown).items():  # each stray keeps its own columns
+            write_csv_per_file(read_trip_files(spark, ps, groups={schema: ps}), layout.csv(UNKNOWN_FOLDER))
+        reports.append(_csv_report(spark, layout, UNKNOWN_FOLDER, [source_name(p) for p in unknown]))
     if not reports:
         return spark.createDataFrame([], RUN_REPORT_SCHEMA)
     out_df = reports[0]
@@ -177,6 +177,19 @@ def run_etl(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
     return out_df
 
 
+def source_name(path: str) -> str:
+    """The last two parts of a landed file's path, its ``source_file``."""
+    return "/".join(path.rstrip("/").split("/")[-2:])
+
+
+def _csv_report(spark: SparkSession, layout: Layout, folder: str, files: list[str]) -> DataFrame:
+    """The rows that the CSVs of ``files`` hold, counted in the CSVs."""
+    written = count_csv_rows(spark, layout.csv(folder))
+    named = _file_list(spark, sorted(set(files))).withColumns(csv_key(F.col("source_file")))
+    return named.join(written, ["folder", "file"]).select(
+        F.lit(folder).alias("target"), F.lit("csv").alias("kind"), "source_file", "rows")
+
+
 # -- reference SQL (DuckDB dialect) for the cleaned tables, used by the tests ---
 
 def _clean_sql(spec: FeedSpec) -> str:
@@ -239,10 +252,8 @@ def export_csv_per_file(spark: SparkSession, root: str, out: str | None = None)
     for spec in FEEDS:
         cleaned = clean_trips(read_table(spark, root, spec.raw_table), spec)
         write_csv_per_file(cleaned, layout.csv(spec.csv_folder), spec.source)
-        back = spark.read.option("header", "true").csv(layout.csv(spec.csv_folder))
-        frames.append(back.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(spec.csv_folder).alias("folder"), F.col("file").cast("string").alias("file"),
-                              "rows"))
+        frames.append(count_csv_rows(spark, layout.csv(spec.csv_folder))
+                      .select(F.lit(spec.csv_folder).alias("folder"), "file", "rows"))
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)

@@ -24,13 +24,16 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names for checkpoints.
 
-    It comes from the SparkContext (``spark.checkpoint.dir``). Only when the
-    session has none, as in a local test, a fresh local folder is taken.
+    It comes from the SparkContext (``spark.checkpoint.dir``). A local session
+    without one takes a fresh local folder; a cluster, whose machines would not
+    see that folder, must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = configured or tempfile.mkdtemp(prefix="meterline-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions import columns as C
-from meterline.operators.cleaning import broadcast_if_small, checked_broadcast
 
+CSV_FOLDER_COLUMN = "folder"
 CSV_FILE_COLUMN = "file"
 
 
@@ -63,42 +63,32 @@ def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return df.select(*schema.fieldNames())
 
 
-# A source file's CSV export is one file up to this many rows; a larger (hot)
-# source file is split into headed parts of about this size, written in parallel.
-ROWS_PER_CSV_PART = 50_000_000
-CSV_PART_COLUMN = "__part"
+def csv_key(source) -> dict:
+    """The partition columns that name a source file's export: its folder and its stem."""
+    folder = F.regexp_extract(source, r"^(.*)/[^/]*$", 1)
+    return {CSV_FOLDER_COLUMN: F.when(folder != "", folder).otherwise("."),
+            CSV_FILE_COLUMN: C.file_stem(C.file_name(source))}
 
 
-def write_csv_per_file(df: DataFrame, folder_path: str, source: str = "source_file",
-                       rows_per_part: int = ROWS_PER_CSV_PART, file_rows: DataFrame | None = None) -> None:
-    """One headed CSV per source file under ``folder_path/file=<stem>/``.
+def write_csv_per_file(df: DataFrame, folder_path: str, source: str = "source_file") -> None:
+    """One headed CSV per source file under ``folder_path/folder=<folder>/file=<stem>/``.
 
     Rows of one file are gathered into one task so that each file's export is a
-    single CSV; different files are written in parallel. A file with more than
-    ``rows_per_part`` rows is salted into several headed parts (a row's part is
-    a hash of the row, so retries place it the same way), so one huge file
-    never lands on a single task. An earlier export of the same file is
-    replaced, others are left untouched. ``source`` itself is not exported.
-    ``file_rows`` (``source``, ``rows``) may give the per-file row counts when
-    they are already known; otherwise they are counted first.
+    single CSV; different files are written in parallel. An earlier export of
+    the same file is replaced, others are left untouched, also those of files
+    with the same name in another folder. ``source`` itself is not exported.
     """
-    def sized(counts: DataFrame) -> DataFrame:
-        return counts.select(source, F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_part)))
-                             .cast("int").alias("__parts"))
-
-    if file_rows is not None:
-        # Already materialised (one row per file): only its size is checked.
-        parts = broadcast_if_small(sized(file_rows.select(source, F.col("rows").alias("__rows"))))
-    else:
-        parts = checked_broadcast(sized(df.groupBy(source).agg(F.count(F.lit(1)).alias("__rows"))))
-    data_cols = [c for c in df.columns if c != source]
-    salted = (df.join(parts, source, "left")
-              .withColumn(CSV_PART_COLUMN, F.pmod(F.xxhash64(*data_cols), F.col("__parts")))
-              .drop("__parts"))
-    out = salted.withColumn(CSV_FILE_COLUMN, C.file_stem(C.file_name(F.col(source)))).drop(source)
-    (out.repartition(CSV_FILE_COLUMN, CSV_PART_COLUMN).drop(CSV_PART_COLUMN)
+    keys = csv_key(F.col(source))
+    (df.withColumns(keys).drop(source).repartition(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")
-        .partitionBy(CSV_FILE_COLUMN)
+        .partitionBy(*keys)
         .csv(folder_path))
+
+
+def count_csv_rows(spark: SparkSession, folder_path: str) -> DataFrame:
+    """``folder, file, rows``: the data rows that each exported CSV under ``folder_path`` holds."""
+    schema = f"value string, {CSV_FOLDER_COLUMN} string, {CSV_FILE_COLUMN} string"
+    return (spark.read.schema(schema).text(folder_path).groupBy(CSV_FOLDER_COLUMN, CSV_FILE_COLUMN)
+            .agg((F.count(F.lit(1)) - F.count_distinct("_metadata.file_path")).alias("rows")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,41 +41,17 @@ def source_key(path_col) -> "F.Column":
 
 
 FOOTER_READERS = 16
-# Above this many files, footers are read by executors rather than the driver.
-FOOTERS_ON_EXECUTORS_ABOVE = 256
-PATHS_PER_FOOTER_TASK = 64
 
 
-def _footer_schemas(batches):
-    import pandas as pd
-    import pyarrow.parquet as pq
-
-    for pdf in batches:
-        schemas = []
-        for path in pdf["path"]:
-            local = path[len("file:"):] if path.startswith("file:") else path
-            schemas.append(str(pq.read_schema(local).remove_metadata()))
-        yield pd.DataFrame({"path": pdf["path"], "schema": schemas})
-
-
-def schema_groups(spark: SparkSession, paths: list[str],
-                  executors_above: int = FOOTERS_ON_EXECUTORS_ABOVE) -> "OrderedDict[str, list[str]]":
+def schema_groups(spark: SparkSession, paths: list[str]) -> "OrderedDict[str, list[str]]":
     """Group files by the schema in their footers (footers only, no rows scanned).
 
-    Up to ``executors_above`` files, footers are read concurrently on the
-    driver (the reads wait on storage, not on its CPU); beyond that, a Spark
-    job spreads the footer reads over executors. Groups keep the order of
-    ``paths``.
+    Spark's own reader opens every footer, so any store that Spark reads will
+    do; the reads wait on storage, so some run at a time. Groups keep the order
+    of ``paths``.
     """
-    if len(paths) > executors_above:
-        listing = spark.createDataFrame([(p,) for p in paths], "path string")
-        listing = listing.repartition(max(1, -(-len(paths) // PATHS_PER_FOOTER_TASK)))
-        found = {r.path: r.schema for r in
-                 listing.mapInPandas(_footer_schemas, "path string, schema string").toLocalIterator()}
-        schemas = [found[p] for p in paths]
-    else:
-        with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
-            schemas = list(pool.map(lambda p: spark.read.parquet(p).schema.simpleString(), paths))
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema.simpleString(), paths))
     groups: OrderedDict[str, list[str]] = OrderedDict()
     for p, schema in zip(paths, schemas):
         groups.setdefault(schema, []).append(p)
@@ -82,18 +59,23 @@ def schema_groups(spark: SparkSession, paths: list[str],
 
 
 def read_trip_files(spark: SparkSession, paths: list[str], source: str = "source_file",
-                    groups: "OrderedDict[str, list[str]] | None" = None) -> DataFrame:
+                    groups: "OrderedDict[str, list[str]] | None" = None, keep_source: bool = False) -> DataFrame:
     """Read landed trip files whose column types may drift between files.
 
     Files of like schema are read together; the groups are combined by column
     name, widening numeric types (a ``long`` month and a ``double`` month give
-    ``double``). ``source_file`` is set from each row's file path.
+    ``double``). ``source_file`` is set from each row's file path, or with
+    ``keep_source`` only where the file stores none.
     """
     use_utc(spark)
     frames = []
     for group in (groups or schema_groups(spark, paths)).values():
         df = spark.read.parquet(*group)
-        df = df.drop(source).withColumn(source, source_key(F.col("_metadata.file_path")))
+        from_path = source_key(F.col("_metadata.file_path"))
+        if keep_source and source in df.columns:
+            df = df.withColumn(source, F.coalesce(source, from_path))
+        else:
+            df = df.drop(source).withColumn(source, from_path)
         frames.append(df)
     if not frames:
         raise ValueError("no input files")
@@ -103,6 +85,12 @@ def read_trip_files(spark: SparkSession, paths: list[str], source: str = "source
     return out
 
 
+def read_drifting_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A trip table that may consist of monthly files whose column types differ."""
+    files = [unquote(path) for path in read_table(spark, root, name).inputFiles()]
+    return read_trip_files(spark, sorted(files), keep_source=True)
+
+
 def read_period(spark: SparkSession, folder_path: str, prefix: str, year: int, months: list[int]) -> DataFrame:
     """Rows of the monthly files ``<prefix>_<year>-MM.parquet`` of chosen months.
 

@@ -99,7 +99,7 @@ def test_cleaning_runs_no_python(spark, sf001):
 
 
 def _csv_files(folder):
-    return sorted(glob.glob(os.path.join(folder, "*", "*.csv")))
+    return sorted(glob.glob(os.path.join(folder, "*", "*", "*.csv")))
 
 
 def test_publish_replaces_by_file(spark, tmp_dir):
@@ -126,20 +126,28 @@ def test_fhvhv_flag_cast(spark, sf001):
     assert vals <= {None, 1.0}
 
 
-def test_large_file_csv_is_split_into_headed_parts(spark, tmp_dir):
-    from meterline.sinks.files import write_csv_per_file
-    df = clean_trips(hand_rows(spark), YELLOW)
-    # Tiny inputs would otherwise be coalesced back into one task by adaptive execution.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        write_csv_per_file(df, tmp_dir, rows_per_part=2)
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    jan = sorted(glob.glob(os.path.join(tmp_dir, "file=yellow_tripdata_2019-01", "*.csv")))
-    feb = sorted(glob.glob(os.path.join(tmp_dir, "file=yellow_tripdata_2019-02", "*.csv")))
-    assert 1 < len(jan) <= 3 and len(feb) == 1
-    assert sum(spark.read.option("header", True).csv(f).count() for f in jan) == 5
-    assert all(open(f).readline().startswith("trip_id,") for f in jan + feb)
+def test_exports_of_files_with_one_name_stay_apart(spark, tmp_dir):
+    from meterline.sinks.files import count_csv_rows, write_csv_per_file
+    rows = spark.createDataFrame([(1, "a/2019-01.parquet"), (2, "b/2019-01.parquet"), (3, "b/2019-01.parquet")],
+                                 "n int, source_file string")
+    write_csv_per_file(rows, tmp_dir)
+    write_csv_per_file(rows.where("n = 2"), tmp_dir)  # replaces b's export only
+    assert sorted(map(tuple, count_csv_rows(spark, tmp_dir).collect())) == [("a", "2019-01", 1), ("b", "2019-01", 1)]
+    assert len(glob.glob(os.path.join(tmp_dir, "folder=b", "file=2019-01", "*.csv"))) == 1
+
+
+def test_table_of_files_with_drifting_types_is_cleaned_like_one_table(spark, tmp_dir):
+    from meterline.plans.etl import etl_yellow_files
+    rows = hand_rows(spark)
+    rows.write.parquet(os.path.join(tmp_dir, "plain", "yellow_trips.parquet"))
+    first = F.col("source_file").endswith("01.parquet")
+    drifted = os.path.join(tmp_dir, "drifted", "yellow_trips.parquet")
+    rows.where(first).withColumn("VendorID", F.col("VendorID").cast("double")).write.parquet(drifted)
+    rows.where(~first).withColumn("passenger_count", F.col("passenger_count").try_cast("long")).write.mode(
+        "append").parquet(drifted)
+    plain, drifted = ([str(r) for r in etl_yellow_files(spark, os.path.join(tmp_dir, name)).orderBy("trip_id").collect()]
+                      for name in ("plain", "drifted"))
+    assert plain == drifted and plain
 
 
 def test_transform_operators(spark):

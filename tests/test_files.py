@@ -81,7 +81,7 @@ def test_stray_file_goes_to_unknown(spark, tmp_dir):
     assert report[("unknown", "csv", "green_tripdata/zones.parquet")] == 2
     assert report[("YellowTaxi", "table", "yellow_tripdata/yellow_tripdata_2019-01.parquet")] == 5
     assert not os.path.exists(Layout(out).table(YELLOW).replace("YellowTaxi", "GreenTaxi"))
-    assert len(glob.glob(os.path.join(out, "csv", "unknown", "file=zones", "*.csv"))) == 1
+    assert len(glob.glob(os.path.join(out, "csv", "unknown", "folder=green_tripdata", "file=zones", "*.csv"))) == 1
 
 
 def test_catalog_table_append_and_replace(spark):
@@ -161,12 +161,21 @@ def test_dispatch_then_process_landed_files(spark, tmp_dir):
     assert report[("YelloTaxi", "csv", "yellow_tripdata/yellow_tripdata_2019-02.parquet")] == 2
 
 
-def test_footer_groups_on_executors_match_the_driver(spark, tmp_dir):
+def test_files_are_grouped_by_their_schemas(spark, tmp_dir):
     from meterline.sources.tables import schema_groups
     paths = land(spark, tmp_dir, passenger_type=pa.int64())
-    local = list(schema_groups(spark, paths).values())
-    spread = list(schema_groups(spark, paths, executors_above=0).values())
-    assert local == spread == [[paths[0]], [paths[1]]]
+    assert list(schema_groups(spark, paths).values()) == [[paths[0]], [paths[1]]]
+
+
+def test_two_strays_with_one_name_are_both_exported(spark, tmp_dir):
+    paths = land(spark, tmp_dir)
+    strays = [os.path.join(tmp_dir, folder, "zones.parquet") for folder in ("a", "b")]
+    for path, rows in zip(strays, (3, 5)):
+        os.makedirs(os.path.dirname(path))
+        pq.write_table(pa.table({f"column_{rows}": list(range(rows))}), path)
+    report = {r.source_file: r.rows for r in run_etl(spark, [*paths, *strays], os.path.join(tmp_dir, "out")).collect()
+              if r.target == "unknown"}
+    assert report == {"a/zones.parquet": 3, "b/zones.parquet": 5}
 
 
 def test_source_file_keeps_spaces_and_plus_signs(spark, tmp_dir):
