@@ -22,6 +22,7 @@ from meterline.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 ID_BYTES = 4
+ROWS_AT_ONCE = 1000  # documents whose ids a task holds at the same time
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -39,7 +40,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS)
         import pandas as pd
 
         encoder = worker_encoder(tokenizer)
-        for batch in batches:
+        parts = (batch[k:k + ROWS_AT_ONCE] for batch in batches for k in range(0, len(batch), ROWS_AT_ONCE))
+        for batch in parts:
             rows = []
             for doc, ids in zip(batch["doc_id"].array, encoder.encode_all(batch["text"])):
                 ids += end
