@@ -129,13 +129,13 @@ def split_quarantine(spark: SparkSession, df: DataFrame, out: str, spec: FeedSpe
     """Write valid and quarantined rows in one pass; return the quarantined rows.
 
     The output is one Parquet table partitioned by ``status`` (``valid`` or
-    ``quarantined``), so both sides come from a single scan of the input; a
-    rerun replaces those two partitions and leaves anything else in ``out``.
+    ``quarantined``) and source file, so both sides come from a single scan of the
+    input, and a delivery replaces only the partitions of its own files.
     """
     tagged = zoned_times(df).withColumn("reason", quarantine_reason(spec))
     tagged = tagged.withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("status").parquet(out))
+     .partitionBy("status", spec.source).parquet(out))
     cols = [*df.columns, "reason"]
     schema = StructType([*[f for f in tagged.schema.fields if f.name in cols],
                          StructField("status", StringType())])
