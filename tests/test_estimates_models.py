@@ -88,7 +88,15 @@ def test_fare_model_singular_group(spark):
     df = spark.createDataFrame([("a", 1.0, 2.0, 3.0), ("a", 1.0, 3.0, 4.0), ("a", 1.0, 4.0, 5.0)],
                                "k string, y double, x1 double, minutes double")
     r = M.fit_linear(df, ["k"], "y", "x1", "minutes").collect()[0]
-    assert r.b1 is None and r.b2 is None and r.intercept is None
+    assert r.b1 is None and r.b2 is None and r.intercept is None and r.rmse is None
+
+
+def test_fare_model_exact_fit_has_no_error(spark):
+    points = [(1.0, 2.0), (2.0, 5.0), (3.0, 4.0), (4.0, 9.0), (5.5, 1.0)]
+    df = spark.createDataFrame([("a", 2.5 + 1.7 * x + 0.3 * m, x, m) for x, m in points],
+                               "k string, y double, x1 double, minutes double")
+    r = M.fit_linear(df, ["k"], "y", "x1", "minutes").collect()[0]
+    assert r.rmse == 0 and r.b1 == pytest.approx(1.7)
 
 
 def test_trimmed_means_brute_force(spark):
@@ -108,6 +116,66 @@ def test_trimmed_means_brute_force(spark):
     assert r.robust_std == pytest.approx(cur.std(), rel=1e-9)
 
 
+def test_robust_monthly_fares(spark, sf001):
+    y = _yellow_2019(sf001)
+    y = y[y.fare_amount.notna()]
+    got = {r.month: r for r in M.robust_monthly_fare_yellow_2019(spark, sf001).collect()}
+    months = y.groupby(y.tpep_pickup_datetime.dt.month).fare_amount
+    assert set(got) == set(months.groups)
+    for month, fares in months:
+        kept = fares.values
+        while True:
+            inside = kept[np.abs(kept - kept.mean()) <= 3 * kept.std()]
+            if len(inside) == len(kept):
+                break
+            kept = inside
+        assert (got[month].kept, got[month].removed) == (len(kept), len(fares) - len(kept))
+        assert [got[month].robust_mean, got[month].robust_std] == pytest.approx([kept.mean(), kept.std()], rel=1e-9)
+
+
+def test_zone_flow_rank_solves_its_equation(spark, sf001):
+    y = _yellow_2019(sf001)
+    y = y[y.PULocationID.notna() & y.DOLocationID.notna()]
+    zones = sorted(set(y.PULocationID) | set(y.DOLocationID))
+    place = {z: i for i, z in enumerate(zones)}
+    flow = np.zeros((len(zones), len(zones)))
+    np.add.at(flow, (y.PULocationID.map(place), y.DOLocationID.map(place)), 1)
+    out = flow.sum(axis=1, keepdims=True)
+    share = np.where(out > 0, flow / np.maximum(out, 1), 1 / len(zones))
+    rank = np.linalg.solve(np.eye(len(zones)) - 0.85 * share.T, np.full(len(zones), 0.15 / len(zones)))
+    got = {r.zone: r["rank"] for r in M.zone_flow_rank_yellow_2019(spark, sf001).collect()}
+    assert [got[z] for z in zones] == pytest.approx(list(rank), rel=1e-9) and len(got) == len(zones)
+
+
+def test_flow_rank_says_when_it_has_not_settled(spark):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (2, 3, 1)], "src long, dst long, w long")
+    with pytest.raises(RuntimeError, match="not settled"):
+        M.flow_rank(edges, max_iter=5)
+
+
+def test_duration_medians(spark, sf001):
+    h = pd.read_parquet(f"{sf001}/fhvhv_trips.parquet", columns=["pickup_datetime", "dropoff_datetime", "PULocationID"])
+    h = h[(h.pickup_datetime >= "2019-01-01") & (h.pickup_datetime < "2020-01-01") & h.dropoff_datetime.notna()]
+    secs = [h[c].values.astype("datetime64[s]").astype("int64") for c in ("dropoff_datetime", "pickup_datetime")]
+    zones = h.assign(minutes=(secs[0] - secs[1]) / 60).groupby("PULocationID", dropna=False).minutes
+    rows = E.duration_median_by_zone_fhvhv_2019(spark, sf001).collect()
+    assert len(rows) == len(zones)
+    for r in rows:
+        if r.PULocationID is not None:
+            minutes = sorted(zones.get_group(r.PULocationID))
+            middle = minutes[max(0, int(0.49 * len(minutes)) - 1):int(0.51 * len(minutes)) + 2]
+            assert r.trips == len(minutes) and r.median_minutes in middle
+
+
+def test_active_bases(spark, sf001):
+    f = pd.read_parquet(f"{sf001}/fhv_trips.parquet", columns=["pickup_datetime", "dispatching_base_num"])
+    f = f[(f.pickup_datetime >= "2019-01-01") & (f.pickup_datetime < "2020-01-01")]
+    exact = f.groupby(f.pickup_datetime.dt.month).dispatching_base_num.apply(
+        lambda b: b.str.strip().str.upper().replace("", None).nunique())
+    for r in E.distinct_active_bases_monthly_fhv(spark, sf001).collect():
+        assert abs(r.active_bases - exact[r.month]) <= max(1, 0.05 * exact[r.month])
+
+
 def test_flow_rank_matches_linear_solve(spark):
     # A small made-up graph with a dangling node (4) and a self-loop.
     edges = [(1, 2, 3), (2, 1, 1), (2, 3, 2), (3, 1, 1), (3, 4, 1), (1, 1, 2)]
