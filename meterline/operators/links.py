@@ -32,7 +32,6 @@ RAW_TEXT = frozenset({"script", "style", "template"})
 SECTION_ID = re.compile(r"^faq(\d{4})$")
 
 LINK_SCHEMA = "page_id long, year int, label string, label_pos int, link_pos int, href string"
-SECTION_SCHEMA = "page_id long, year int"
 
 
 class _ElementIndex(HTMLParser):
@@ -164,17 +163,6 @@ def _links_batches(batches, years, markers: bool = False):
         yield frame.astype({"page_id": "int64", "year": "int32", "label_pos": "Int32", "link_pos": "Int32"})
 
 
-def _section_batches(batches, years):
-    for pdf in batches:
-        out = []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            if html is None:
-                continue
-            found, _ = section_links(html, years)
-            out.extend((page_id, y) for y in found)
-        yield pd.DataFrame(out, columns=["page_id", "year"]).astype({"page_id": "int64", "year": "int32"})
-
-
 def _candidates(pages: DataFrame, year: int | None) -> DataFrame:
     # A cheap JVM-side text test drops pages that cannot hold the section.
     marker = f"faq{year}" if year is not None else "faq"
@@ -193,12 +181,6 @@ def links_and_sections(pages: DataFrame, year: int | None = None) -> DataFrame:
     return _candidates(pages, year).mapInPandas(lambda it: _links_batches(it, years, True), LINK_SCHEMA)
 
 
-def page_sections(pages: DataFrame, year: int | None = None) -> DataFrame:
-    """``(page_id, year)`` for every section a page carries (first per year)."""
-    years = None if year is None else {year}
-    return _candidates(pages, year).mapInPandas(lambda it: _section_batches(it, years), SECTION_SCHEMA)
-
-
 def classified_links(links: DataFrame) -> DataFrame:
     """Links tagged with their feed folder; links of no feed are dropped."""
     tagged = links.withColumn("feed", C.classify_url("href"))

@@ -35,31 +35,3 @@ def zero_to_null(df: DataFrame, cols: list[str]) -> DataFrame:
 def cast_columns(df: DataFrame, cols: list[str], to: str = "float") -> DataFrame:
     """Cast columns in place; text that is not a number becomes NULL."""
     return df.withColumns({c: F.col(c).try_cast(to) for c in cols}) if cols else df
-
-
-def cast_by_type_map(df: DataFrame, type_map: dict[str, str], kinds: set[str], to: str = "float") -> DataFrame:
-    """Cast to ``to`` the columns whose declared type in ``type_map`` is one of ``kinds``."""
-    return cast_columns(df, [c for c, kind in type_map.items() if kind in kinds], to)
-
-
-def date_parts(df: DataFrame, ts_col: str, prefix: str = "") -> DataFrame:
-    """Add the date, year, month and hour of a timestamp's wall clock."""
-    ts = F.col(ts_col)
-    return df.withColumns({
-        f"{prefix}date": F.to_date(ts), f"{prefix}year": F.year(ts),
-        f"{prefix}month": F.month(ts), f"{prefix}hour": F.hour(ts),
-    })
-
-
-def path_parts(df: DataFrame, path_col: str) -> DataFrame:
-    """Add ``file_name`` (after the last ``/``) and ``stem`` (less its last extension)."""
-    return df.withColumn("file_name", C.file_name(path_col)).withColumn("stem", C.file_stem("file_name"))
-
-
-def filter_year(df: DataFrame, ts_col: str, year: int) -> DataFrame:
-    """Rows whose ``ts_col`` falls in calendar ``year``; NULL times drop.
-
-    Written as a range on the column as stored, so Parquet skips row groups
-    outside the year.
-    """
-    return df.where(C.in_year(ts_col, year, dict(df.dtypes)[ts_col]))

@@ -8,6 +8,9 @@ no more than a single one.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -207,7 +210,10 @@ def load_period_files(spark: SparkSession, root: str, year: int = YEAR, months:
     """Yellow rows of the monthly files of chosen months, by file name; pickups play no part."""
     names = [f"{YELLOW.folder}_{year:04d}-{m:02d}.parquet" for m in months]
     df = read_table(spark, root, YELLOW.raw_table)
-    return zoned_times(df.where(C.file_name("source_file").isin(names)))
+    source = F.col("source_file")
+    # Equality and endings reach the Parquet scan; a cut-out file name would not.
+    wanted = reduce(or_, [(source == name) | source.endswith(f"/{name}") for name in names], F.lit(False))
+    return zoned_times(df.where(wanted))
 
 
 # -- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------

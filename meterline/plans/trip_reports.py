@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline.feeds import FEEDS, FHV, FHVHV, GREEN, YELLOW
 from meterline.functions import columns as C
 from meterline.operators import reports as R
-from meterline.operators.cleaning import clean_trips
+from meterline.operators.cleaning import checked_broadcast, report_columns
 from meterline.plans.common import feed_frame, raw_trips, union_all
 
 YEAR = 2019
@@ -36,8 +36,13 @@ def hourly_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def fare_by_passengers(spark: SparkSession, root: str) -> DataFrame:
     """Mean fare and trips per passenger count after per-file imputation."""
-    cleaned = clean_trips(raw_trips(spark, root, YELLOW), YELLOW)
-    return R.fare_by_passengers(cleaned, YELLOW.passenger, YELLOW.fare)
+    trips = report_columns(raw_trips(spark, root, YELLOW), YELLOW, [YELLOW.source, YELLOW.passenger, YELLOW.fare])
+    unknown = C.is_missing(YELLOW.passenger, "float")
+    counts = F.when(~unknown, F.col(YELLOW.passenger).cast("double"))
+    means = trips.groupBy(F.col(YELLOW.source).alias("file")).agg(F.avg(counts).cast("long").alias("fill"))
+    filled = trips.join(checked_broadcast(means), F.col(YELLOW.source).eqNullSafe(F.col("file")), "left").withColumn(
+        YELLOW.passenger, F.when(unknown, F.col("fill").cast("float")).otherwise(F.col(YELLOW.passenger)))
+    return R.fare_by_passengers(filled, YELLOW.passenger, YELLOW.fare)
 
 
 def monthly_trips_fare_2019(spark: SparkSession, root: str) -> DataFrame:

@@ -89,45 +89,3 @@ def read_drifting_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A trip table that may consist of monthly files whose column types differ."""
     files = [unquote(path) for path in read_table(spark, root, name).inputFiles()]
     return read_trip_files(spark, sorted(files), keep_source=True)
-
-
-def read_period(spark: SparkSession, folder_path: str, prefix: str, year: int, months: list[int]) -> DataFrame:
-    """Rows of the monthly files ``<prefix>_<year>-MM.parquet`` of chosen months.
-
-    Only matching files are listed and read; a month without a file adds no
-    rows. The pickup time plays no part.
-    """
-    use_utc(spark)
-    glob = ",".join(f"{m:02d}" for m in months)
-    return (spark.read.option("pathGlobFilter", f"{prefix}_{year:04d}-{{{glob}}}.parquet")
-            .option("recursiveFileLookup", "true").parquet(folder_path))
-
-
-def read_periods(spark: SparkSession, root: str, feeds: list[str], year: int, months: list[int]) -> dict:
-    """Per feed, the rows of its monthly files of chosen months under ``<root>/<feed folder>``.
-
-    Files are read with the feed's declared schema, so a month (or a whole
-    feed folder) without files gives no rows and no error; ``source_file``
-    comes from each file's path.
-    """
-    from meterline.feeds import RAW_SCHEMAS, feed
-
-    use_utc(spark)
-    glob = ",".join(f"{m:02d}" for m in months)
-    frames = {}
-    for name in feeds:
-        spec = feed(name)
-        reader = (spark.read.schema(RAW_SCHEMAS[name])
-                  .option("pathGlobFilter", f"{spec.folder}_{year:04d}-{{{glob}}}.parquet")
-                  .option("recursiveFileLookup", "true"))
-        try:
-            df = reader.parquet(f"{root.rstrip('/')}/{spec.folder}")
-            df.schema  # resolves the folder
-        except Exception as err:  # a feed folder that does not exist adds no rows
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            frames[name] = spark.createDataFrame([], RAW_SCHEMAS[name])
-            continue
-        frames[name] = df.withColumn("source_file", F.coalesce(
-            F.col("source_file"), source_key(F.col("_metadata.file_path"))))
-    return frames

@@ -152,7 +152,7 @@ def test_table_of_files_with_drifting_types_is_cleaned_like_one_table(spark, tmp
 
 def test_transform_operators(spark):
     from meterline.operators import transforms as X
-    from meterline.operators.cleaning import impute_group_mean
+    from meterline.functions import columns as C
     df = spark.createDataFrame(
         [("a", 1.0, "2019-03-10 01:50:00", "x/y/f.tar.gz"), ("a", None, "junk", "g"),
          ("a", float("nan"), None, "h/"), ("b", 0.0, "2019-03-10 03:10:00", "k.parquet?v=1.2")],
@@ -161,16 +161,9 @@ def test_transform_operators(spark):
     assert [r.v for r in X.zero_to_null(df, ["v"]).collect()][3] is None
     parsed = X.parse_timestamps(df, ["t"]).collect()
     assert parsed[1].t is None and parsed[0].t.hour == 1
-    parts = [(r.file_name, r.stem) for r in X.path_parts(df, "p").collect()]
+    parts = [tuple(r) for r in df.select(C.file_name("p"), C.file_stem(C.file_name("p"))).collect()]
     assert parts == [("f.tar.gz", "f.tar"), ("g", "g"), ("", ""), ("k.parquet?v=1.2", "k.parquet?v=1")]
-    dp = X.date_parts(X.parse_timestamps(df, ["t"]), "t").collect()[3]
-    assert (dp.year, dp.month, dp.hour) == (2019, 3, 3)
-    assert [r.v for r in X.cast_by_type_map(df, {"v": "FLOAT", "g": "STRING"}, {"FLOAT"})
-            .select("v").collect()][0] == 1.0
-    filled = [r.v for r in impute_group_mean(df, "v", by="g").collect()]
-    assert filled[:3] == [1.0, 1.0, 1.0] and filled[3] == 0.0
-    counts = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", None)], "g string, v double")
-    assert [r.v for r in impute_group_mean(counts, "v", by="g", truncate=True).collect()] == [1.0, 2.0, 1.0]
+    assert [r.g for r in X.cast_columns(df, ["g"]).collect()] == [None] * 4
 
 
 def test_duration_ignores_daylight_saving(spark):

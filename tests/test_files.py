@@ -15,7 +15,7 @@ from meterline.feeds import YELLOW
 from meterline.operators.cleaning import MissingColumnsError
 from meterline.plans.etl import Layout, clean_files, run_etl
 from meterline.sinks.files import write_table
-from meterline.sources.tables import read_period, read_trip_files
+from meterline.sources.tables import read_trip_files
 from tests.test_etl import hand_rows
 
 
@@ -55,12 +55,6 @@ def test_missing_column_names_the_files(spark, tmp_dir):
     assert "2019-01" in str(err.value)
 
 
-def test_period_read_skips_absent_months(spark, tmp_dir):
-    land(spark, tmp_dir)
-    df = read_period(spark, os.path.join(tmp_dir, "yellow_tripdata"), "yellow_tripdata", 2019, [2, 3])
-    assert df.count() == 2
-
-
 def test_append_and_replace(spark, tmp_dir):
     jan = hand_rows(spark).where(F.col("source_file").endswith("01.parquet"))
     path = os.path.join(tmp_dir, "table")
@@ -120,19 +114,10 @@ def test_failed_export_raises(spark, tmp_dir):
     assert spark.read.parquet(os.path.join(out, "tables", "YellowTaxi")).count() == 7
 
 
-def test_read_periods_per_feed(spark, tmp_dir):
-    from meterline.sources.tables import read_periods
-    land(spark, tmp_dir)
-    frames = read_periods(spark, tmp_dir, ["yellow", "fhvhv"], 2019, [2, 3])
-    assert frames["yellow"].count() == 2 and frames["fhvhv"].count() == 0
-    assert {r.source_file for r in frames["yellow"].collect()} == {"yellow_tripdata/yellow_tripdata_2019-02.parquet"}
-
-
-def test_filter_year_and_storage_root(spark):
-    from meterline.functions.columns import storage_key
-    from meterline.operators.transforms import filter_year
+def test_year_range_and_storage_root(spark):
+    from meterline.functions.columns import in_year, storage_key
     rows = hand_rows(spark)
-    assert filter_year(rows, "tpep_pickup_datetime", 2019).count() == 6
+    assert rows.where(in_year("tpep_pickup_datetime", 2019)).count() == 6
     key = rows.select(storage_key(F.lit("yellow_tripdata"), F.lit("f.parquet"), "gs://raw/").alias("k")).first().k
     assert key == "gs://raw/yellow_tripdata/f.parquet"
 
