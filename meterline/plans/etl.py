@@ -43,17 +43,20 @@ def _timestamps_as_micros(spark: SparkSession) -> None:
 
 
 def publish_feed(spark: SparkSession, raw: DataFrame, spec: FeedSpec, layout: Layout,
-                 files: list[str] | DataFrame | None = None, export: bool = True) -> StructType:
+                 files: list[str] | DataFrame | None = None, export: bool = True,
+                 batch: int | None = None) -> StructType:
     """Clean ``raw`` by the feed's recipe, replace its files' rows in the table, export CSV.
 
     ``files`` names the source files being published, as a list or as a
-    one-column DataFrame (None: all of the table). Returns the cleaned schema.
+    one-column DataFrame (None: all of the table). ``batch`` numbers a delivery
+    that brings only part of its files' rows (see ``write_table``). Returns the
+    cleaned schema.
     """
     _timestamps_as_micros(spark)
     prepared = prepare_trips(raw, spec)
     means = checked_broadcast(file_means(prepared, spec)) if spec.impute else None
     cleaned = finish_trips(prepared, spec, means)
-    write_table(cleaned, layout.table(spec), spec.source)
+    write_table(cleaned, layout.table(spec), spec.source, batch=batch)
     if export:
         export_feed_csv(spark, spec, layout, cleaned.schema, files)
     return cleaned.schema

@@ -13,6 +13,7 @@ from meterline.feeds import URL_FEED_TOKENS
 from meterline.functions import columns as C
 from meterline.operators.links import classified_links, extract_links, link_order, links_and_sections
 from meterline.session import scratch_path
+from meterline.sinks.versions import write_version
 from meterline.sources.tables import read_table
 
 YEAR = 2019
@@ -59,12 +60,14 @@ def download_manifest(pages: DataFrame, stored: DataFrame, year: int = YEAR,
             .select(F.col("w.feed").alias("feed"), F.col("w.href").alias("url"), "dest_key"))
 
 
-def build_download_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Write the 2019 download manifest as a table and return it."""
+def build_download_manifest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the 2019 download manifest as a table and return it.
+
+    ``target`` is the folder where the download step looks for the newest
+    manifest (``sinks.versions.read_newest``); without one the run makes its own.
+    """
     manifest = download_manifest(pages_table(spark, root), read_table(spark, root, "stored_objects"))
-    out = scratch_path(spark, "manifest")
-    manifest.write.mode("overwrite").parquet(out)
-    return spark.read.schema(manifest.schema).parquet(out)
+    return write_version(manifest, target or scratch_path(spark, "manifest"))
 
 
 def published_file_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -16,15 +16,22 @@ from meterline.functions import columns as C
 
 CSV_FOLDER_COLUMN = "folder"
 CSV_FILE_COLUMN = "file"
+BATCH_COLUMN = "batch_id"
 
 
-def write_table(df: DataFrame, path: str, source: str = "source_file", replace_source: bool = True) -> None:
+def write_table(df: DataFrame, path: str, source: str = "source_file", replace_source: bool = True,
+                batch: int | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path``, partitioned by source file.
 
     With ``replace_source`` the partitions of the files in ``df`` are replaced
     (a reload or a retried batch leaves one copy); without it rows are appended.
+    A table filled in numbered batches keeps each batch's rows of a file apart,
+    so that a repeated batch replaces only its own.
     """
-    writer = df.write.format("parquet").partitionBy(source)
+    keys = [source]
+    if batch is not None:
+        df, keys = df.withColumn(BATCH_COLUMN, F.lit(batch)), [source, BATCH_COLUMN]
+    writer = df.write.format("parquet").partitionBy(*keys)
     if replace_source:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -1,12 +1,14 @@
 """Clean and publish trip files continuously as they land.
 
-Each micro-batch records which landed files carry which source files; every
-source file the batch touched is then re-cleaned from all of its rows (re-read
-from the landed files), so per-file means cover the whole file whichever
-batches carried it, and rows published earlier are corrected. The cleaned
-table and the CSV export are replaced per file (dynamic partition overwrite),
-so a replayed batch or a restart neither loses nor repeats rows. No watermark
-is used: late and misdated rows are kept.
+Each micro-batch records which landed files carry which source files. Feeds
+whose recipe fills values from per-file means re-clean every source file the
+batch touched from all of its rows (re-read from the landed files), so the
+means cover the whole file whichever batches carried it, and rows published
+earlier are corrected. The other feeds clean only the batch's own rows and
+publish them beside those of earlier batches. Either way a replayed batch
+replaces what it wrote (dynamic partition overwrite), so a restart neither
+loses nor repeats rows. The CSV of each touched file is rebuilt from the
+table. No watermark is used: late and misdated rows are kept.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from meterline.operators.cleaning import clean_trips
 from meterline.plans.etl import Layout, publish_feed
 from meterline.session import scratch_path
 from meterline.sinks.files import read_published
-from meterline.streaming.runner import index_batch, read_stream, run, start_batches, touched_rows, with_landed_path
+from meterline.streaming.runner import (PATH_COLUMN, index_batch, read_stream, run, start_batches, touched_rows,
+                                        with_landed_path)
 
 
 def publish_arrivals(spark: SparkSession, folder: str, file_glob: str, spec: FeedSpec, out: str,
@@ -31,8 +34,11 @@ def publish_arrivals(spark: SparkSession, folder: str, file_glob: str, spec: Fee
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = index_batch(batch, batch_id, index, spec.source)
-        rows = touched_rows(batch.sparkSession, index, schema, touched, spec.source)
-        publish_feed(batch.sparkSession, rows, spec, layout, files=touched)
+        if spec.impute:
+            rows = touched_rows(batch.sparkSession, index, schema, touched, spec.source)
+            publish_feed(batch.sparkSession, rows, spec, layout, files=touched)
+        else:
+            publish_feed(batch.sparkSession, batch.drop(PATH_COLUMN), spec, layout, files=touched, batch=batch_id)
 
     stream = with_landed_path(read_stream(spark, folder, file_glob, schema, max_files), spec.source)
     return start_batches(stream, handle, checkpoint, available_now, interval)

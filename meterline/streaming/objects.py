@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.feeds import FEEDS, LISTING_PAGES_SCHEMA, OBJECT_EVENTS_SCHEMA, RAW_SCHEMAS
+from meterline.feeds import FEEDS, LISTING_PAGES_SCHEMA, OBJECT_EVENTS_SCHEMA, RAW_SCHEMAS, FeedSpec
+from meterline.functions import columns as C
 from meterline.operators.links import classified_links, extract_links, link_order
-from meterline.plans.objects import ARCHIVE_BUCKET, live_objects
+from meterline.plans.common import union_all
+from meterline.plans.objects import ARCHIVE_BUCKET, event_records, latest_per_key, live_objects, stored_records
 from meterline.session import scratch_path, use_utc
 from meterline.sources.tables import read_table
 from meterline.streaming.keyed_log import KeyedLog
-from meterline.streaming.runner import read_stream, run, start_batches, use_rocksdb_state
+from meterline.streaming.runner import read_stream, run, start_batches, use_rocksdb_state, with_source_key
 
 RECORD_SCHEMA = ("bucket string, object_key string, generation bigint, time timestamp, is_event int, "
                  "event_id bigint, event_type string, size_bytes bigint")
@@ -54,27 +56,6 @@ def stream_dedupe_object_events(spark: SparkSession, root: str) -> DataFrame:
 
 # -- merged listings -------------------------------------------------------------------
 
-def stored_records(stored: DataFrame) -> DataFrame:
-    return stored.select(
-        "bucket", "object_key", "generation", F.col("updated_at").cast("timestamp").alias("time"),
-        F.lit(0).alias("is_event"), F.lit(None).cast("long").alias("event_id"),
-        F.lit("STORED").alias("event_type"), "size_bytes")
-
-
-def event_records(events: DataFrame) -> DataFrame:
-    return events.select(
-        "bucket", F.col("object_name").alias("object_key"), "generation",
-        F.col("event_time").cast("timestamp").alias("time"), F.lit(1).alias("is_event"),
-        "event_id", "event_type", "size_bytes")
-
-
-def latest_per_key(records: DataFrame) -> DataFrame:
-    """Latest record per (bucket, key): generation, then time, then event, then event id."""
-    order = F.struct("generation", "time", "is_event", "event_id", "event_type", "size_bytes")
-    return (records.groupBy("bucket", "object_key").agg(F.max(order).alias("r"))
-            .select("bucket", "object_key", "r.*"))
-
-
 def object_log(path: str, stored: DataFrame, compact_every: int = 10) -> KeyedLog:
     """Latest records per object (deletes kept), starting from the stored listing."""
     return KeyedLog(path, RECORD_SCHEMA, latest_per_key, stored_records(stored), compact_every)
@@ -141,27 +122,37 @@ def stream_download_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 # -- watermarked windows --------------------------------------------------------------
 
-def windowed_pickups_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                            delay: str = "2 hours", globs: dict[str, str] | None = None,
-                            max_files: int | None = None):
-    """Hourly pickups per feed in event-time windows, each window emitted once.
+PICKUP_DELAY = "62 days"
+WINDOW_SCHEMA = "feed string, window_start timestamp, window_end timestamp, pickups bigint"
+
+
+def _pickups(spark: SparkSession, spec: FeedSpec, folder: str, file_glob: str, max_files: int | None) -> DataFrame:
+    """Streamed pickups with ``misdated``: more than a month away from the month that names the file."""
+    trips = with_source_key(read_stream(spark, folder, file_glob, RAW_SCHEMAS[spec.name], max_files), spec.source)
+    pickup = F.col(spec.pickup).cast("timestamp")
+    month = F.to_date(F.concat(C.file_month(spec.source), F.lit("-01")))
+    apart = (F.year(pickup) - F.year(month)) * 12 + F.month(pickup) - F.month(month)
+    return trips.where(pickup.isNotNull()).select(
+        F.lit(spec.name).alias("feed"), F.col(spec.source).alias("source_file"), pickup.alias("pickup"),
+        F.coalesce(F.abs(apart) > 1, F.lit(False)).alias("misdated"))
 
-    The watermark trails the latest pickup seen by ``delay``; a window is
+
+def windowed_pickups_stream(spark: SparkSession, spec: FeedSpec, folder: str, file_glob: str, out: str,
+                            checkpoint: str, delay: str = PICKUP_DELAY, max_files: int | None = None):
+    """Hourly pickups of one feed in event-time windows, each window emitted once.
+
+    The watermark trails the feed's latest pickup by ``delay``; a window is
     appended to the sink once, when the watermark passes its end, and its
     state is then dropped. Rows older than the watermark of the previous
-    trigger are discarded as too late, so a window is never emitted twice.
+    trigger come too late and are discarded. A monthly file also holds pickups
+    of the months beside its own, so files landing in month order need a delay
+    of two months. Misdated pickups would push the watermark past everything
+    that follows, so they stay out of it (see ``misdated_pickups_stream``).
+    Each feed has its own stream: a feed that stands still holds up no other.
     """
     use_rocksdb_state(spark)
-    parts = []
-    for spec in FEEDS:
-        glob = (globs or {}).get(spec.name, f"{spec.raw_table}.parquet")
-        s = read_stream(spark, folder, glob, RAW_SCHEMAS[spec.name], max_files)
-        parts.append(s.select(F.lit(spec.name).alias("feed"),
-                              F.col(spec.pickup).cast("timestamp").alias("pickup")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = (union.where(F.col("pickup").isNotNull()).withWatermark("pickup", delay)
+    dated = _pickups(spark, spec, folder, file_glob, max_files).where(~F.col("misdated"))
+    counts = (dated.withWatermark("pickup", delay)
               .groupBy("feed", F.window("pickup", "1 hour")).agg(F.count(F.lit(1)).alias("pickups")))
     out_cols = counts.select("feed", F.col("window.start").alias("window_start"),
                              F.col("window.end").alias("window_end"), "pickups")
@@ -170,11 +161,30 @@ def windowed_pickups_stream(spark: SparkSession, folder: str, out: str, checkpoi
             .trigger(availableNow=True).start())
 
 
+def misdated_pickups_stream(spark: SparkSession, spec: FeedSpec, folder: str, file_glob: str, out: str,
+                            checkpoint: str, max_files: int | None = None):
+    """Count, per batch and source file, the pickups that ``windowed_pickups_stream`` leaves out."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("feed", "source_file").agg(F.count(F.lit(1)).alias("pickups"))
+        counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")  # a replay replaces its own
+
+    misdated = _pickups(spark, spec, folder, file_glob, max_files).where("misdated")
+    return start_batches(misdated, handle, checkpoint)
+
+
 def stream_windowed_pickups_watermarked(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly pickup counts per feed emitted once per window behind a two-hour watermark."""
+    """Hourly pickup counts per feed, each window emitted once, behind a watermark of two months."""
     out = scratch_path(spark, "stream-windows")
-    run(windowed_pickups_stream(spark, root, f"{out}/windows", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/windows")
+    queries = []
+    for spec in FEEDS:
+        source = (spec, root, f"{spec.raw_table}.parquet")
+        queries.append(windowed_pickups_stream(spark, *source, f"{out}/windows/{spec.name}",
+                                               f"{out}/_checkpoint/windows-{spec.name}"))
+        queries.append(misdated_pickups_stream(spark, *source, f"{out}/misdated/{spec.name}",
+                                               f"{out}/_checkpoint/misdated-{spec.name}"))
+    for query in queries:
+        run(query)
+    return union_all([spark.read.schema(WINDOW_SCHEMA).parquet(f"{out}/windows/{spec.name}") for spec in FEEDS])
 
 
 # -- reference SQL (DuckDB dialect), used by the tests ----------------------------

@@ -21,6 +21,7 @@ from meterline.functions import columns as C
 from meterline.operators import reports as R
 from meterline.plans.quality import YELLOW_PROFILE_COLUMNS, yellow_quality_profile
 from meterline.session import scratch_path
+from meterline.sinks.versions import read_newest, retire_version, write_version
 from meterline.streaming.runner import (index_batch, read_stream, run, start_batches, touched_rows,
                                         use_rocksdb_state, with_landed_path)
 
@@ -31,19 +32,25 @@ def _publish(path: str, finish=None):
     """Write each trigger's complete result as a new version folder of the report.
 
     Readers keep seeing the previous version until the new one is committed
-    (see ``read_report``); a replayed trigger rewrites its own version.
+    (see ``read_report``); a replayed trigger rewrites its own version. Of the
+    versions this run wrote, the last two stay: one may still be being read.
     """
+    written: list[int] = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        write_version(finish(batch) if finish else batch, path, batch_id)
+        written.append(batch_id)
+        if len(written) > 2:
+            retire_version(batch.sparkSession, path, written.pop(0))
     return handle
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of a streamed report."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+    report = read_newest(spark, path)
+    if report is None:
+        raise FileNotFoundError(f"no committed report at {path}")
+    return report
 
 
 def daily_report_stream(spark: SparkSession, folder: str, file_glob: str, out: str, checkpoint: str,

@@ -176,3 +176,36 @@ def test_coverage_flags_brute_force(spark, sf001):
         assert r.listed == ((r.feed, name) in listed)
         assert r.archived == (key in archived)
         assert r.landed == (key in landed)
+
+
+def test_listing_keeps_its_place_across_runs(spark, tmp_dir):
+    import datetime as dt
+
+    from meterline.plans.objects import merge_objects
+    t = dt.datetime(2024, 7, 22, 10, 0)
+    stored = spark.createDataFrame([("b", "old", 1, 10, t), ("b", "gone", 1, 10, t)],
+                                   "bucket string, object_key string, generation long, size_bytes long, updated_at timestamp")
+
+    def events(*rows):  # made-up notifications
+        return spark.createDataFrame(
+            [(i, "b", name, generation, 20, kind, t, t) for i, name, generation, kind in rows],
+            "event_id long, bucket string, object_name string, generation long, size_bytes long, "
+            "event_type string, event_time timestamp, publish_time timestamp")
+
+    def keys(listing):
+        return sorted((r.object_key, r.generation) for r in listing.collect())
+
+    first = events((1, "new", 3, "OBJECT_FINALIZE"), (2, "gone", 2, "OBJECT_DELETE"))
+    assert keys(merge_objects(spark, stored, first, tmp_dir)) == [("new", 3), ("old", 1)]
+    assert keys(merge_objects(spark, stored, first, tmp_dir)) == [("new", 3), ("old", 1)]
+    later = events((3, "other", 4, "OBJECT_FINALIZE"), (4, "gone", 1, "OBJECT_FINALIZE"))
+    assert keys(merge_objects(spark, stored, later, tmp_dir)) == [("new", 3), ("old", 1), ("other", 4)]
+
+
+def test_manifest_is_found_where_it_was_written(spark, sf001, tmp_dir):
+    from meterline.plans.listing import build_download_manifest
+    from meterline.sinks.versions import read_newest
+    assert read_newest(spark, tmp_dir) is None
+    for _ in range(2):
+        manifest = build_download_manifest(spark, sf001, tmp_dir)
+        assert read_newest(spark, tmp_dir).exceptAll(manifest).count() == 0

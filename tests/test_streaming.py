@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from meterline.feeds import GREEN, YELLOW
+from meterline.feeds import FHV, GREEN, YELLOW
 from meterline.operators.cleaning import clean_trips
 from meterline.plans import objects as O
 from meterline.plans import quality as Q
@@ -105,38 +107,58 @@ def test_dedupe_and_object_merge_across_batches(spark, sf001, tmp_dir):
     same_rows(merged, O.current_objects(spark, sf001))
 
 
-def test_watermarked_windows_emit_once_and_drop_late_rows(spark, tmp_dir):
-    import datetime as dt
-
-    import pandas as pd
-    land = os.path.join(tmp_dir, "landing")
-    os.makedirs(land)
+def land_pickups(folder, files):
+    """Write for-hire files with the given pickups, in landing order; the trips are made up for the test."""
     schema = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "fhv_trips.parquet"))
-
-    def write(name, pickups):
-        # Made-up for-hire trips: only the pickup times matter here.
+    os.makedirs(folder)
+    for i, (name, source, pickups) in enumerate(files):
         pdf = pd.DataFrame({"dispatching_base_num": "B00001", "pickup_datetime": pickups,
                             "dropOff_datetime": pickups, "PUlocationID": 1.0, "DOlocationID": 1.0,
                             "SR_Flag": pd.array([None] * len(pickups), dtype="Int32"),
-                            "Affiliated_base_number": None, "source_file": "fhv_tripdata/x.parquet"})
-        pq.write_table(pa.Table.from_pandas(pdf, schema=schema, preserve_index=False),
-                       os.path.join(land, name), coerce_timestamps="us")
+                            "Affiliated_base_number": None, "source_file": source})
+        path = os.path.join(folder, name)
+        pq.write_table(pa.Table.from_pandas(pdf, schema=schema, preserve_index=False), path, coerce_timestamps="us")
+        stamp = dt.datetime.now().timestamp() - 1000 + 100 * i  # the file source takes files oldest first
+        os.utime(path, (stamp, stamp))
+
 
+def test_watermarked_windows_emit_once_and_drop_late_rows(spark, tmp_dir):
+    land = os.path.join(tmp_dir, "landing")
     t = dt.datetime(2019, 5, 1, 10, 0)
-    write("a.parquet", [t, t + dt.timedelta(minutes=30), t + dt.timedelta(hours=1, minutes=5)])
-    write("b.parquet", [t + dt.timedelta(hours=5)])
-    # The 07:00 row lands after the watermark (two hours behind the latest pickup) has
-    # passed it; the 19:00 window is still open when the input ends.
-    write("c.parquet", [t - dt.timedelta(hours=3), t + dt.timedelta(hours=9)])
-    # The file source takes files oldest first; fix the landing order.
-    for age, name in ((300, "a.parquet"), (200, "b.parquet"), (100, "c.parquet")):
-        stamp = dt.datetime.now().timestamp() - age
-        os.utime(os.path.join(land, name), (stamp, stamp))
+    hour = dt.timedelta(hours=1)
+    source = "fhv_tripdata/x.parquet"
+    land_pickups(land, [
+        ("a.parquet", source, [t, t + hour / 2, t + hour * 1.1]),
+        ("b.parquet", source, [t + 5 * hour]),
+        # The 07:00 row lands after the watermark (two hours behind the latest pickup) has
+        # passed it; the 19:00 window is still open when the input ends.
+        ("c.parquet", source, [t - 3 * hour, t + 9 * hour])])
     out, ckpt = os.path.join(tmp_dir, "w"), os.path.join(tmp_dir, "ckpt")
-    globs = {"yellow": "none-*.parquet", "green": "none-*.parquet", "fhvhv": "none-*.parquet", "fhv": "*.parquet"}
-    run(SO.windowed_pickups_stream(spark, land, out, ckpt, globs=globs, max_files=1))
+    run(SO.windowed_pickups_stream(spark, FHV, land, "*.parquet", out, ckpt, delay="2 hours", max_files=1))
     rows = sorted((r.window_start, r.pickups) for r in spark.read.parquet(out).collect())
-    assert rows == [(t, 2), (t + dt.timedelta(hours=1), 1), (t + dt.timedelta(hours=5), 1)]
+    assert rows == [(t, 2), (t + hour, 1), (t + 5 * hour, 1)]
+
+
+def test_misdated_pickups_do_not_move_the_watermark(spark, tmp_dir):
+    land = os.path.join(tmp_dir, "landing")
+    months = [dt.datetime(2019, m, 1, 8) for m in range(1, 8)]
+    files = [(f"{t:%m}.parquet", f"fhv_tripdata/fhv_tripdata_{t:%Y-%m}.parquet",
+              # Every file holds a pickup of the month before, and January's one of the far future.
+              [t, t - dt.timedelta(days=20), *([dt.datetime(2088, 1, 1)] if t.month == 1 else [])]) for t in months]
+    land_pickups(land, files)
+    out, aside = os.path.join(tmp_dir, "w"), os.path.join(tmp_dir, "misdated")
+    run(SO.windowed_pickups_stream(spark, FHV, land, "*.parquet", out, os.path.join(tmp_dir, "c1"), max_files=1))
+    run(SO.misdated_pickups_stream(spark, FHV, land, "*.parquet", aside, os.path.join(tmp_dir, "c2"), max_files=1))
+    closed = {r.window_start: r.pickups for r in spark.read.parquet(out).collect()}
+    last = months[-1] - dt.timedelta(days=62)
+    dated = [p for _, _, pickups in files for p in pickups if p.year == 2019 or p.year == 2018]
+    assert closed == {p: 1 for p in dated if p + dt.timedelta(hours=1) <= last} and len(closed) > 5
+    assert [(r.source_file, r.pickups) for r in spark.read.parquet(aside).collect()] == [(files[0][1], 1)]
+
+
+def test_hourly_stream_equals_batch(spark, sf001):
+    from meterline.plans.trip_reports import hourly_trips_by_feed
+    same_rows(SR.stream_hourly_trips_by_feed(spark, sf001), hourly_trips_by_feed(spark, sf001))
 
 
 def test_manifest_stream_any_page_order(spark, sf001, tmp_dir):
@@ -164,7 +186,6 @@ def test_arrivals_take_source_file_from_the_path(spark, sf001, tmp_dir):
     for src, part in df.groupby("source_file"):
         name = src.split("/")[-1]
         pq.write_table(t.take(part.index.values).drop(["source_file"]), os.path.join(land, name))
-    from meterline.feeds import FHV
     out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
     run(A.publish_arrivals(spark, land, "fhv_tripdata_*.parquet", FHV, out, ckpt, max_files=5))
     got = A.published_table(spark, out, FHV)
