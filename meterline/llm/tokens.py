@@ -29,6 +29,7 @@ TEXTS_AT_ONCE = 64
 # Byte-level vocabularies write bytes that have no visible sign of their own as characters from 256 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SIGNS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
+SPACE_SIGN = chr(BYTE_SIGNS[ord(" ")])
 
 
 class TextEncoder:
@@ -79,7 +80,8 @@ class TextEncoder:
                 words.append(piece)
             else:
                 others.append(piece)
-        as_bytes = [word.encode().decode("latin-1").translate(BYTE_SIGNS) for word in words]
+        as_bytes = [word.replace(" ", SPACE_SIGN) if word.isascii()  # the only sign to change in such words
+                    else word.encode().decode("latin-1").translate(BYTE_SIGNS) for word in words]
         for pieces, found in ((words, self._word_tokenizer.encode_batch_fast(as_bytes, add_special_tokens=False)),
                               (others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False))):
             for piece, encoding in zip(pieces, found):
