@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterline.llm.grouping import group_bounds, whole_groups
+from meterline.llm.grouping import whole_groups
 from meterline.llm.storage import stored
 from meterline.sources.tables import read_table
 
