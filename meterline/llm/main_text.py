@@ -9,7 +9,7 @@ cut between a source (content) and a sink (boilerplate), found by maximum flow.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -23,9 +23,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("head script style noscript template svg math object iframe canvas audio video title".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form button select textarea dialog menu".split())
-CONTENT_TAGS = frozenset(("article", "main"))
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
-# Words in class and id names that mark what is around an article.
+# Words in class and id names that hint at what is around an article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs header masthead footer sidebar aside widget related recommended share sharing social "
@@ -41,9 +40,11 @@ class LabelCosts(NamedTuple):
     """What labels cost; a block's own evidence is in units of about one sentence.
 
     ``marked`` outweighs everything else, so what the page's own markup says stands.
+    ``named`` is a hint only, from a word in a class or id: about 40 words outweigh it.
     """
 
     marked: float = 100.0
+    named: float = 2.5
     sentence_words: float = 12.0
     most_sentences: float = 4.0
     link_share: float = 6.0
@@ -57,6 +58,7 @@ class Element(NamedTuple):
     number: int
     depth: int
     marked: int  # 1 inside an article, -1 inside boilerplate, 0 elsewhere
+    named: int = 0  # the number of the innermost element around it that is named like boilerplate
 
 
 class Block(NamedTuple):
@@ -101,20 +103,20 @@ class PageReader(HTMLParser):
             self._open.pop()
             parent = self._open[-1]
         self._count += 1
-        self._open.append(Element(tag, self._count, parent.depth + 1, self._mark(tag, dict(attrs), parent.marked)))
-
-    @staticmethod
-    def _mark(tag, attrs, inherited):
-        if inherited < 0 or tag in BOILERPLATE_TAGS or attrs.get("role") in BOILERPLATE_ROLES or "hidden" in attrs:
-            return -1
-        if tag in CONTENT_TAGS:
-            return 1
-        if tag == "header" and not inherited:
-            return -1
+        self._open.append(Element(tag, self._count, parent.depth + 1, *self._mark(tag, dict(attrs), parent)))
+
+    def _mark(self, tag, attrs, parent):
+        """``marked`` and ``named`` of a new element."""
+        if parent.marked < 0 or tag in BOILERPLATE_TAGS or attrs.get("role") in BOILERPLATE_ROLES or "hidden" in attrs:
+            return -1, 0
         names = NAME_WORDS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
-        if tag not in ("html", "body") and any(n.lower() in BOILERPLATE_NAMES for n in names):
-            return -1
-        return inherited
+        named = tag not in ("html", "body") and any(n.lower() in BOILERPLATE_NAMES for n in names)
+        # Comments and teasers are often articles too, named like the list that they stand in.
+        if tag == "main" or tag == "article" and not (named and parent.named):
+            return 1, 0
+        if tag == "header" and not parent.marked:
+            return -1, 0
+        return parent.marked, self._count if named else parent.named
 
     def handle_endtag(self, tag):
         if tag in SILENT:
@@ -135,12 +137,27 @@ class PageReader(HTMLParser):
                 self._linked += len(data)
 
 
-def evidence(block: Block, costs: LabelCosts) -> float:
-    """Cost of calling the block boilerplate minus that of calling it content."""
-    if block.parent.marked:
+def layout_shares(blocks: list[Block]) -> dict[int, float]:
+    """The share of the page's text by the element whose name it goes by.
+
+    A name around most of the text, such as ``has-sidebar``, tells of the page's
+    layout. Where the page marks its article, no name needs to be read that way.
+    """
+    if any(block.parent.marked > 0 for block in blocks):
+        return {}
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.parent.named] += len(block.text)
+    return {named: size / sizes.total() for named, size in sizes.items()}
+
+
+def evidence(block: Block, costs: LabelCosts, layout: float = 0.0) -> float:
+    """Cost of calling the block boilerplate minus that of calling it content; ``layout`` is its layout share."""
+    if block.parent.marked and not block.parent.named:
         return costs.marked * block.parent.marked
     sentences = min(len(block.text.split()) / costs.sentence_words, costs.most_sentences)
-    return sentences - costs.link_share * min(1.0, block.linked / len(block.text)) - costs.unproven
+    named = costs.named * (1 - layout) if block.parent.named else 0.0
+    return sentences - costs.link_share * min(1.0, block.linked / len(block.text)) - costs.unproven - named
 
 
 def smoothness(blocks: list[Block], costs: LabelCosts) -> list[tuple[int, int, float]]:
@@ -224,7 +241,9 @@ def main_text(html: str | None, costs: LabelCosts = LabelCosts()) -> str:
     reader.close()
     reader.end_block()
     blocks = reader.blocks
-    content = source_side([evidence(b, costs) for b in blocks], smoothness(blocks, costs))
+    layout = layout_shares(blocks)
+    leaning = [evidence(b, costs, layout.get(b.parent.named, 0.0)) for b in blocks]
+    content = source_side(leaning, smoothness(blocks, costs))
     return " ".join(block.text for block, kept in zip(blocks, content) if kept)
 
 

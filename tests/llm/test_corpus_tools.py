@@ -258,6 +258,20 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p><a href='/'>x</a>") == ""
 
 
+def test_names_of_the_layout_do_not_hide_the_text():
+    teasers = "".join(f"<li><a href='/{k}'>Topic {k}</a></li>" for k in range(5))
+    comments = "<ol id='comments'><li><article class='comment'><p>Great read</p></article></li></ol>"  # made up
+    sidebar = f"<div class='sidebar'><p>About me</p><ul>{teasers}</ul></div>"
+    for tag in ("article", "main"):
+        page = f"<div class='layout has-sidebar'><{tag}><h1>Title</h1><p>Short.</p></{tag}>{sidebar}{comments}</div>"
+        assert main_text.main_text(page) == "Title Short."
+    first, second, widget = prose(20), prose(25), prose(60)
+    page = f"<div class='has-sidebar'><div><p>{first}</p><p>{second}</p></div>{sidebar}</div>"
+    assert main_text.main_text(page) == f"{first} {second}"
+    page = f"<article><p>{first}</p><div class='text-widget'><p>{widget}</p></div><div class='ad'>Buy!</div></article>"
+    assert main_text.main_text(page) == f"{first} {widget}"
+
+
 def test_unmarked_page_is_labelled_by_its_neighbours():
     links = "".join(f"<div><a href='/{k}'>Topic {k}</a></div>" for k in range(5))
     body = f"<div><p>{prose(60)}</p><p>Yes.</p><p>{prose(60)}</p></div>"
