@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 from meterline.sources.tables import read_table
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   # A formula is part of its sentence.
+                   "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+                   "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr mlabeledtr munder munderover "
+                   "none semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("head script style noscript template svg math object iframe canvas audio video title".split())
+NOTES = frozenset(("annotation", "annotation-xml"))  # other forms of a formula, inside it
+SILENT = NOTES | frozenset("head script style noscript template svg object iframe canvas audio video title".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form button select textarea dialog menu".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 # Words in class and id names that hint at what is around an article.
@@ -76,7 +81,7 @@ class PageReader(HTMLParser):
         self._open = [Element("", 0, 0, 0)]
         self._count = 0
         self._parts: list[str] = []
-        self._linked = self._links = self._silent = 0
+        self._linked = self._links = self._silent = self._noted = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
@@ -85,6 +90,7 @@ class PageReader(HTMLParser):
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        self._noted += tag in NOTES
         if tag in SILENT:
             self._silent += 1
         elif self._silent and tag == "body":
@@ -93,7 +99,7 @@ class PageReader(HTMLParser):
             self._parts.append(" ")
         if tag == "a":
             self._links += 1
-        if tag in INLINE or tag == "br":
+        if tag in INLINE or tag == "br" or self._noted:
             return
         self.end_block()
         if tag in VOID or tag in SILENT:
@@ -119,11 +125,13 @@ class PageReader(HTMLParser):
         return parent.marked, self._count if named else parent.named
 
     def handle_endtag(self, tag):
+        if tag in NOTES:
+            self._noted = max(0, self._noted - 1)
         if tag in SILENT:
             self._silent = max(0, self._silent - 1)
         elif tag == "a":
             self._links = max(0, self._links - 1)
-        elif tag not in INLINE and tag not in VOID:
+        elif tag not in INLINE and tag not in VOID and not self._noted:
             self.end_block()
             for k in range(len(self._open) - 1, 0, -1):
                 if self._open[k].tag == tag:

@@ -258,6 +258,15 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p><a href='/'>x</a>") == ""
 
 
+def test_formulas_stay_in_their_sentences():
+    formula = ("<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>"
+               "<annotation encoding='application/x-tex'>E=mc^2</annotation>"
+               "<annotation-xml><apply><eq/><ci>E</ci></apply><p>note</p></annotation-xml></semantics></math>")
+    reader = main_text.PageReader()
+    reader.feed(f"<article><p>Here {formula} holds.</p><p>Next.</p></article>")
+    assert [b.text for b in reader.blocks] == ["Here E=mc2 holds.", "Next."]
+
+
 def test_names_of_the_layout_do_not_hide_the_text():
     teasers = "".join(f"<li><a href='/{k}'>Topic {k}</a></li>" for k in range(5))
     comments = "<ol id='comments'><li><article class='comment'><p>Great read</p></article></li></ol>"  # made up
