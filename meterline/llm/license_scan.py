@@ -4,7 +4,9 @@ Every run of three words in a document is joined to the places where licence
 templates hold the same run. A hit votes for the *diagonal*, the document
 position minus the template position: a verbatim notice puts all its votes on one
 diagonal, an edited notice on a few neighbouring ones. Neighbouring diagonals
-are merged, and a merged span counts if it covers enough of its template.
+are merged into spans. Longer insertions part a notice into several spans, so spans
+that continue each other are joined; they count if together they cover enough of
+their template.
 """
 
 from __future__ import annotations
@@ -70,6 +72,44 @@ def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[st
         "template", "label", "exact", F.size("runs").alias("n_runs"), F.posexplode_outer("runs").alias("place", "run"))
 
 
+def joined_spans(spans: Column, exact: Column, n_runs: Column) -> Column:
+    """Every span, joined to the best of the notices that it continues.
+
+    ``spans`` are those of one template in document order, each with ``first``, ``last``
+    and ``places``. A span continues a notice that ends at most a template's length
+    before it if it stands further on in the template and is mostly new to the notice.
+    Returns notices with ``covered``, ``last`` and ``first``; a notice that was continued
+    is there in all its lengths.
+    """
+    notice = "array<struct<covered:int,last:int,first:int,low:int,places:array<int>>>"
+    none = F.array().cast(notice)
+
+    def with_next(state, span):
+        low = F.array_min(span["places"])
+        near = lambda n: n["last"] + n_runs >= span["first"]
+        new = lambda n: F.size(F.array_except(span["places"], n["places"]))
+        continued = lambda n: (~exact & (n["last"] < span["first"]) & (n["low"] < low)
+                               & (2 * new(n) > F.size(span["places"])))
+
+        def grown(n):
+            places = F.array_union(n["places"], span["places"])
+            return F.struct(F.size(places).alias("covered"), n["last"].alias("before"), n["first"].alias("first"),
+                            places.alias("places"))
+
+        open_ = F.filter(state["open"], near)
+        best = F.array_max(F.transform(F.filter(open_, continued), grown))
+        alone = F.struct(F.size(span["places"]).alias("covered"), span["first"].alias("before"),
+                         span["first"].alias("first"), span["places"].alias("places"))
+        chosen = F.transform(F.array(F.coalesce(best, alone)), lambda n: F.struct(
+            n["covered"].alias("covered"), span["last"].alias("last"), n["first"].alias("first"), low.alias("low"),
+            n["places"].alias("places")))
+        ended = F.filter(state["open"], lambda n: ~near(n) & (n["covered"] >= LEAST_COVERAGE * n_runs))
+        return F.struct(F.concat(open_, chosen).alias("open"), F.concat(state["ended"], ended).alias("ended"))
+
+    return F.aggregate(spans, F.struct(none.alias("open"), none.alias("ended")), with_next,
+                       lambda state: F.concat(state["ended"], state["open"]))
+
+
 def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Licence notices in ``docs(doc_id, text)``: one row for each place.
 
@@ -95,12 +135,21 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     spans = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("apart").over(order))
              .groupBy("doc_id", "template", "label", "exact", "n_runs", "span")
-             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"),
-                  F.min("first").alias("first_word"), (F.max("last") + GRAM_WORDS - 1).alias("last_word")))
-    coverage = F.col("covered") / F.col("n_runs")
-    return (spans.withColumn("coverage", coverage)
-            .where(F.when(F.col("exact"), F.col("covered") == F.col("n_runs")).otherwise(coverage >= LEAST_COVERAGE))
-            .select("doc_id", "label", "exact", "first_word", "last_word", "coverage"))
+             .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                  F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
+    enough = lambda covered: F.when(F.col("exact"), covered == F.col("n_runs")).otherwise(
+        covered >= LEAST_COVERAGE * F.col("n_runs"))
+    together = (spans.groupBy("doc_id", "template", "label", "exact", "n_runs")
+                .agg(F.array_sort(F.collect_list(F.struct("first", "last", "places"))).alias("spans"))
+                .where(enough(F.size(F.array_distinct(F.flatten("spans.places"))))))
+    found = (together.withColumn("notice", F.explode(joined_spans(F.col("spans"), F.col("exact"), F.col("n_runs"))))
+             .select("doc_id", "template", "label", "exact", "n_runs", "notice.covered", "notice.last", "notice.first")
+             .where(enough(F.col("covered"))))
+    # Of a notice's lengths, the shortest of those that cover most.
+    return (found.groupBy("doc_id", "template", "label", "exact", "n_runs", F.col("first").alias("first_word"))
+            .agg(F.max(F.struct("covered", (-F.col("last")).alias("early"))).alias("most"))
+            .select("doc_id", "label", "exact", "first_word", (GRAM_WORDS - 1 - F.col("most.early")).alias("last_word"),
+                    (F.col("most.covered") / F.col("n_runs")).alias("coverage")))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

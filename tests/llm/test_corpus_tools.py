@@ -226,6 +226,20 @@ def test_edited_licence_notice_is_found(spark):
     assert [(r.doc_id, r.label, r.first_word) for r in found.collect()] == [(1, "bsd", 20)]
 
 
+def test_notice_with_long_insertions_is_found(spark):
+    notice = next(text for text, label in license_scan.NOTICES.items() if label == "mit")
+    edited = notice.replace("any person", "any person or legal entity worldwide today")
+    start, end = notice.split(" to any person ")
+    texts = [f"{prose(20)} {edited} {prose(20)}", f"{edited} {edited}", f"{end} {prose(9)} {start}",
+             f"{start} {prose(60)} {end}", f"{start} of charge to any {prose(9)} {end}"]  # made up
+    found = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    words = len(edited.split())
+    rows = sorted((r.doc_id, r.label, r.first_word, r.last_word, round(r.coverage, 2)) for r in found.collect())
+    assert rows[:3] == [(0, "mit", 20, 19 + words, 0.89), (1, "mit", 0, words - 1, 0.89),
+                        (1, "mit", words, 2 * words - 1, 0.89)]
+    assert [r[0] for r in rows[3:]] == [4]
+
+
 def test_quality_measures_equal_a_plain_count(docs, texts):
     for r in quality_rules.measure_documents(docs).collect():
         text = texts[r.doc_id] or ""
