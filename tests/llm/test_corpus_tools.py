@@ -334,6 +334,29 @@ def test_classifier_is_right_on_labels_it_has_not_seen(spark):
     assert np.mean([(r.toxicity >= 0.5) == (r.toxic == 1) for r in rows]) > 0.97
 
 
+def test_labels_without_a_value_or_document_take_no_place(spark):
+    rows = [(k, f"{'fine' if k % 2 else 'poor'} {prose(5)}", "a", "en", 40) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(k, k % 2 if k < 100 else None, None) for k in range(200)]
+                                   + [(k, 1, 0) for k in range(1000, 4000)], "doc_id long, quality int, toxic int")
+    found = quality_classifier.classify_documents(docs, labels, quality_classifier.CoTraining(labelled=100)).collect()
+    assert len(found) == 200 and all((r.quality >= 0.5) == (r.doc_id % 2 == 1) and r.toxicity is None for r in found)
+
+
+def test_views_learn_from_every_unlabelled_document(spark):
+    n = 12_000
+    docs = spark.range(n).selectExpr("id as doc_id", "if(id % 2 = 0, 'fine', 'poor') as text", "'a' as source",
+                                     "'en' as lang", "4D as n_chars")
+    features = quality_classifier.measured(docs, {"fine": 0}).selectExpr(
+        "*", "if(doc_id < 1000, 1D, null) as quality", "0D as toxic")
+    view = lambda size, first: quality_classifier.View(np.array([-9.0, first, *[0.0] * (size - 1)]), np.zeros(size), np.ones(size))
+    text, metadata = view(8, 18.0), view(quality_classifier.METADATA_BINS + 2, 0.0)
+    sums = quality_classifier.taught_sums(features, {"quality": [[text, metadata]]}, {
+        ("quality", 1): metadata._replace(weights=metadata.weights * 0)}, 1, 0.98)
+    _, gradient, curvature = sums["quality", 1]
+    assert curvature[0, 0] == (n - 1000) / 4 and gradient[0] == pytest.approx(0)
+
+
 def test_without_labels_every_document_is_kept(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     rows = quality_classifier.classify_documents(docs, labels).collect()
