@@ -6,13 +6,13 @@ and, where needed, ``stored_objects.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.feeds import URL_FEED_TOKENS
 from meterline.functions import columns as C
 from meterline.operators.links import classified_links, extract_links, link_order, links_and_sections
-from meterline.session import scratch_path
+from meterline.session import cut_lineage, scratch_path
 from meterline.sinks.versions import write_version
 from meterline.sources.tables import read_table
 
@@ -102,3 +102,32 @@ def listing_page_audit(spark: SparkSession, root: str, year: int = YEAR) -> Data
                     F.coalesce("links", zero).alias("links"),
                     F.coalesce("feed_links", zero).alias("feed_links"),
                     "same_html_pages"))
+
+
+def listing_changes_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The trip files that each snapshot of the listing adds or withdraws, compared with the one before.
+
+    Snapshots are taken in order of fetching; those that list no file are passed over. Each snapshot meets the
+    one before it within its day, and the first of a day the last of the nearest earlier day, so the
+    snapshots are never sorted in one task; only the days are.
+    """
+    links = classified_links(extract_links(pages_table(spark, root), None))
+    listed = links.groupBy("page_id").agg(F.collect_set(F.struct("year", "feed", "file_name")).alias("files"))
+    when = F.col("fetched_at").cast("timestamp")
+    snapshots = cut_lineage(pages_table(spark, root).select("page_id", when.alias("fetched_at")).join(listed, "page_id")
+                            .withColumn("day", F.to_date("fetched_at")))
+    order = F.struct("fetched_at", "page_id")
+    days = snapshots.groupBy("day").agg(F.max(order)["page_id"].alias("last"))
+    days = days.select("day", F.lag("last").over(Window.orderBy("day")).alias("last_before"))
+    in_day = F.lag("page_id").over(Window.partitionBy("day").orderBy("fetched_at", "page_id"))
+    newer = (snapshots.select("page_id", "fetched_at", "day", "files", in_day.alias("in_day")).join(days, "day")
+             .withColumn("before", F.coalesce("in_day", "last_before")))
+    older = snapshots.select(F.col("page_id").alias("before"), F.col("files").alias("old_files"))
+    changes = lambda files, others, change: F.transform(
+        F.array_except(files, F.coalesce(others, F.array().cast(listed.schema["files"].dataType))),
+        lambda f: F.struct(f["year"].alias("year"), f["feed"].alias("feed"), f["file_name"].alias("file_name"),
+                           F.lit(change).alias("change")))
+    compared = newer.join(older, "before", "left").select("page_id", "fetched_at", F.inline(F.concat(
+        changes(F.col("files"), F.col("old_files"), "added"),
+        changes(F.coalesce("old_files", F.col("files")), F.col("files"), "withdrawn"))))
+    return compared.select("page_id", "fetched_at", "year", "feed", "file_name", "change")

@@ -7,7 +7,7 @@ recipe leaves them (cast to float); the others read values as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.feeds import FEEDS, FHV, FHVHV, GREEN, YELLOW
@@ -15,6 +15,7 @@ from meterline.functions import columns as C
 from meterline.operators import reports as R
 from meterline.operators.cleaning import checked_broadcast, report_columns
 from meterline.plans.common import feed_frame, raw_trips, union_all
+from meterline.sources.tables import read_table
 
 YEAR = 2019
 METERED = (YELLOW, GREEN, FHVHV)
@@ -300,6 +301,46 @@ def zone_feed_share_2019(spark: SparkSession, root: str) -> DataFrame:
         "PULocationID", "feed", "total_trips", "share")
 
 
+def borough_flows_monthly_2019(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and mean fare between boroughs per metered feed and pickup month of 2019.
+
+    Zones without a known borough count as Unknown. Trips are summed by zone pair first, so only
+    those few rows look up their boroughs.
+    """
+    trips = union_all([
+        feed_frame(spark, root, spec, YEAR, pickup=spec.pickup, fare=spec.fare, origin="PULocationID",
+                   destination="DOLocationID") for spec in METERED])
+    pairs = trips.groupBy("feed", F.month("pickup").alias("month"), "origin", "destination").agg(
+        F.count("*").alias("trips"), F.count("fare").alias("fares"), F.sum("fare").alias("fare_sum"))
+    boroughs = read_table(spark, root, "taxi_zones").select("LocationID", "borough")
+    for end, name in (("origin", "pickup_borough"), ("destination", "dropoff_borough")):
+        pairs = (pairs.join(boroughs, F.col(end) == F.col("LocationID"), "left")
+                 .withColumn(name, F.coalesce("borough", F.lit("Unknown"))).drop("LocationID", "borough"))
+    return (pairs.groupBy("feed", "month", "pickup_borough", "dropoff_borough")
+            .agg(F.sum("trips").alias("total_trips"), F.try_divide(F.sum("fare_sum"), F.sum("fares")).alias("average_fare")))
+
+
+def monthly_report_revisions_2019(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly yellow report of 2019 after the release of each monthly file of that year.
+
+    ``added_trips`` is what the release brought to a month; ``final`` says that no later one adds to it.
+    The trips are summed by file and pickup month once; releases are running totals over those sums.
+    """
+    df = feed_frame(spark, root, YELLOW, YEAR, cleaned=True, pickup=YELLOW.pickup, fare=YELLOW.fare, file=YELLOW.source)
+    released = F.regexp_extract("file", rf"_{YEAR}-(0[1-9]|1[0-2])\.parquet$", 1)
+    by_file = (df.groupBy(F.when(released != "", released.cast("int")).alias("first"), F.month("pickup").alias("month"))
+               .agg(F.count("*").alias("trips"), F.count("fare").alias("fares"),
+                    F.sum(F.col("fare").cast("double")).alias("fare_sum")).where("first is not null"))
+    totals = (by_file.withColumn("release", F.explode(F.sequence("first", F.lit(12)))).groupBy("release", "month")
+              .agg(F.sum("trips").alias("total_trips"),
+                   F.try_divide(F.sum("fare_sum"), F.sum("fares")).alias("average_fare")))
+    in_order = Window.partitionBy("month").orderBy("release")
+    last = F.max("total_trips").over(Window.partitionBy("month"))
+    return totals.select("release", "month", "total_trips", "average_fare",
+                         (F.col("total_trips") - F.lag("total_trips", 1, 0).over(in_order)).alias("added_trips"),
+                         (F.col("total_trips") == last).alias("final"))
+
+
 # -- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------
 
 _IN_2019 = "{ts} >= TIMESTAMP '2019-01-01' AND {ts} < TIMESTAMP '2020-01-01'"
@@ -528,3 +569,26 @@ FROM (SELECT PULocationID, feed, COUNT(*) AS total_trips
             UNION ALL SELECT 'fhvhv', pickup_datetime, PULocationID FROM fhvhv_trips) t
       WHERE {_IN_2019.format(ts='p')} AND PULocationID IS NOT NULL GROUP BY 1, 2) g
 """
+
+BOROUGH_FLOWS_MONTHLY_2019_SQL = f"""
+SELECT feed, CAST(month(t) AS INT) AS month, coalesce(p.borough, 'Unknown') AS pickup_borough,
+       coalesce(d.borough, 'Unknown') AS dropoff_borough, COUNT(*) AS total_trips, AVG(fare) AS average_fare
+FROM ({" UNION ALL ".join(f"SELECT '{spec.name}' AS feed, {spec.pickup} AS t, PULocationID AS a, DOLocationID AS b, "
+                          f"{spec.fare} AS fare FROM {spec.raw_table}" for spec in METERED)}) trips
+LEFT JOIN taxi_zones p ON a = p.LocationID LEFT JOIN taxi_zones d ON b = d.LocationID
+WHERE year(t) = 2019 GROUP BY ALL
+"""
+
+# Each release is counted anew from all files that it has.
+MONTHLY_REPORT_REVISIONS_2019_SQL = f"""
+WITH report AS (
+  SELECT r.release, CAST(month(tpep_pickup_datetime) AS INT) AS month, COUNT(*) AS total_trips,
+         AVG({_FLOAT.format(c='fare_amount')}) AS average_fare
+  FROM (SELECT CAST(unnest(range(1, 13)) AS INT) AS release) r
+  JOIN yellow_trips ON regexp_matches(source_file, '_2019-(0[1-9]|1[0-2])\\.parquet$')
+       AND CAST(source_file[-10:-9] AS INT) <= r.release
+  WHERE {_IN_2019.format(ts='tpep_pickup_datetime')} GROUP BY ALL)
+SELECT a.*, a.total_trips - coalesce(b.total_trips, 0) AS added_trips,
+       NOT EXISTS (SELECT 1 FROM report c WHERE c.month = a.month AND c.release > a.release AND c.total_trips > a.total_trips) AS final
+FROM report a LEFT JOIN report b ON b.month = a.month AND b.release = a.release - 1
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("yellow_trips", "green_trips", "fhv_trips", "fhvhv_trips", "listing_pages",
-          "stored_objects", "object_events")
+          "stored_objects", "object_events", "taxi_zones")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

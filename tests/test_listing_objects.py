@@ -209,3 +209,19 @@ def test_manifest_is_found_where_it_was_written(spark, sf001, tmp_dir):
     for _ in range(2):
         manifest = build_download_manifest(spark, sf001, tmp_dir)
         assert read_newest(spark, tmp_dir).exceptAll(manifest).count() == 0
+
+
+def test_changes_between_snapshots(spark, tmp_dir):
+    """Each snapshot against the one before it that lists any file, one pair at a time."""
+    page = lambda *months: "".join(f'<div id="faq2019"><p>{m}</p><ul>' + "".join(
+        f'<li><a href="/d/green_tripdata_2019-{n}.parquet">x</a></li>' for n in months) + "</ul></div>" for m in ["all"])
+    # Made-up snapshots: (id, time, page); two at one moment, error pages in between, and days without any.
+    pages = [(5, "2024-06-01 10:00:00", page("01")), (3, "2024-06-01 10:00:00", page("01", "02")), (9, "2024-06-01 11:00:00", "busy"),
+             (1, "2024-06-04 09:00:00", page("02", "02")), (2, "2024-06-04 09:30:00", page("02")), (4, "2024-06-09 00:00:00", page("01"))]
+    spark.createDataFrame(pages, "page_id long, fetched_at string, html string").selectExpr(
+        "page_id", "'u' url", "to_timestamp_ntz(fetched_at) fetched_at", "html").write.parquet(f"{tmp_dir}/listing_pages.parquet")
+    got = sorted((r.page_id, r.year, r.feed, r.file_name[-10:-8], r.change) for r in L.listing_changes_by_snapshot(spark, tmp_dir).collect())
+    assert got == sorted([(3, 2019, "green_tripdata", "01", "added"), (3, 2019, "green_tripdata", "02", "added"),
+                          (5, 2019, "green_tripdata", "02", "withdrawn"), (1, 2019, "green_tripdata", "02", "added"),
+                          (1, 2019, "green_tripdata", "01", "withdrawn"), (4, 2019, "green_tripdata", "01", "added"),
+                          (4, 2019, "green_tripdata", "02", "withdrawn")])

@@ -31,6 +31,8 @@ CASES = {
     "trip_time_consistency_fhvhv": False,
     "congestion_surcharge_monthly_2019": False,
     "zone_feed_share_2019": False,
+    "borough_flows_monthly_2019": False,
+    "monthly_report_revisions_2019": False,
 }
 
 
