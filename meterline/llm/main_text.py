@@ -35,6 +35,13 @@ BOILERPLATE_NAMES = frozenset(
     "breadcrumb breadcrumbs header masthead footer sidebar aside widget related recommended share sharing social "
     "cookie cookies consent notice notices alert popup modal overlay newsletter subscribe subscription signup login "
     "search pagination pager toolbar comment comments reply replies disqus".split())
+# Those of them that name what does not belong to an article at all, however long it is.
+READER_NAMES = frozenset("comment comments reply replies disqus".split())
+FOREIGN_NAMES = READER_NAMES | frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo promotion sidebar related recommended share sharing social "
+    "cookie cookies consent notice notices popup modal overlay newsletter subscribe subscription signup".split())
+# With one of these, a name tells what a page has, as in has-sidebar, and not what an element is.
+LAYOUT_NAMES = frozenset("has with no without free layout".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A new one of these ends an open one, as pages often leave out the end tags.
 SELF_ENDING = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -44,7 +51,7 @@ SELF_ENDING = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"
 class LabelCosts(NamedTuple):
     """What labels cost; a block's own evidence is in units of about one sentence.
 
-    ``marked`` outweighs everything else, so what the page's own markup says stands.
+    ``marked`` outweighs everything else, so what the page's own markup and foreign names say stands.
     ``named`` is a hint only, from a word in a class or id: about 40 words outweigh it.
     """
 
@@ -64,6 +71,7 @@ class Element(NamedTuple):
     depth: int
     marked: int  # 1 inside an article, -1 inside boilerplate, 0 elsewhere
     named: int = 0  # the number of the innermost element around it that is named like boilerplate
+    foreign: tuple[int, ...] = ()  # the numbers of all elements around it that are named as foreign to an article
 
 
 class Block(NamedTuple):
@@ -82,6 +90,8 @@ class PageReader(HTMLParser):
         self._count = 0
         self._parts: list[str] = []
         self._linked = self._links = self._silent = self._noted = 0
+        self.by_readers: set[int] = set()  # foreign elements that hold comments
+        self.around_articles: set[int] = set()  # foreign elements that an article or main element stands in
 
     def end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
@@ -112,17 +122,26 @@ class PageReader(HTMLParser):
         self._open.append(Element(tag, self._count, parent.depth + 1, *self._mark(tag, dict(attrs), parent)))
 
     def _mark(self, tag, attrs, parent):
-        """``marked`` and ``named`` of a new element."""
+        """``marked``, ``named`` and ``foreign`` of a new element."""
         if parent.marked < 0 or tag in BOILERPLATE_TAGS or attrs.get("role") in BOILERPLATE_ROLES or "hidden" in attrs:
-            return -1, 0
-        names = NAME_WORDS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
-        named = tag not in ("html", "body") and any(n.lower() in BOILERPLATE_NAMES for n in names)
+            return -1, 0, ()
+        names = [{word.lower() for word in NAME_WORDS.findall(name)}
+                 for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()]
+        if tag in ("html", "body"):
+            names = []
+        named = any(name & BOILERPLATE_NAMES for name in names)
+        foreign = parent.foreign
+        if any(name & FOREIGN_NAMES and not name & LAYOUT_NAMES for name in names):
+            foreign = (*foreign, self._count)
+            if any(name & READER_NAMES for name in names):
+                self.by_readers.add(self._count)
         # Comments and teasers are often articles too, named like the list that they stand in.
         if tag == "main" or tag == "article" and not (named and parent.named):
-            return 1, 0
+            self.around_articles.update(foreign)
+            return 1, 0, foreign
         if tag == "header" and not parent.marked:
-            return -1, 0
-        return parent.marked, self._count if named else parent.named
+            return -1, 0, ()
+        return parent.marked, self._count if named else parent.named, foreign
 
     def handle_endtag(self, tag):
         if tag in NOTES:
@@ -159,8 +178,28 @@ def layout_shares(blocks: list[Block]) -> dict[int, float]:
     return {named: size / sizes.total() for named, size in sizes.items()}
 
 
-def evidence(block: Block, costs: LabelCosts, layout: float = 0.0) -> float:
+def foreign_elements(reader: PageReader) -> set[int]:
+    """The elements whose names say that nothing in them belongs to the article.
+
+    A name is not believed if the element holds the page's only article or, where no article is
+    marked, most of the page's text. What readers wrote is always foreign.
+    """
+    sizes = Counter()
+    for block in reader.blocks:
+        sizes.update(dict.fromkeys(block.parent.foreign, len(block.text)))
+    marked = [block.parent for block in reader.blocks if block.parent.marked > 0]
+    if not marked:
+        total = sum(len(block.text) for block in reader.blocks)
+        doubted = {element for element, size in sizes.items() if 2 * size > total}
+    else:
+        doubted = set() if any(not parent.foreign for parent in marked) else reader.around_articles
+    return set(sizes) - (doubted - reader.by_readers)
+
+
+def evidence(block: Block, costs: LabelCosts, layout: float = 0.0, foreign: set[int] = frozenset()) -> float:
     """Cost of calling the block boilerplate minus that of calling it content; ``layout`` is its layout share."""
+    if not foreign.isdisjoint(block.parent.foreign):
+        return -costs.marked
     if block.parent.marked and not block.parent.named:
         return costs.marked * block.parent.marked
     sentences = min(len(block.text.split()) / costs.sentence_words, costs.most_sentences)
@@ -243,20 +282,31 @@ def source_side(leaning: list[float], edges: list[tuple[int, int, float]]) -> li
 
 
 def main_text(html: str | None, costs: LabelCosts = LabelCosts()) -> str:
-    """The blocks of ``html`` that are labelled content, in page order; empty for a null or empty page."""
+    """The blocks of ``html`` that are labelled content, in page order; empty for a null or empty page.
+
+    A header is the article's own, and kept, if it stands in an ``article`` or ``main`` element. If a page
+    has nothing but elements with foreign names, their names are taken as hints only.
+    """
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
     blocks = reader.blocks
     layout = layout_shares(blocks)
-    leaning = [evidence(b, costs, layout.get(b.parent.named, 0.0)) for b in blocks]
-    content = source_side(leaning, smoothness(blocks, costs))
+    foreign = foreign_elements(reader)
+    for names in (foreign, set()) if foreign else (foreign,):
+        leaning = [evidence(b, costs, layout.get(b.parent.named, 0.0), names) for b in blocks]
+        content = source_side(leaning, smoothness(blocks, costs))
+        if any(content):
+            break
     return " ".join(block.text for block, kept in zip(blocks, content) if kept)
 
 
 def extract_main_text(pages: DataFrame, costs: LabelCosts = LabelCosts()) -> DataFrame:
-    """``pages`` with ``text``, the main text of ``html``, in its place; other columns but an earlier ``text`` stay."""
+    """``pages`` with ``text``, the main text of ``html``, in its place; other columns but an earlier ``text`` stay.
+
+    Null and empty pages give an empty text. Every row is read by itself, so repeated rows give equal texts.
+    """
     pages = pages.drop("text")
 
     def extract(batches):

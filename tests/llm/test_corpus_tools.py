@@ -295,6 +295,33 @@ def test_names_of_the_layout_do_not_hide_the_text():
     assert main_text.main_text(page) == f"{first} {widget}"
 
 
+@pytest.mark.parametrize("words", [10, 40, 200])
+@pytest.mark.parametrize("name", ["comments", "comment-list", "cookie-notice", "sidebar", "advert", "ad", "newsletter"])
+def test_foreign_parts_are_left_out_however_long(name, words):
+    article = [prose(30), prose(45)]
+    text = "".join(f"<p>{p}</p>" for p in article)
+    other = f"<div class='{name}'><p>{prose(words)}</p><div><p>{prose(words)}</p></div></div>"
+    for page in (f"{other}<main>{text}</main>", f"<main>{text}{other}</main>", f"<main><article>{text}</article>{other}</main>",
+                 f"<div class='layout'><article>{text}{other}</article></div>{other}",
+                 f"<div class='ad-free {name}-page'><article>{text}</article></div>" if name != "comments" else text):
+        assert main_text.main_text(f"<body>{page}</body>") == " ".join(article)
+
+
+def test_foreign_names_around_all_of_the_text_are_doubted():
+    text = prose(50)
+    assert main_text.main_text(f"<div class='notice'><p>{text}</p></div><p>Home</p>") == text
+    assert main_text.main_text(f"<div class='sponsored'><article>{text}</article></div>") == text
+
+
+def test_pages_of_any_kind_and_size(spark):
+    long_page = "<article>" + "".join(f"<p>{k} words</p>" for k in range(20_000)) + "</article>"
+    pages = spark.createDataFrame([(1, long_page), (2, "<article>a</article>"), (2, "<article>a</article>"), (3, "<<<&#0;</p>")],
+                                  "page_id long, html string")
+    rows = sorted(main_text.extract_main_text(pages).collect())
+    assert rows[0].text == " ".join(f"{k} words" for k in range(20_000)) and rows[1] == rows[2] and len(rows) == 4
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_unmarked_page_is_labelled_by_its_neighbours():
     links = "".join(f"<div><a href='/{k}'>Topic {k}</a></div>" for k in range(5))
     body = f"<div><p>{prose(60)}</p><p>Yes.</p><p>{prose(60)}</p></div>"
