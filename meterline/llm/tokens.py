@@ -35,9 +35,9 @@ SPACE_SIGN = chr(BYTE_SIGNS[ord(" ")])
 class TextEncoder:
     """Encodes texts as little-endian 32-bit ids.
 
-    ``path`` is a ``tokenizers`` JSON file with a byte-level split. Special tokens that
-    occur in a text are ordinary text. Up to twice ``remembered`` pieces are kept, those
-    used lately before others.
+    ``path`` is a ``tokenizers`` JSON file with a byte-level split. Ids are those that the
+    library itself gives, also for added tokens such as an end-of-text sign that occur in a
+    text. Up to twice ``remembered`` pieces are kept, those used lately before others.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED_PIECES):
@@ -45,7 +45,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        # The vocabulary cuts added tokens out of a text before it splits the rest.
+        self._added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         unsplit = json.loads(self._tokenizer.to_str()) | {"pre_tokenizer": None, "post_processor": None}
         self._word_tokenizer = Tokenizer.from_str(json.dumps(unsplit))
         self._limit = remembered
@@ -59,12 +61,18 @@ class TextEncoder:
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; new pieces are learned for some texts at a time."""
         waiting = iter(texts)
-        while some := [PIECES.findall(text or "") for text in islice(waiting, TEXTS_AT_ONCE)]:
+        while some := [self._split(text or "") for text in islice(waiting, TEXTS_AT_ONCE)]:
             self._learn(set().union(*some))
             known = self._known.__getitem__
             for pieces in some:
                 yield b"".join(map(known, pieces))
 
+    def _split(self, text: str) -> list[str]:
+        if self._added is None or not self._added.search(text):
+            return PIECES.findall(text)
+        parts = self._added.split(text)  # every second part is an added token
+        return [piece for k, part in enumerate(parts) for piece in ([part] if k % 2 else PIECES.findall(part))]
+
     def _learn(self, pieces: set[str]) -> None:
         """Make all ``pieces`` known; when that is too many, the pieces known so far become the older ones."""
         new = pieces.difference(self._known)

@@ -34,7 +34,7 @@ def made_up_texts() -> dict[int, str | None]:
                                     for k in range(60)}
     texts |= {60: None, 61: "", 62: "one", 63: prose(9000), 64: "ab" * 400, 65: " \n\t ", 66: texts[3], 67: texts[3],
               68: texts[4] + " end", 69: "This text is under the MIT License. " + prose(30), 70: "x" * 199,
-              71: "Apache License, Version 2.0; cc-by-nc; CC BY NC " + prose(12)}
+              72: "before <|endoftext|> after<|endoftext|>", 71: "Apache License, Version 2.0; cc-by-nc; CC BY NC " + prose(12)}
     return texts
 
 
@@ -68,7 +68,6 @@ def test_encoder_equals_the_tokenizer_on_any_mix_of_signs():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer_file())
-    plain.encode_special_tokens = True
     encoder = TextEncoder(tokenizer_file(), remembered=50)
     signs = ["a", " the", "É", " ", "  ", "\n", ".", ",", "'s", "-", "***", "1", "\t", "\x1c", "Ω", "_", "²", "\xa0",
              "\r\n", "的", "<|endoftext|>", "Zug"]
