@@ -21,7 +21,7 @@ from meterline.operators.cleaning import (MissingColumnsError, checked_broadcast
                                          finish_trips, missing_columns, prepare_trips)
 from meterline.session import scratch_path, use_utc
 from meterline.sinks.files import count_csv_rows, csv_key, read_published, write_csv_per_file, write_table
-from meterline.sources.tables import read_drifting_table, read_table, read_trip_files, schema_groups
+from meterline.sources.tables import literal_path, read_drifting_table, read_table, read_trip_files, schema_groups
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ def _check_groups(spark: SparkSession, plans: dict[FeedSpec, dict[str, list[str]
     missing: dict[str, list[str]] = {}
     for spec, groups in plans.items():
         for group in groups.values():
-            cols = spark.read.parquet(group[0]).columns + [spec.source]
+            cols = spark.read.parquet(literal_path(group[0])).columns + [spec.source]
             absent = missing_columns(cols, spec)
             if absent:
                 missing[f"{spec.name} files {', '.join(group)}"] = absent

@@ -8,11 +8,14 @@ the feed's folder, replaced the same way.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions import columns as C
+from meterline.session import scratch_path
 
 CSV_FOLDER_COLUMN = "folder"
 CSV_FILE_COLUMN = "file"
@@ -70,6 +73,32 @@ def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return df.select(*schema.fieldNames())
 
 
+def write_source_files(df: DataFrame, folder: str, source: str = "source_file") -> list[str]:
+    """Write each source file's rows as one Parquet file at ``<folder>/<source_file>``; return the paths, sorted.
+
+    ``source_file`` itself is not stored in the file: it is the file's path. Spark writes the files; they
+    are then renamed within the shared file system, which moves no data and shows a file only when it
+    is whole. A file that an earlier try has already put in its place is left there.
+    """
+    spark = df.sparkSession
+    stage = scratch_path(spark, "stage")
+    df.repartition(source).write.partitionBy(source).parquet(stage)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(stage).getFileSystem(spark._jsc.hadoopConfiguration())
+    paths = []
+    for part_folder in files.listStatus(path(stage)):
+        key, _, name = part_folder.getPath().getName().partition("=")
+        if key != source:
+            continue
+        (part,) = [f.getPath() for f in files.listStatus(part_folder.getPath())]  # one task wrote all of its rows
+        target = path(f"{folder}/{unquote(name)}")
+        files.mkdirs(target.getParent())
+        if not files.exists(target) and not files.rename(part, target):
+            raise OSError(f"cannot move {part} to {target}")
+        paths.append(f"{folder}/{unquote(name)}")
+    return sorted(paths)
+
+
 def csv_key(source) -> dict:
     """The partition columns that name a source file's export: its folder and its stem."""
     folder = F.regexp_extract(source, r"^(.*)/[^/]*$", 1)

@@ -7,6 +7,7 @@ path ends in ``<folder>/<file name>``; that relative path is their
 
 from __future__ import annotations
 
+import re
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
@@ -40,6 +41,11 @@ def source_key(path_col) -> "F.Column":
     return F.url_decode(F.regexp_replace(tail, r"\+", "%2B"))
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the signs escaped that Spark's readers would take as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 FOOTER_READERS = 16
 
 
@@ -51,7 +57,7 @@ def schema_groups(spark: SparkSession, paths: list[str]) -> "OrderedDict[str, li
     of ``paths``.
     """
     with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
-        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema.simpleString(), paths))
+        schemas = list(pool.map(lambda p: spark.read.parquet(literal_path(p)).schema.simpleString(), paths))
     groups: OrderedDict[str, list[str]] = OrderedDict()
     for p, schema in zip(paths, schemas):
         groups.setdefault(schema, []).append(p)
@@ -70,7 +76,7 @@ def read_trip_files(spark: SparkSession, paths: list[str], source: str = "source
     use_utc(spark)
     frames = []
     for group in (groups or schema_groups(spark, paths)).values():
-        df = spark.read.parquet(*group)
+        df = spark.read.parquet(*map(literal_path, group))
         from_path = source_key(F.col("_metadata.file_path"))
         if keep_source and source in df.columns:
             df = df.withColumn(source, F.coalesce(source, from_path))
