@@ -9,6 +9,7 @@ rejects it, whatever the order.
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
@@ -123,23 +124,32 @@ RULES = (*BASE_RULES, Rule("many_symbols", many_symbols), Rule("odd_word_length"
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
     """``rules`` by rejections per second on up to ``sample_rows`` rows, best first.
 
-    The sample sets only the order. Without rows, the given order stays.
+    The sample sets only the order. Without rows, the given order stays. Texts are tried where they are read, in as
+    few partitions as hold enough of them; only the figures leave the tasks.
     """
     def trial(batches):
         import pandas as pd
 
+        left = sample_rows
         for batch in batches:
             spent = []
-            for number, rule in enumerate(rules):
-                began = time.perf_counter()
-                rejected = sum(rule.rejects(TextMeasures(text)) for text in batch["text"])
-                spent.append((number, rejected, time.perf_counter() - began))
+            for text in batch["text"][:left]:
+                for number, rule in enumerate(rules):
+                    began = time.perf_counter()
+                    rejected = rule.rejects(TextMeasures(text))
+                    spent.append((number, int(rejected), time.perf_counter() - began))
             yield pd.DataFrame(spent, columns=["number", "rejected", "seconds"])
-
-    tried = (docs.select(F.col("text").cast("string")).limit(sample_rows)
-             .mapInPandas(trial, "number int, rejected long, seconds double")
-             .groupBy("number").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect())
-    gain = {r["number"]: r["rejected"] / max(r["seconds"], 1e-9) for r in tried}
+            left -= min(left, len(batch))
+            if not left:
+                return
+
+    tried = (docs.select(F.col("text").cast("string")).mapInPandas(trial, "number int, rejected long, seconds double")
+             .limit(sample_rows * len(rules)).collect())
+    rejections, seconds = Counter(), Counter()
+    for r in tried:
+        rejections[r["number"]] += r["rejected"]
+        seconds[r["number"]] += r["seconds"]
+    gain = {number: rejections[number] / max(seconds[number], 1e-9) for number in seconds}
     return tuple(rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain.get(k, 0)))
 
 

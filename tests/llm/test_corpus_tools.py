@@ -413,3 +413,11 @@ def test_repeated_rows_and_null_ids_have_defined_results(spark):
     digest = {hashlib.sha256(bytes(r.ids)).hexdigest() for r in
               codec.read_token_segments(codec.write_token_segments(docs, tokenizer_file())).collect()}
     assert len(digest) == 2
+
+
+def test_rules_are_ordered_on_a_bounded_sample(spark):
+    """Rules that reject more go first; the order comes from some rows only, as one task reads them."""
+    seldom, often = (quality_rules.Rule(name, lambda m, k=k: m.n_words % 10 < k) for name, k in (("seldom", 1), ("often", 9)))
+    docs = spark.range(5000).selectExpr("repeat('a ', int(id % 50)) text")
+    assert [r.name for r in quality_rules.order_rules(docs, (seldom, often), 200)] == ["often", "seldom"]
+    assert [r.name for r in quality_rules.order_rules(docs.limit(0), (seldom, often))] == ["seldom", "often"]
