@@ -45,9 +45,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        added = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         # The vocabulary cuts added tokens out of a text before it splits the rest.
-        self._added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
+        self._added = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         unsplit = json.loads(self._tokenizer.to_str()) | {"pre_tokenizer": None, "post_processor": None}
         self._word_tokenizer = Tokenizer.from_str(json.dumps(unsplit))
         self._limit = remembered
@@ -68,9 +67,9 @@ class TextEncoder:
                 yield b"".join(map(known, pieces))
 
     def _split(self, text: str) -> list[str]:
-        if self._added is None or not self._added.search(text):
+        if not any(token in text for token in self._added):
             return PIECES.findall(text)
-        parts = self._added.split(text)  # every second part is an added token
+        parts = re.split(f"({'|'.join(map(re.escape, self._added))})", text)  # every second part is an added token
         return [piece for k, part in enumerate(parts) for piece in ([part] if k % 2 else PIECES.findall(part))]
 
     def _learn(self, pieces: set[str]) -> None:
