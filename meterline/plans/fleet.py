@@ -1,7 +1,7 @@
-"""Jobs on how trips lie in time: how many run at once, and which could share a ride.
+"""Jobs on how trips lie in time: how many run at once, and which could share a ride or a vehicle.
 
-Both work in slices of time, so a busy feed or zone pair is spread over many tasks, and
-both first count trips by instant, so no slice holds more rows than it has instants.
+All work in slices of time, so a busy feed, zone or zone pair is spread over many tasks, and
+all first count trips by instant, so no slice holds more rows than it has instants.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterline.feeds import FEEDS, FHVHV, GREEN, YELLOW, FeedSpec
 from meterline.operators.distinct import distinct_trips
 from meterline.plans.common import raw_trips, union_all
+from meterline.session import cut_lineage
 from meterline.sources.tables import read_table
 
 YEAR = 2019
@@ -19,6 +20,7 @@ SECOND = 1_000_000
 HOUR = 3600 * SECOND
 DAY = 24 * HOUR
 POOLING_WAIT = 300 * SECOND
+REUSE_WAIT = 900 * SECOND
 
 
 def _micros(column: str):
@@ -93,6 +95,84 @@ def poolable_trips_monthly_2019(spark: SparkSession, root: str, year: int = YEAR
             .withColumn("share", F.col("poolable_trips") / F.col("total_trips")))
 
 
+def _served(taken, step):
+    """Vehicles gone after ``step``, if ``taken`` were gone before: the oldest that still waits goes first."""
+    return F.least(F.greatest(taken, step["expired"]) + step["pickups"], step["freed"])
+
+
+def reused_vehicles(trips: DataFrame, wait: int = REUSE_WAIT) -> DataFrame:
+    """Per feed, zone and day (since 1970), pickups and how many of them took a vehicle that waited in the zone.
+
+    Takes distinct ``trips(feed, pickup_zone, dropoff_zone, start, end)`` in microseconds. A vehicle waits
+    where it dropped off, for ``wait`` at most, and the one that waited longest is taken first.
+
+    So those gone are always the earliest freed, and one number, how many are gone, is the whole state of a
+    zone. A day turns the number it starts with into the one it ends with by adding its pickups and
+    clamping the sum between two bounds. Days work these bounds out side by side, each zone then
+    passes the number from day to day, and the days count their reuses side by side again.
+    """
+    here = trips.select("feed", F.inline(F.array(
+        F.struct(F.col("pickup_zone").alias("zone"), F.col("start").alias("instant"), F.lit(1).alias("pickups"), F.lit(0).alias("freed")),
+        F.struct(F.col("dropoff_zone").alias("zone"), F.col("end").alias("instant"), F.lit(0).alias("pickups"), F.lit(1).alias("freed")))))
+    counted = here.groupBy("feed", "zone", "instant").agg(F.sum("pickups").alias("pickups"), F.sum("freed").alias("freed"))
+
+    own_day, last_day = F.expr(f"instant div {DAY}"), F.expr(f"(instant + {wait}) div {DAY}")
+    daily = (counted.withColumn("day", F.explode(F.when(F.col("freed") > 0, F.sequence(own_day, last_day)).otherwise(F.array(own_day))))
+             .withColumn("waiting", F.when(F.col("day") > own_day, F.col("freed")).otherwise(0))
+             .withColumn("pickups", F.when(F.col("day") == own_day, F.col("pickups")).otherwise(0)))
+    in_order = Window.partitionBy("feed", "zone", "day").orderBy("instant")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    too_old = in_order.rangeBetween(Window.unboundedPreceding, -wait - 1)
+    step = F.struct("instant", "pickups", F.coalesce(F.sum("freed").over(too_old), F.lit(0)).alias("expired"),
+                    F.sum("freed").over(so_far).alias("so_far"))
+    days = cut_lineage(daily.withColumn("step", step).groupBy("feed", "zone", "day").agg(
+        F.sum("pickups").alias("pickups"), F.sum("freed").alias("freed"), F.sum("waiting").alias("waiting"),
+        F.sort_array(F.collect_list(F.when(F.col("pickups") > 0, F.struct(
+            "step.instant", "step.pickups", "step.expired", F.col("step.so_far").alias("freed"))))).alias("steps")))
+
+    bounds = days.select("feed", "zone", F.struct(
+        "day", "pickups", "freed", "waiting", F.aggregate("steps", F.lit(0).cast("long"), _served).alias("low"),
+        F.aggregate("steps", F.col("waiting"), _served).alias("high")).alias("day"))
+
+    def next_day(state, day):
+        # Of the vehicles freed the day before, the last ``waiting`` ones may still wait.
+        gone = F.greatest(state["left"] + day["waiting"], F.lit(0).cast("long"))
+        ends = F.least(F.greatest(gone + day["pickups"], day["low"]), day["high"])
+        return F.struct((ends - day["freed"]).alias("left"), F.concat(state["days"], F.array(F.struct(
+            day["day"].alias("day"), gone.alias("gone")))).alias("days"))
+
+    nothing = F.struct(F.lit(0).cast("long").alias("left"), F.expr("cast(array() as array<struct<day: bigint, gone: bigint>>)").alias("days"))
+    starts = (bounds.groupBy("feed", "zone").agg(F.sort_array(F.collect_list("day")).alias("days"))
+              .select("feed", "zone", F.inline(F.aggregate("days", nothing, next_day, lambda state: state["days"]))))
+
+    def count(state, step):
+        gone = _served(state["gone"], step)
+        return F.struct(gone.alias("gone"), (state["reused"] + gone - F.greatest(state["gone"], step["expired"])).alias("reused"))
+
+    begin = F.struct("gone", F.lit(0).cast("long").alias("reused"))
+    return (days.where("pickups > 0").join(starts, ["feed", "zone", "day"])
+            .select("feed", "zone", "day", "pickups", F.aggregate("steps", begin, count, lambda state: state["reused"]).alias("reused")))
+
+
+def vehicle_reuse_monthly_2019(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
+    """Per metered feed and pickup month of 2019, trips that a vehicle just freed in the same zone could take over.
+
+    Trips of all years take part, as vehicles may be handed on without a break; only months of 2019 are returned.
+    """
+    def timely(spec: FeedSpec) -> DataFrame:
+        lasts = _micros(spec.dropoff) - _micros(spec.pickup)
+        trips = raw_trips(spark, root, spec).where((lasts > 0) & (lasts <= DAY) & F.col("PULocationID").isNotNull()
+                                                   & F.col("DOLocationID").isNotNull())
+        return distinct_trips(trips, feed=F.lit(spec.name), pickup_zone=F.col("PULocationID"), dropoff_zone=F.col("DOLocationID"),
+                              start=_micros(spec.pickup), end=_micros(spec.dropoff))
+
+    days = reused_vehicles(union_all([timely(spec) for spec in (YELLOW, GREEN, FHVHV)]))
+    date = F.date_from_unix_date(F.col("day").cast("int"))
+    return (days.where(F.year(date) == year).groupBy("feed", F.month(date).alias("month"))
+            .agg(F.sum("pickups").alias("total_trips"), F.sum("reused").alias("reused_trips"))
+            .withColumn("new_vehicles", F.col("total_trips") - F.col("reused_trips")))
+
+
 # -- reference SQL (DuckDB dialect), used by the tests ---------------------------
 
 _TIMELY = " UNION ALL ".join(f"""

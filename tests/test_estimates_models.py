@@ -8,6 +8,7 @@ import pytest
 
 from meterline.plans import estimates as E
 from meterline.plans import models as M
+from tests.conftest import data_dir
 
 
 def _yellow_2019(root):
@@ -267,3 +268,30 @@ def test_matches_reference_sql(spark, sf001, module, name):
     actual = rows_of_spark(getattr(mod, name)(spark, sf001))
     expected = rows_of_sql(duck(sf001), getattr(mod, f"{name.upper()}_SQL"))
     assert_same_rows(actual, expected, rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tip_model_beats_the_fare_line_and_never_looks_at_later_tips(spark, folder, tmp_dir):
+    root = data_dir(folder)
+    y = _yellow_2019(root)
+    y = y[(y.payment_type == 1) & (y.fare_amount > 0) & y.tip_amount.notna()]
+    late = y.tpep_pickup_datetime.dt.month > 10
+    slope, start = np.polyfit(y[~late].fare_amount, y[~late].tip_amount, 1)
+    line = ((start + slope * y[late].fare_amount - y[late].tip_amount) ** 2).mean()
+    got = M.card_tip_model_yellow_2019(spark, root).toPandas()
+    assert len(got) == late.sum() and np.isfinite(got.predicted_tip).all()
+    assert ((got.predicted_tip - got.tip_amount) ** 2).mean() <= 1.05 * line
+
+    changed = pd.read_parquet(f"{root}/yellow_trips.parquet")
+    later = (changed.tpep_pickup_datetime >= "2019-11-01") & changed.tip_amount.notna()
+    changed.loc[later, ["tip_amount", "total_amount"]] = 99.0
+    changed.to_parquet(f"{tmp_dir}/yellow_trips.parquet", coerce_timestamps="us")
+    again = M.card_tip_model_yellow_2019(spark, tmp_dir).toPandas()
+    assert np.allclose(np.sort(again.predicted_tip), np.sort(got.predicted_tip), atol=1e-9)
+
+
+def test_tip_model_without_earlier_trips_or_tolls(spark, tmp_dir):
+    y = pd.read_parquet(f"{data_dir('sf0.01')}/yellow_trips.parquet").assign(tolls_amount=None)
+    y["tolls_amount"] = y.tolls_amount.astype("float64")
+    y.to_parquet(f"{tmp_dir}/yellow_trips.parquet", coerce_timestamps="us")
+    assert M.card_tip_model_yellow_2019(spark, tmp_dir).where("predicted_tip is null or isnan(predicted_tip)").count() == 0
