@@ -131,19 +131,14 @@ def quarantine_reason(spec: FeedSpec, year: int = YEAR) -> F.Column:
 def split_quarantine(spark: SparkSession, df: DataFrame, out: str, spec: FeedSpec = YELLOW) -> DataFrame:
     """Write valid and quarantined rows in one pass; return the quarantined rows.
 
-    The output is one Parquet table partitioned by ``status`` (``valid`` or
-    ``quarantined``) and source file, so both sides come from a single scan of the
-    input, and a delivery replaces only the partitions of its own files.
+    The output is one Parquet table partitioned by source file, whose ``reason`` is NULL in valid
+    rows. Both sides of a file lie in one partition, so a delivery that comes again replaces both,
+    also where one of them is now empty.
     """
     tagged = zoned_times(df).withColumn("reason", quarantine_reason(spec))
-    tagged = tagged.withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("status", spec.source).parquet(out))
-    cols = [*df.columns, "reason"]
-    schema = StructType([*[f for f in tagged.schema.fields if f.name in cols],
-                         StructField("status", StringType())])
-    back = spark.read.schema(schema).parquet(out)
-    return back.where(F.col("status") == "quarantined").select(*cols)
+     .partitionBy(spec.source).parquet(out))
+    return spark.read.schema(tagged.schema).parquet(out).where("reason is not null").select(*tagged.columns)
 
 
 def quarantine_invalid_yellow(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterline.feeds import YELLOW
 from meterline.plans import quality as Q
+from meterline.plans.common import raw_trips
 from tests.oracle_util import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 SQL_CASES = ["file_quality_profile_yellow", "file_quality_profile_fhvhv", "misdated_trips_by_file",
@@ -52,5 +55,15 @@ def test_missing_required_columns(spark, sf001, tmp_dir):
 def test_quarantine_plus_valid_is_input(spark, sf001, tmp_dir):
     raw = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
     quarantined = Q.split_quarantine(spark, raw, f"{tmp_dir}/q")
-    valid = spark.read.parquet(f"{tmp_dir}/q").where("status = 'valid'")
+    valid = spark.read.parquet(f"{tmp_dir}/q").where("reason is null")
     assert quarantined.count() + valid.count() == raw.count()
+
+
+def test_corrected_file_leaves_the_quarantine(spark, sf001, tmp_dir):
+    raw = raw_trips(spark, sf001, YELLOW)
+    one, *others = sorted(r.source_file for r in Q.split_quarantine(spark, raw, tmp_dir).select("source_file").distinct().collect())
+    sound = raw.where((raw.source_file == one) & Q.quarantine_reason(YELLOW).isNull())
+    assert Q.split_quarantine(spark, sound, tmp_dir).where(F.col("source_file") == one).count() == 0
+    kept = spark.read.parquet(tmp_dir)
+    assert kept.where(F.col("source_file") == one).count() == sound.count()
+    assert {r.source_file for r in kept.where("reason is not null").select("source_file").distinct().collect()} == set(others)
