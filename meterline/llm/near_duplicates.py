@@ -1,14 +1,18 @@
 """Near-duplicate texts: a Jaccard join on five-word runs with Bayesian pruning.
 
 1. Texts with the same set of runs form a class; one representative goes on.
-2. MinHash bands lead representatives that may be similar to one cluster.
-3. Inside a cluster, pairs compare their MinHash values a few at a time. A pair
-   is dropped once, given the agreements so far, the similarity reaches the
-   threshold with a probability below the tolerance.
-4. The pairs that are left are verified on the runs themselves.
-
-Clusters are dealt out as pairs of blocks, so a task never holds a whole large
-cluster, and a task returns counts and a spanning forest instead of pairs.
+2. Representatives with the same values in a MinHash band share a bucket, and
+   buckets with common members make a cluster. Each cluster is compared as a
+   whole or bucket by bucket, whichever takes less work: a large cluster is
+   either one family of copies, or many texts that only few others resemble.
+3. Pairs compare their MinHash values a few at a time. A pair is dropped once,
+   given the agreements so far, the similarity reaches the threshold with a
+   probability below the tolerance.
+4. The pairs that are left are verified on the runs themselves. A pair that
+   shares several buckets counts in the first of them only.
+
+Groups are dealt out as pairs of blocks, so a task never holds a whole large
+group, and a task returns counts and a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ BAND_ROWS = 6
 BANDS = 28
 BLOCK_ROWS = 1024
 HASHES_AT_ONCE = 12
+WHOLE = -1  # stands for the band where a cluster is compared as a whole
+PAIRS_A_ROW = 1000  # sending a text to one more task costs about as much as comparing so many pairs
 WORD = re.compile(r"\w+")
 
 
@@ -124,9 +130,17 @@ def sketches(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, runs_key binary, bands array<long>")
 
 
+def first_shared_band(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first band in which each pair of signatures agrees."""
+    return (left == right).reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+
+
 def similar_pairs(first: np.ndarray, second: np.ndarray | None, signatures: np.ndarray, runs: list[np.ndarray],
-                  similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows at or above the threshold, between ``first`` and ``second`` or inside ``first``."""
+                  similarity: Similarity, band: int = WHOLE) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows at or above the threshold, between ``first`` and ``second`` or inside ``first``.
+
+    With a ``band``, only those that share no earlier one.
+    """
     import numpy as np
 
     inside = second is None
@@ -146,6 +160,10 @@ def similar_pairs(first: np.ndarray, second: np.ndarray | None, signatures: np.n
             agreed += signatures[left, k] == signatures[right, k]
         stay = agreed >= least_agreements(start + HASHES_AT_ONCE, similarity)
         left, right, agreed = left[stay], right[stay], agreed[stay]
+    if band != WHOLE and len(left):
+        once = np.concatenate([first_shared_band(signatures[left[k:k + 4096]], signatures[right[k:k + 4096]]) == band
+                               for k in range(0, len(left), 4096)])
+        left, right = left[once], right[once]
     return _verified(left, right, runs, similarity.threshold)
 
 
@@ -189,7 +207,7 @@ def spanning_links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
         least = new
 
 
-def _compare_clusters(similarity: Similarity):
+def _compare_groups(similarity: Similarity):
     def compare(batches):
         import numpy as np
         import pandas as pd
@@ -202,11 +220,11 @@ def _compare_clusters(similarity: Similarity):
                 if b - a < 2:
                     continue
                 runs = [np.frombuffer(r, "<u8") for r in frame["runs"].iloc[a:b]]
-                signatures = np.stack([minhash(r) for r in runs])
+                signatures = np.frombuffer(b"".join(frame["signature"].iloc[a:b]), np.uint32).reshape(b - a, -1)
                 own, alone = frame["first"].to_numpy()[a:b], frame["alone"].to_numpy()[a:b].all()
                 rows = np.arange(b - a)
                 left, right = similar_pairs(*((rows, None) if alone else (rows[own], rows[~own])),
-                                            signatures, runs, similarity)
+                                            signatures, runs, similarity, int(frame["band"].iloc[a]))
                 np.add.at(links, a + left, copies[a + right])
                 np.add.at(links, a + right, copies[a + left])
                 reached[a:b] = spanning_links(ids[a:b], left, right)
@@ -216,6 +234,34 @@ def _compare_clusters(similarity: Similarity):
     return compare
 
 
+def _work(rows):
+    """What comparing a group of ``rows`` takes, counted in pairs."""
+    return rows * F.ceil(rows / BLOCK_ROWS) * PAIRS_A_ROW + rows * (rows - 1) / 2
+
+
+def comparison_groups(texts: DataFrame) -> DataFrame:
+    """The groups in which each text meets all that may be similar: ``first_id, groups``.
+
+    Takes ``first_id`` and ``bands``. A group is a whole cluster, or one bucket of a cluster
+    whose buckets take less work together. Texts that share no bucket are left out.
+    """
+    buckets = texts.select("first_id", F.posexplode("bands").alias("band", "key"))
+    shared = stored(buckets.groupBy("band", "key").agg(F.min("first_id").alias("a"), F.count("*").alias("n")).where("n > 1"), "buckets")
+    entered = buckets.join(shared, ["band", "key"])
+    clusters = connected_components(entered.select("a", F.col("first_id").alias("b")))
+    whole = clusters.groupBy("component").agg(_work(F.count("*")).alias("whole"))
+    apart = (shared.join(clusters, F.col("a") == F.col("node")).groupBy("component").agg(F.sum(_work(F.col("n"))).alias("apart"))
+             .join(whole, "component").where("apart < whole").select("component"))
+    apart = stored(apart, "loose-clusters")
+    group = lambda key, band: F.struct(key.alias("group"), band.cast("int").alias("band"))
+    as_one = clusters.join(apart, "component", "left_anti").select(
+        F.col("node").alias("first_id"), F.array(group(F.col("component"), F.lit(WHOLE))).alias("groups"))
+    loose = clusters.join(apart, "component", "left_semi").select(F.col("node").alias("first_id"))
+    by_bucket = (entered.join(loose, "first_id", "left_semi").groupBy("first_id")
+                 .agg(F.collect_list(group(F.xxhash64("band", "key"), F.col("band"))).alias("groups")))
+    return as_one.unionByName(by_bucket)
+
+
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every document's near-duplicate class and links: ``doc_id, class_id, n_links, kept``.
 
@@ -230,23 +276,22 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     classes = stored(sketched.where("runs_key is not null").groupBy("runs_key").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "text-classes")
 
-    buckets = classes.select("first_id", F.explode("bands").alias("band"))
-    stars = buckets.groupBy("band").agg(F.min("first_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected_components(buckets.join(stars, "band").select("a", F.col("first_id").alias("b")))
-
-    def runs_of(batches):
+    def prepare(batches):
         for batch in batches:
-            batch["runs"] = [word_runs(text).tobytes() for text in batch["text"]]
+            runs = [word_runs(text) for text in batch["text"]]
+            batch["runs"] = [r.tobytes() for r in runs]
+            batch["signature"] = [minhash(r).tobytes() for r in runs]
             yield batch.drop(columns="text")
 
-    members = (clusters.join(classes.select("first_id", "copies"), clusters["node"] == F.col("first_id"))
-               .select(F.col("node").alias("doc_id"), "component", "copies"))
+    members = comparison_groups(classes.select("first_id", "bands")).join(classes.select("first_id", "copies"), "first_id")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    with_runs = members.join(texts, "doc_id").dropDuplicates(["doc_id"]).mapInPandas(
-        runs_of, "doc_id long, component long, copies long, runs binary")
-    parts = block_pairs(stored(with_runs, "cluster-runs"), "component", "doc_id", BLOCK_ROWS)
+    groups = "array<struct<group: long, band: int>>"
+    prepared = stored(members.withColumnRenamed("first_id", "doc_id").join(texts, "doc_id").dropDuplicates(["doc_id"]).mapInPandas(
+        prepare, f"doc_id long, groups {groups}, copies long, runs binary, signature binary"), "cluster-runs")
+    entered = prepared.select("doc_id", "copies", "runs", "signature", F.inline("groups"))
+    parts = block_pairs(entered, "group", "doc_id", BLOCK_ROWS)
     linked = stored(parts.repartition("part").sortWithinPartitions("part").mapInPandas(
-        _compare_clusters(similarity), "doc_id long, links long, reached long"), "links")
+        _compare_groups(similarity), "doc_id long, links long, reached long"), "links")
 
     reached = connected_components(linked.select(F.col("doc_id").alias("a"), F.col("reached").alias("b")))
     links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))

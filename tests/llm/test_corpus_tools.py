@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.llm import (
     codec, license_scan, main_text, near_duplicates, packing, quality_classifier, quality_rules, repeated_text,
@@ -155,7 +156,9 @@ def test_repeated_text_equals_brute_force(docs, texts, monkeypatch, in_task):
     assert {r.doc_id: r.text for r in kept.collect()} == {k: b.decode("utf-8", "ignore") for k, b in expected.items()}
 
 
-def test_near_duplicates_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("pairs_a_row", [near_duplicates.PAIRS_A_ROW, -1000])
+def test_near_duplicates_equal_brute_force(docs, texts, monkeypatch, pairs_a_row):
+    monkeypatch.setattr(near_duplicates, "PAIRS_A_ROW", pairs_a_row)  # below zero, every cluster is split by bucket
     runs = {k: set(near_duplicates.word_runs(t).tolist()) for k, t in texts.items()}
     links = {k: [j for j in runs if j != k and runs[j] and len(runs[k] & runs[j]) >= 0.8 * len(runs[k] | runs[j])]
              for k in runs}
@@ -166,6 +169,21 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert kept.columns == docs.columns and {3, 66, 67} & {r.doc_id for r in kept.collect()} == {3}
 
 
+def test_many_half_alike_texts_are_compared_by_bucket(spark, monkeypatch):
+    """Chains of slightly similar texts make one cluster, in which few pairs share a bucket."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 16)
+    gen = np.random.default_rng(4)
+    common = " ".join(f"c{k}" for k in range(60))
+    texts = {k: f"{common} " + " ".join(f"w{w}" for w in gen.integers(0, 10**6, 50)) for k in range(600)}
+    texts |= {600 + k: texts[k] + " more" for k in range(0, 600, 7)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    classes = near_duplicates.sketches(docs).withColumnRenamed("doc_id", "first_id")
+    groups = near_duplicates.comparison_groups(classes).select(F.inline("groups"))
+    assert groups.where(F.col("band") != near_duplicates.WHOLE).count() > 0
+    rows = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert rows == {k: (k % 600, int(k >= 600 or k % 7 == 0)) for k in texts}
+
+
 def test_pruning_keeps_every_pair_that_can_still_reach_the_threshold():
     similarity = near_duplicates.Similarity()
     assert near_duplicates.least_agreements(12, similarity) < 0.8 * 12
