@@ -9,16 +9,19 @@ copies are cut alike. The *parse* is the corpus as a sequence of phrases, the
 Repeats of ``SPAN`` bytes are wanted, so order matters only up to that depth.
 Each string of ``SPAN`` bytes belongs to the phrase of its trigger, the least
 hash of the short grams inside it, and phrases overlap by ``SPAN - 1`` bytes, so
-no string crosses phrases:
+no string crosses phrases. The order of the dictionary's suffixes, each taken as
+often as the parse holds its phrase, is therefore the order of the corpus:
 
 1. Parse: a phrase that occurs twice repeats all its strings, however often.
 2. Dictionary: distinct phrases with a common trigger can share strings only in
-   part. The suffixes of such phrases are sorted, and equal neighbours repeat.
+   part. A suffix array of such phrases shows these as neighbours that agree on
+   ``SPAN`` bytes.
 3. Both verdicts meet by document, and covered bytes are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterline.llm.grouping import whole_groups
+from meterline.llm.grouping import group_bounds, whole_groups
 from meterline.llm.storage import stored
 from meterline.sources.tables import read_table
 
@@ -36,9 +39,9 @@ if TYPE_CHECKING:
 SPAN = 200
 TRIGGER = 40
 CHUNK = 1 << 20
-# A task sorts the phrases of one trigger in about 130 MB up to this many. Spark counts the strings of
-# larger groups one by one, which any group size allows but takes a row for each string.
-PHRASES_IN_TASK = 1 << 15
+# A task sorts the suffixes of one trigger's phrases in about 300 MB up to this many bytes. Spark counts the
+# strings of larger groups one by one, which any group size allows but takes a row for each string.
+BYTES_IN_TASK = 1 << 23
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -169,9 +172,9 @@ def _fetch_phrases(batches):
         rows = []
         for doc, text, phrases in zip(batch["doc_key"], batch["text"], batch["phrases"]):
             data = _bytes(text)
-            rows.extend((doc, p["start"], p["strings"], p["trigger"], p["known"], p["group_size"],
+            rows.extend((doc, p["start"], p["strings"], p["trigger"], p["known"], p["group_bytes"],
                          data[p["start"]:p["start"] + p["strings"] + SPAN - 1].tobytes()) for p in phrases)
-        yield pd.DataFrame(rows, columns=["doc_key", "start", "strings", "trigger", "known", "group_size", "bytes"])
+        yield pd.DataFrame(rows, columns=["doc_key", "start", "strings", "trigger", "known", "group_bytes", "bytes"])
 
 
 def _strings(frame):
@@ -197,18 +200,60 @@ def _runs(row, place, doc, start):
                          "end": start[row[b]] + place[b] + SPAN})
 
 
+def suffix_ranks(data: np.ndarray) -> np.ndarray:
+    """The rank of the suffix at every byte of ``data`` in the order of their first ``SPAN`` bytes.
+
+    Suffixes that agree so far share a rank. Eight bytes are compared as one number; ranks of
+    neighbouring pieces then order pieces of twice the length, and two pieces that overlap the last ones.
+    """
+    import numpy as np
+
+    def ranked(keys):
+        order = np.argsort(keys)
+        ordered = keys[order]
+        ranks = np.empty(len(keys), np.uint32)
+        ranks[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+        return ranks
+
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    keys = np.zeros(len(data), np.uint64)
+    for k in range(8):
+        keys = (keys << np.uint64(8)) | padded[k:k + len(data)]
+    ranks, depth = ranked(keys), 8
+    while depth < SPAN:
+        step = min(depth, SPAN - depth)
+        keys = ranks.astype(np.uint64) << np.uint64(32)
+        keys[:-step] |= ranks[step:]
+        ranks, depth = ranked(keys), depth + step
+    return ranks
+
+
+def _slices(sizes: np.ndarray, groups: list[tuple[int, int]], most: int) -> Iterator[tuple[int, int]]:
+    """Neighbouring ``groups`` of rows put together up to a total size of ``most``; a larger group stays alone."""
+    start, total = 0, 0
+    for a, b in groups:
+        size = int(sizes[a:b].sum())
+        if total and total + size > most:
+            yield start, a
+            start, total = a, 0
+        total += size
+    yield start, groups[-1][1]
+
+
 def _sort_dictionary(batches):
-    """Sort the suffixes of phrases with a common trigger to the depth of ``SPAN`` and report equal neighbours."""
+    """Build the suffix array of phrases with a common trigger and report neighbours that agree on ``SPAN`` bytes."""
     import numpy as np
 
-    for frame in whole_groups(batches, "trigger"):
-        hashes, row, place = _strings(frame)
-        order = np.lexsort((hashes, frame["trigger"].to_numpy()[row]))
-        equal = hashes[order][1:] == hashes[order][:-1]
-        repeated = np.zeros(len(hashes), bool)
-        repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
-        repeated &= ~frame["known"].to_numpy()[row]
-        yield _runs(row[repeated], place[repeated], frame["doc_key"].to_numpy(), frame["start"].to_numpy())
+    for whole in whole_groups(batches, "trigger"):
+        lengths = whole["bytes"].str.len().to_numpy()
+        for a, b in _slices(lengths, group_bounds(whole["trigger"].to_numpy()), BYTES_IN_TASK):
+            frame, size, strings = whole.iloc[a:b], lengths[a:b], whole["strings"].to_numpy()[a:b]
+            row = np.repeat(np.arange(b - a), strings)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+            ranks = suffix_ranks(np.frombuffer(b"".join(frame["bytes"]), np.uint8))[(np.cumsum(size) - size)[row] + place]
+            # An interval of equal ranks in the suffix array; suffixes that leave their phrase are not in ``ranks``.
+            repeated = (np.bincount(ranks)[ranks] > 1) & ~frame["known"].to_numpy()[row]
+            yield _runs(row[repeated], place[repeated], frame["doc_key"].to_numpy(), frame["start"].to_numpy())
 
 
 def _list_strings(batches):
@@ -216,8 +261,9 @@ def _list_strings(batches):
     import pandas as pd
 
     for frame in batches:
-        for a in range(0, len(frame), 256):
-            part = frame.iloc[a:a + 256]
+        each = [(k, k + 1) for k in range(len(frame))]
+        for a, b in _slices(frame["strings"].to_numpy(), each, 1 << 16) if each else ():
+            part = frame.iloc[a:b]
             hashes, row, place = _strings(part)
             yield pd.DataFrame({"doc_key": part["doc_key"].to_numpy()[row], "first": part["start"].to_numpy()[row] + place,
                                 "string": hashes.view(np.int64), "known": part["known"].to_numpy()[row]})
@@ -241,19 +287,20 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     whole = (candidates.join(phrases.where("times > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi")
              .select("doc_key", F.col("start").alias("first"), (F.col("start") + F.col("strings") + SPAN - 1).alias("end")))
 
-    groups = stored(phrases.groupBy("trigger").agg(F.count("*").alias("group_size"), F.max("periodic").alias("periodic"))
-                    .where("group_size > 1 or periodic").select("trigger", "group_size"), "trigger-groups")
+    groups = stored(phrases.groupBy("trigger").agg(F.count("*").alias("n"), F.max("periodic").alias("periodic"),
+                                                     F.sum(F.col("at.strings") + SPAN - 1).alias("group_bytes"))
+                    .where("n > 1 or periodic").select("trigger", "group_bytes"), "trigger-groups")
     partial = phrases.join(groups, "trigger").select(
-        "at.*", "trigger", (F.col("times") > 1).alias("known"), "group_size")
+        "at.*", "trigger", (F.col("times") > 1).alias("known"), "group_bytes")
     listed = partial.groupBy("doc_key").agg(
-        F.collect_list(F.struct("start", "strings", "trigger", "known", "group_size")).alias("phrases"))
+        F.collect_list(F.struct("start", "strings", "trigger", "known", "group_bytes")).alias("phrases"))
     fetched = stored(docs.select("doc_key", "text").join(listed, "doc_key").mapInPandas(
-        _fetch_phrases, "doc_key long, start long, strings int, trigger long, known boolean, group_size long, bytes binary"),
+        _fetch_phrases, "doc_key long, start long, strings int, trigger long, known boolean, group_bytes long, bytes binary"),
         "dictionary-text")
     schema = "doc_key long, first long, end long"
-    small = (fetched.where(F.col("group_size") <= PHRASES_IN_TASK).repartition("trigger")
+    small = (fetched.where(F.col("group_bytes") <= BYTES_IN_TASK).repartition("trigger")
              .sortWithinPartitions("trigger").mapInPandas(_sort_dictionary, schema))
-    strings = stored(fetched.where(F.col("group_size") > PHRASES_IN_TASK).mapInPandas(
+    strings = stored(fetched.where(F.col("group_bytes") > BYTES_IN_TASK).mapInPandas(
         _list_strings, "doc_key long, first long, string long, known boolean"), "common-strings")
     twice = stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "repeated-strings")
     large = (strings.where("not known").join(twice, "string", "left_semi")
@@ -272,25 +319,33 @@ def _covered(ranges) -> list[tuple[int, int]]:
     return merged
 
 
+def _free_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores added until no column has it."""
+    while name in {column.lower() for column in taken}:
+        name += "_"
+    return name
+
+
 def _cut(docs: DataFrame, finish, columns: str) -> DataFrame:
     """``docs`` with more ``columns``, which ``finish`` adds to a batch from its texts' bytes and removed ranges."""
-    keyed = docs.withColumn("_doc_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.select(F.col("_doc_key").alias("doc_key"), "text")
-    ranges = stored(repeated_ranges(texts), "repeated-ranges").groupBy(F.col("doc_key").alias("_doc_key")).agg(
-        F.collect_list(F.struct("first", "end")).alias("_ranges"))
+    key, found_in = (_free_name(name, docs.columns) for name in ("_doc_key", "_ranges"))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    texts = keyed.select(F.col(key).alias("doc_key"), "text")
+    ranges = stored(repeated_ranges(texts), "repeated-ranges").groupBy(F.col("doc_key").alias(key)).agg(
+        F.collect_list(F.struct("first", "end")).alias(found_in))
 
     def cut(batches):
         for batch in batches:
             data = [_bytes(text).tobytes() for text in batch["text"]]
-            removed = [_covered(found if found is not None else ()) for found in batch["_ranges"]]
+            removed = [_covered(found if found is not None else ()) for found in batch[found_in]]
             kept = []
             for whole, runs in zip(data, removed):
                 edges = [0, *(edge for run in runs for edge in run), len(whole)]
                 kept.append(b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield finish(batch.drop(columns="_ranges"), removed, kept)
+            yield finish(batch.drop(columns=found_in), removed, kept)
 
     schema = StructType([*docs.schema.fields, *(StructType.fromDDL(columns).fields if columns else ())])
-    return keyed.join(ranges, "_doc_key", "left").drop("_doc_key").mapInPandas(cut, schema)
+    return keyed.join(ranges, key, "left").drop(key).mapInPandas(cut, schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

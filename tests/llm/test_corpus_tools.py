@@ -144,9 +144,9 @@ def brute_force_repeats(texts):
     return {k: bytes(x for x, gone in zip(b, cut[k]) if not gone) for k, b in data.items()}
 
 
-@pytest.mark.parametrize("in_task", [1, 1 << 15])
+@pytest.mark.parametrize("in_task", [1, 1 << 23])
 def test_repeated_text_equals_brute_force(docs, texts, monkeypatch, in_task):
-    monkeypatch.setattr(repeated_text, "PHRASES_IN_TASK", in_task)
+    monkeypatch.setattr(repeated_text, "BYTES_IN_TASK", in_task)
     expected = brute_force_repeats(texts)
     rows = repeated_text.without_repeats(docs).collect()
     assert {r.doc_id: bytes(r.kept) for r in rows} == expected
@@ -156,6 +156,28 @@ def test_repeated_text_equals_brute_force(docs, texts, monkeypatch, in_task):
     assert {r.doc_id: r.text for r in kept.collect()} == {k: b.decode("utf-8", "ignore") for k, b in expected.items()}
 
 
+def test_suffix_ranks_follow_the_order_of_200_bytes():
+    data = bytes(rng.choice(b"ab") for _ in range(300)) * 3 + b"-" * 500 + bytes(rng.randrange(256) for _ in range(400))
+    ranks = repeated_text.suffix_ranks(np.frombuffer(data, np.uint8))
+    strings = {data[k:k + repeated_text.SPAN]: ranks[k] for k in range(len(data) - repeated_text.SPAN + 1)}
+    assert all(ranks[k] == strings[data[k:k + repeated_text.SPAN]] for k in range(len(data) - repeated_text.SPAN + 1))
+    ordered = [strings[s] for s in sorted(strings)]
+    assert all(a < b for a, b in zip(ordered, ordered[1:]))
+
+
+@pytest.mark.parametrize("in_task", [1, 1 << 23])
+def test_repeats_in_long_runs_beside_clashing_columns(spark, monkeypatch, in_task):
+    monkeypatch.setattr(repeated_text, "BYTES_IN_TASK", in_task)
+    sign = lambda: chr(rng.randrange(97, 123))
+    noise = ["".join(sign() for _ in range(600)) for _ in range(4)]
+    texts = {1: "-" * 3000, 2: noise[0] + "-" * 199 + noise[1], 3: noise[0][100:299] + noise[2], 4: noise[1][100:300] + noise[3],
+             5: noise[2][:250] + "-" * 201, 6: "ab" * 400 + noise[0][:150], 7: "-" * 200 + noise[3][-220:]}
+    docs = spark.createDataFrame([(k, t, "own", 7) for k, t in texts.items()], "doc_id long, text string, _doc_key string, _Ranges int")
+    rows = repeated_text.drop_repeats(docs).collect()
+    assert {r.doc_id: r.text.encode() for r in rows} == brute_force_repeats(texts)
+    assert {(r["_doc_key"], r["_Ranges"]) for r in rows} == {("own", 7)}
+
+
 @pytest.mark.parametrize("pairs_a_row", [near_duplicates.PAIRS_A_ROW, -1000])
 def test_near_duplicates_equal_brute_force(docs, texts, monkeypatch, pairs_a_row):
     monkeypatch.setattr(near_duplicates, "PAIRS_A_ROW", pairs_a_row)  # below zero, every cluster is split by bucket
