@@ -20,8 +20,8 @@ from meterline.operators.cleaning import clean_trips
 from meterline.plans.etl import Layout, publish_feed
 from meterline.session import scratch_path
 from meterline.sinks.files import read_published
-from meterline.streaming.runner import (PATH_COLUMN, index_batch, read_stream, run, start_batches, touched_rows,
-                                        with_landed_path)
+from meterline.streaming.runner import (PATH_COLUMN, index_batch, read_stream, run, start_batches, table_files,
+                                        touched_rows, with_landed_path)
 
 
 def publish_arrivals(spark: SparkSession, folder: str, file_glob: str, spec: FeedSpec, out: str,
@@ -55,7 +55,7 @@ def stream_feed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Run the arrival stream of feed ``name`` over ``root`` until caught up; return the table."""
     spec = feed(name)
     out = scratch_path(spark, f"stream-{name}")
-    run(publish_arrivals(spark, root, f"{spec.raw_table}.parquet", spec, out, f"{out}/_checkpoint"))
+    run(publish_arrivals(spark, *table_files(spark, root, spec.raw_table), spec, out, f"{out}/_checkpoint"))
     return published_table(spark, out, spec)
 
 

@@ -24,7 +24,8 @@ from meterline.plans.objects import ARCHIVE_BUCKET, event_records, latest_per_ke
 from meterline.session import scratch_path, use_utc
 from meterline.sources.tables import read_table
 from meterline.streaming.keyed_log import KeyedLog
-from meterline.streaming.runner import read_stream, run, start_batches, use_rocksdb_state, with_source_key
+from meterline.streaming.runner import (read_stream, run, start_batches, table_files, use_rocksdb_state,
+                                        with_source_key)
 
 RECORD_SCHEMA = ("bucket string, object_key string, generation bigint, time timestamp, is_event int, "
                  "event_id bigint, event_type string, size_bytes bigint")
@@ -47,7 +48,7 @@ def dedupe_events_stream(spark: SparkSession, folder: str, file_glob: str, out:
 def stream_dedupe_object_events(spark: SparkSession, root: str) -> DataFrame:
     """Each object notification exactly once, from a stream that repeats some."""
     out = scratch_path(spark, "stream-events")
-    run(dedupe_events_stream(spark, root, "object_events.parquet", f"{out}/events", f"{out}/_checkpoint"))
+    run(dedupe_events_stream(spark, *table_files(spark, root, "object_events"), f"{out}/events", f"{out}/_checkpoint"))
     return spark.read.schema(OBJECT_EVENTS_SCHEMA).parquet(f"{out}/events").select(
         "event_id", "bucket", "object_name", "generation", "size_bytes", "event_type",
         F.col("event_time").cast("timestamp").alias("event_time"),
@@ -78,7 +79,7 @@ def stream_current_objects(spark: SparkSession, root: str) -> DataFrame:
     """The stored-object listing kept current from the notification stream."""
     out = scratch_path(spark, "stream-objects")
     stored = read_table(spark, root, "stored_objects")
-    run(current_objects_stream(spark, stored, root, "object_events.parquet", f"{out}/log", f"{out}/_checkpoint"))
+    run(current_objects_stream(spark, stored, *table_files(spark, root, "object_events"), f"{out}/log", f"{out}/_checkpoint"))
     return live_objects(object_log(f"{out}/log", stored).read(spark))
 
 
@@ -116,7 +117,7 @@ def stream_download_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The 2019 download manifest refreshed from the listing-page stream."""
     out = scratch_path(spark, "stream-manifest")
     stored = read_table(spark, root, "stored_objects")
-    run(manifest_stream(spark, stored, root, "listing_pages.parquet", f"{out}/log", f"{out}/_checkpoint"))
+    run(manifest_stream(spark, stored, *table_files(spark, root, "listing_pages"), f"{out}/log", f"{out}/_checkpoint"))
     return pending_manifest(manifest_log(f"{out}/log").read(spark), stored)
 
 
@@ -177,7 +178,7 @@ def stream_windowed_pickups_watermarked(spark: SparkSession, root: str) -> DataF
     out = scratch_path(spark, "stream-windows")
     queries = []
     for spec in FEEDS:
-        source = (spec, root, f"{spec.raw_table}.parquet")
+        source = (spec, *table_files(spark, root, spec.raw_table))
         queries.append(windowed_pickups_stream(spark, *source, f"{out}/windows/{spec.name}",
                                                f"{out}/_checkpoint/windows-{spec.name}"))
         queries.append(misdated_pickups_stream(spark, *source, f"{out}/misdated/{spec.name}",

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from meterline.feeds import FHV, GREEN, YELLOW
 from meterline.operators.cleaning import clean_trips
@@ -161,6 +163,30 @@ def test_hourly_stream_equals_batch(spark, sf001):
     same_rows(SR.stream_hourly_trips_by_feed(spark, sf001), hourly_trips_by_feed(spark, sf001))
 
 
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf001):
+    """The tables of ``sf001``, each as a folder of several files."""
+    root = tempfile.mkdtemp(prefix="meterline-folders-")
+    for name in ("yellow_trips", "green_trips", "fhv_trips", "fhvhv_trips", "listing_pages", "stored_objects", "object_events"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("feed", [YELLOW], ids=lambda feed: feed.name)
+def test_arrivals_from_a_table_of_several_files(spark, folder_tables, feed):
+    got = A.stream_feed_table(spark, folder_tables, feed.name)
+    same_rows(got, clean_trips(spark.read.parquet(f"{folder_tables}/{feed.raw_table}.parquet"), feed))
+
+
+def test_notifications_and_pages_from_tables_of_several_files(spark, folder_tables):
+    from meterline.plans.listing import build_download_manifest
+    events = spark.read.parquet(f"{folder_tables}/object_events.parquet")
+    assert SO.stream_dedupe_object_events(spark, folder_tables).count() == events.select("event_id").distinct().count()
+    same_rows(SO.stream_current_objects(spark, folder_tables), O.current_objects(spark, folder_tables))
+    same_rows(SO.stream_download_manifest(spark, folder_tables), build_download_manifest(spark, folder_tables))
+    assert SO.stream_windowed_pickups_watermarked(spark, folder_tables).count() > 0
+
+
 def test_manifest_stream_any_page_order(spark, sf001, tmp_dir):
     land = os.path.join(tmp_dir, "landing")
     os.makedirs(land)
