@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from meterline.feeds import FHV, GREEN, YELLOW
+from meterline.feeds import FHV, FHVHV, GREEN, YELLOW
 from meterline.operators.cleaning import clean_trips
 from meterline.plans import objects as O
 from meterline.plans import quality as Q
@@ -172,7 +172,7 @@ def folder_tables(spark, sf001):
     return root
 
 
-@pytest.mark.parametrize("feed", [YELLOW, GREEN, FHV], ids=lambda feed: feed.name)
+@pytest.mark.parametrize("feed", [YELLOW, GREEN, FHV, FHVHV], ids=lambda feed: feed.name)
 def test_arrivals_from_a_table_of_several_files(spark, folder_tables, feed):
     got = A.stream_feed_table(spark, folder_tables, feed.name)
     same_rows(got, clean_trips(spark.read.parquet(f"{folder_tables}/{feed.raw_table}.parquet"), feed))
