@@ -22,7 +22,7 @@ from meterline.operators import reports as R
 from meterline.plans.quality import YELLOW_PROFILE_COLUMNS, yellow_quality_profile
 from meterline.session import scratch_path
 from meterline.sinks.versions import read_newest, retire_version, write_version
-from meterline.streaming.runner import (index_batch, read_stream, run, start_batches, touched_rows,
+from meterline.streaming.runner import (index_batch, read_stream, run, start_batches, table_files, touched_rows,
                                         use_rocksdb_state, with_landed_path)
 
 YEAR = 2019
@@ -68,7 +68,7 @@ def daily_report_stream(spark: SparkSession, folder: str, file_glob: str, out: s
 def stream_daily_trips_fare_2019(spark: SparkSession, root: str) -> DataFrame:
     """The daily trips-and-fare report of 2019, maintained from the yellow stream."""
     out = scratch_path(spark, "stream-daily")
-    run(daily_report_stream(spark, root, f"{YELLOW.raw_table}.parquet", f"{out}/report", f"{out}/_checkpoint"))
+    run(daily_report_stream(spark, *table_files(spark, root, YELLOW.raw_table), f"{out}/report", f"{out}/_checkpoint"))
     return read_report(spark, f"{out}/report").orderBy("trip_date")
 
 

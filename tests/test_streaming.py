@@ -178,6 +178,11 @@ def test_arrivals_from_a_table_of_several_files(spark, folder_tables, feed):
     same_rows(got, clean_trips(spark.read.parquet(f"{folder_tables}/{feed.raw_table}.parquet"), feed))
 
 
+def test_daily_report_from_a_table_of_several_files(spark, folder_tables):
+    from meterline.plans.trip_reports import daily_trips_fare_2019
+    same_rows(SR.stream_daily_trips_fare_2019(spark, folder_tables), daily_trips_fare_2019(spark, folder_tables))
+
+
 def test_notifications_and_pages_from_tables_of_several_files(spark, folder_tables):
     from meterline.plans.listing import build_download_manifest
     events = spark.read.parquet(f"{folder_tables}/object_events.parquet")
