@@ -78,8 +78,8 @@ def hourly_by_feed_stream(spark: SparkSession, folder: str, out: str, checkpoint
     use_rocksdb_state(spark)
     parts = []
     for spec in FEEDS:
-        glob = (globs or {}).get(spec.name, f"{spec.raw_table}.parquet")
-        s = read_stream(spark, folder, glob, RAW_SCHEMAS[spec.name], max_files)
+        source = (folder, globs[spec.name]) if spec.name in (globs or {}) else table_files(spark, folder, spec.raw_table)
+        s = read_stream(spark, *source, RAW_SCHEMAS[spec.name], max_files)
         parts.append(s.select(F.lit(spec.name).alias("feed"),
                               F.hour(F.col(spec.pickup).cast("timestamp")).alias("hour")))
     union = parts[0]

@@ -183,6 +183,11 @@ def test_daily_report_from_a_table_of_several_files(spark, folder_tables):
     same_rows(SR.stream_daily_trips_fare_2019(spark, folder_tables), daily_trips_fare_2019(spark, folder_tables))
 
 
+def test_hourly_report_from_tables_of_several_files(spark, folder_tables):
+    from meterline.plans.trip_reports import hourly_trips_by_feed
+    same_rows(SR.stream_hourly_trips_by_feed(spark, folder_tables), hourly_trips_by_feed(spark, folder_tables))
+
+
 def test_notifications_and_pages_from_tables_of_several_files(spark, folder_tables):
     from meterline.plans.listing import build_download_manifest
     events = spark.read.parquet(f"{folder_tables}/object_events.parquet")
