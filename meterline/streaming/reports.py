@@ -125,5 +125,5 @@ def read_profile(spark: SparkSession, out: str) -> DataFrame:
 def stream_file_quality_profile_yellow(spark: SparkSession, root: str) -> DataFrame:
     """The per-file yellow defect profile, maintained from the yellow stream."""
     out = scratch_path(spark, "stream-profile")
-    run(quality_profile_stream(spark, root, f"{YELLOW.raw_table}.parquet", out, f"{out}/_checkpoint"))
+    run(quality_profile_stream(spark, *table_files(spark, root, YELLOW.raw_table), out, f"{out}/_checkpoint"))
     return read_profile(spark, out)

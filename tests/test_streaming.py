@@ -188,6 +188,10 @@ def test_hourly_report_from_tables_of_several_files(spark, folder_tables):
     same_rows(SR.stream_hourly_trips_by_feed(spark, folder_tables), hourly_trips_by_feed(spark, folder_tables))
 
 
+def test_quality_profile_from_a_table_of_several_files(spark, folder_tables):
+    same_rows(SR.stream_file_quality_profile_yellow(spark, folder_tables), Q.file_quality_profile_yellow(spark, folder_tables))
+
+
 def test_notifications_and_pages_from_tables_of_several_files(spark, folder_tables):
     from meterline.plans.listing import build_download_manifest
     events = spark.read.parquet(f"{folder_tables}/object_events.parquet")
