@@ -74,7 +74,8 @@ def export_feed_csv(spark: SparkSession, spec: FeedSpec, layout: Layout, schema:
 
 
 def _file_list(spark: SparkSession, files: list[str]) -> DataFrame:
-    return spark.createDataFrame([(f,) for f in files], "source_file string")
+    """File names to join with; broadcast, so that the trips are not shuffled for it."""
+    return F.broadcast(spark.createDataFrame([(f,) for f in files], "source_file string"))
 
 
 def etl_table(spark: SparkSession, root: str, spec: FeedSpec, out: str | None = None) -> DataFrame:
