@@ -82,7 +82,9 @@ def write_source_files(df: DataFrame, folder: str, source: str = "source_file")
     """
     spark = df.sparkSession
     stage = scratch_path(spark, "stage")
-    df.repartition(source).write.partitionBy(source).parquet(stage)
+    # Had a join already dealt the rows out by the column itself, Spark would not do so again, and might
+    # since have split a file among tasks; dealt out by its hash, each file surely comes to one task.
+    df.repartition(F.xxhash64(source)).write.partitionBy(source).parquet(stage)
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(stage).getFileSystem(spark._jsc.hadoopConfiguration())
     paths = []

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from meterline.feeds import YELLOW
 from meterline.operators.cleaning import MissingColumnsError
 from meterline.plans.etl import Layout, clean_files, run_etl
-from meterline.sinks.files import write_table
-from meterline.sources.tables import read_trip_files
+from meterline.sinks.files import write_source_files, write_table
+from meterline.sources.tables import read_trip_files, source_key
 from tests.test_etl import hand_rows
 
 
@@ -170,3 +170,22 @@ def test_source_file_keeps_spaces_and_plus_signs(spark, tmp_dir):
     keys = {r.source_file for r in read_trip_files(spark, [odd, paths[1]]).select("source_file").distinct().collect()}
     assert keys == {"yellow_tripdata/yellow_tripdata_2019-01 +copy.parquet",
                     "yellow_tripdata/yellow_tripdata_2019-02.parquet"}
+
+
+def test_one_file_each_after_a_join_by_source_file(spark, tmp_dir):
+    """Spark splits the rows of a join whose other side turns out small; each file still comes out whole."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.range(0, 300_000, 1, 4).selectExpr("concat('x/', id % 3, '.parquet') source_file", "id").write.parquet(f"{tmp_dir}/rows")
+    rows = session.read.parquet(f"{tmp_dir}/rows")
+    kinds = rows.groupBy("source_file").agg((F.count("id") > 0).alias("filled"))
+    joined = rows.join(kinds.where("filled"), "source_file", "left_semi")
+    paths = write_source_files(joined, f"{tmp_dir}/landing")
+    assert [spark.read.parquet(path).count() for path in paths] == [100_000] * 3
+
+
+def test_source_key_is_the_end_of_the_path(spark):
+    paths = ["file:/a/b%20c/x+y%2B.parquet", "s3://store/landing/f/2019 (1).parquet", "f/x.parquet"]
+    got = spark.createDataFrame([(p,) for p in paths], "p string").select(source_key("p")).collect()
+    assert [r[0] for r in got] == ["b c/x+y+.parquet", "f/2019 (1).parquet", "f/x.parquet"]
