@@ -5,16 +5,18 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.feeds import YELLOW
+from meterline.feeds import RAW_SCHEMAS, YELLOW
 from meterline.operators.cleaning import MissingColumnsError
+from meterline.plans import etl
 from meterline.plans.etl import Layout, clean_files, run_etl
-from meterline.sinks.files import write_source_files, write_table
+from meterline.sinks.files import csv_key, write_source_files, write_table
 from meterline.sources.tables import read_trip_files, source_key
 from tests.test_etl import hand_rows
 
@@ -189,3 +191,30 @@ def test_source_key_is_the_end_of_the_path(spark):
     paths = ["file:/a/b%20c/x+y%2B.parquet", "s3://store/landing/f/2019 (1).parquet", "f/x.parquet"]
     got = spark.createDataFrame([(p,) for p in paths], "p string").select(source_key("p")).collect()
     assert [r[0] for r in got] == ["b c/x+y+.parquet", "f/2019 (1).parquet", "f/x.parquet"]
+
+
+def test_feeds_are_published_side_by_side(spark, tmp_dir, monkeypatch):
+    yellow = hand_rows(spark)
+    write_source_files(yellow, f"{tmp_dir}/landing")
+    paths = sorted(glob.glob(f"{tmp_dir}/landing/*/*.parquet"))
+    fhv = os.path.join(tmp_dir, "landing", "fhv_tripdata", "fhv_tripdata_2019-01.parquet")
+    trips = spark.createDataFrame([("B1", "fhv_tripdata/fhv_tripdata_2019-01.parquet")], "dispatching_base_num string, source_file string")
+    empty = spark.createDataFrame([], RAW_SCHEMAS["fhv"]).drop("dispatching_base_num", "source_file")
+    write_source_files(trips.join(empty, F.lit(False), "left"), f"{tmp_dir}/landing")
+    both, publish = threading.Barrier(2, timeout=60), etl.publish_feed
+
+    def wait_for_the_other(*args, **kwargs):
+        both.wait()
+        return publish(*args, **kwargs)
+
+    monkeypatch.setattr(etl, "publish_feed", wait_for_the_other)
+    report = run_etl(spark, [*paths, fhv], os.path.join(tmp_dir, "out")).collect()
+    assert {r.target: r.rows for r in report if r.kind == "table" and r.source_file.startswith("fhv")} == {"HiredTaxi": 1}
+    assert sum(r.rows for r in report if r.target == "YellowTaxi" and r.kind == "table") == yellow.count()
+
+
+def test_export_names_of_source_files(spark):
+    names = {"a/b_1.parquet": ("a", "b_1"), "b.c.parquet": (".", "b.c"), "x/y/z": ("x/y", "z"), "é/ü.p": ("é", "ü"),
+             "/k.": (".", "k"), "": (".", ""), "a/": ("a", ""), "v.1/k": ("v.1", "k"), None: (".", None)}
+    rows = spark.createDataFrame([(n,) for n in names], "n string").withColumns(csv_key(F.col("n"))).collect()
+    assert {r.n: (r.folder, r.file) for r in rows} == names
