@@ -31,6 +31,8 @@ VOID_ELEMENTS = frozenset({
 RAW_TEXT = frozenset({"script", "style", "template"})
 SECTION_ID = re.compile(r"^faq(\d{4})$")
 
+TASKS_PER_CORE = 2
+
 LINK_SCHEMA = "page_id long, year int, label string, label_pos int, link_pos int, href string"
 
 
@@ -166,7 +168,9 @@ def _links_batches(batches, years, markers: bool = False):
 def _candidates(pages: DataFrame, year: int | None) -> DataFrame:
     # A cheap JVM-side text test drops pages that cannot hold the section.
     marker = f"faq{year}" if year is not None else "faq"
-    return pages.where(F.col("html").contains(marker)).select("page_id", "html")
+    # Pages take long to parse for their size, so they are spread over all cores, not read in blocks of bytes.
+    tasks = TASKS_PER_CORE * pages.sparkSession.sparkContext.defaultParallelism
+    return pages.where(F.col("html").contains(marker)).select("page_id", "html").repartition(tasks, "page_id")
 
 
 def extract_links(pages: DataFrame, year: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from meterline.feeds import FEEDS
 from meterline.functions import columns as C
 from meterline.plans.listing import ARCHIVE_BUCKET, download_manifest
 from meterline.plans.warehouse import load_tables, open_tables, table_contents
-from meterline.session import use_utc
+from meterline.session import side_by_side, use_utc
 from meterline.sinks.files import write_source_files
 from meterline.sinks.versions import read_newest, write_version
 from meterline.sources.tables import read_trip_files, schema_groups, source_key
@@ -57,8 +57,8 @@ def fetch_files(spark: SparkSession, manifest: DataFrame, site: str, archive: st
     """
     wanted = listed_files(spark, site).join(manifest.select(F.col("dest_key").alias("object_key")), "object_key", "left_semi")
     paths = [row.path for row in wanted.select("path").orderBy("path").toLocalIterator()]
-    for schema, group in schema_groups(spark, paths).items():
-        write_source_files(read_trip_files(spark, group, groups={schema: group}), archive)
+    side_by_side(lambda group: write_source_files(read_trip_files(spark, group, groups={"": group}), archive),
+                 schema_groups(spark, paths).values())
 
 
 def ingest_year(spark: SparkSession, pages: DataFrame, stored: DataFrame, site: str, home: str, database: str,

@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.operators.links import section_links
 from meterline.plans import listing as L
@@ -225,3 +226,11 @@ def test_changes_between_snapshots(spark, tmp_dir):
                           (5, 2019, "green_tripdata", "02", "withdrawn"), (1, 2019, "green_tripdata", "02", "added"),
                           (1, 2019, "green_tripdata", "01", "withdrawn"), (4, 2019, "green_tripdata", "01", "added"),
                           (4, 2019, "green_tripdata", "02", "withdrawn")])
+
+
+def test_pages_are_parsed_by_several_tasks(spark):
+    from meterline.operators.links import extract_links
+    html = '<div id="faq2019"><p>May</p><ul><a href="x">x</a></ul></div>'
+    pages = spark.createDataFrame([(n, html) for n in range(40)], "page_id long, html string").coalesce(1)
+    found = extract_links(pages, 2019).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 40 and len({r.task for r in found}) > 4
