@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.storage import stored
-from meterline.llm.tokens import tokenizer_file, worker_encoder
+from meterline.llm.tokens import ID_BYTES, tokenizer_file, worker_encoder
 from meterline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-ID_BYTES = 4
 ROWS_AT_ONCE = 1000  # documents whose ids a task holds at the same time
 
 

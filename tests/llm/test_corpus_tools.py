@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterline.llm import (
     codec, license_scan, main_text, near_duplicates, packing, quality_classifier, quality_rules, repeated_text,
     source_mix, vector_duplicates)
-from meterline.llm.tokens import TextEncoder, tokenizer_file
+from meterline.llm.tokens import TextEncoder, piece_starts, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, kept string, ids int"
 rng = random.Random(5)
@@ -77,6 +77,26 @@ def test_encoder_equals_the_tokenizer_on_any_mix_of_signs():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_keep_their_own_ids():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer_file())
+    encoder = TextEncoder(tokenizer_file(), remembered=50)
+    signs = ["a", " the", "é", " ", "\n", ".", "$", "'", "'re", "×", "12", "\u2003", "\u3000", "あ", "<|endoftext|>"]
+    for _ in range(100):
+        texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 6))) for _ in range(30)]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)]
+        assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_words_are_cut_from_the_signs_beside_them():
+    """So that a word is encoded once, whatever stands around it."""
+    text = "Call (über) don't $$alpha%%\n\nx-1".encode()
+    starts = piece_starts(text, np.array([len(text)]), []).tolist()
+    assert [text[a:b].decode() for a, b in zip(starts, [*starts[1:], len(text)])] == [
+        "Call", " (über", ")", " don", "'t", " $$", "alpha", "%%", "\n", "\n", "x", "-", "1"]
+
+
 def test_token_segments_read_back_every_document_in_order(docs, ids, monkeypatch):
     rows = codec.read_token_segments(codec.write_token_segments(docs, tokenizer_file())).collect()
     start = 0
