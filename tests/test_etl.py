@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,6 +167,26 @@ def test_transform_operators(spark):
     assert [r.g for r in X.cast_columns(df, ["g"]).collect()] == [None] * 4
 
 
+def test_text_is_cast_as_spark_casts_it(spark):
+    from meterline.operators import transforms as X
+    texts = ["1", " 2.5 ", "-1e3", ".5f", "0x1p3", "NaN", "-Infinity", "+inf", "Y", "N", "", "info", "e", "-", "\t7\n", None]
+    df = spark.createDataFrame([(t, t) for t in texts], "cast string, plain string")
+    found = X.cast_columns(df, ["cast"]).selectExpr("cast", "try_cast(plain as float) plain").collect()
+    assert [str(r["cast"]) for r in found] == [str(r["plain"]) for r in found]
+
+
+def test_flags_are_cast_as_fast_as_numbers(spark):
+    from meterline.operators import transforms as X
+    def seconds(text: str) -> float:
+        df = X.cast_columns(spark.range(0, 1_000_000, 1, 1).selectExpr(f"left(concat('{text}', id), 1) c"), ["c"])
+        start = time.perf_counter()
+        df.write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - start
+
+    seconds("1")
+    assert min(seconds("N") for _ in range(2)) < 4 * max(seconds("1") for _ in range(2))
+
+
 def test_duration_ignores_daylight_saving(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     df = spark.createDataFrame([("2019-03-10 01:50:00", "2019-03-10 03:10:00")],
