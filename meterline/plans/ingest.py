ingest_published_year_2019: write trips without sorting them by file first

Symptom: tasks that fetch, load and export monthly files spill to disk once a file's rows outgrow their memory.
Evidence: over 11 million trips with a 1.8 GB heap on 6 cores, 615 of the run's 812 MB of disk spill came from the sorts by source file before the table and CSV writes; the other 197 MB came from laying out the landed files first.
Fix: the session lets a task keep up to 32 output files open, so Spark plans no sort; a task with more files sorts only what is left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2264 -> 1541 s, shuffle 6.66 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6470 -> 6251 s, shuffle 41.25 -> 41.25 GB, spill 39.32 -> 10.40 GB, read 32.42 -> 32.42 GB, longest task 63 -> 59 s, peak JVM execution memory of a task 1812 -> 1040 MB; with hot keys, at 1 GB of input CPU 1628 -> 1617 s, shuffle 6.63 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -20,7 +20,7 @@ from meterline.feeds import FEEDS
 from meterline.functions import columns as C
 from meterline.plans.listing import ARCHIVE_BUCKET, download_manifest
 from meterline.plans.warehouse import load_tables, open_tables, table_contents
-from meterline.session import side_by_side, use_utc
+from meterline.session import side_by_side, use_utc, write_without_sorting
 from meterline.sinks.files import write_source_files
 from meterline.sinks.versions import read_newest, write_version
 from meterline.sources.tables import read_trip_files, schema_groups, source_key
@@ -70,6 +70,7 @@ def ingest_year(spark: SparkSession, pages: DataFrame, stored: DataFrame, site:
     for each released file: ``feed, month, object_key, downloaded, loaded_rows, trip_minutes``.
     """
     use_utc(spark)
+    write_without_sorting(spark)
     in_archive = stored.where(F.col("bucket") == ARCHIVE_BUCKET).select("object_key").distinct()
     fetched = read_newest(spark, f"{home}/archived")
     known = stored if fetched is None else stored.select("bucket", "object_key").unionByName(

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 UTC = "UTC"
 JOBS_AT_ONCE = 8
 
+# With its default settings Spark gives one task at most 32 small files to read.
+OPEN_FILES = 32
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 Item, Result = TypeVar("Item"), TypeVar("Result")
 
 
@@ -27,6 +31,18 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def write_without_sorting(spark: SparkSession) -> None:
+    """Let a task keep the files it writes open instead of sorting all of its rows by file first.
+
+    A task that writes trips has the rows of few source files, often of a single large one, which
+    the sort would hold in memory as a whole or spill. Where a task meets more than ``OPEN_FILES``
+    files, Spark sorts what is left. A setting of the session's own is kept. It is not taken back
+    after a write, as one planned without the sort at the same time would still rely on it.
+    """
+    if int(spark.conf.get(OPEN_FILES_SETTING)) == 0:
+        spark.conf.set(OPEN_FILES_SETTING, str(OPEN_FILES))
+
+
 def side_by_side(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """The results of ``job`` for each item, in their order; the jobs run at the same time.
 

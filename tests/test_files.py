@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 import threading
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +38,13 @@ def land(spark, root, passenger_type=None):
     return sorted(paths)
 
 
+def write_plan(session):
+    """How the session would write rows to a table that has a partition for each source file."""
+    name = f"written_{uuid.uuid4().hex[:8]}"
+    session.sql(f"CREATE TABLE {name} (trip long, source_file string) USING parquet PARTITIONED BY (source_file)")
+    return session.sql(f"EXPLAIN INSERT INTO {name} SELECT id, string(id % 3) FROM range(9)").first()[0]
+
+
 def test_drifting_types_read_together(spark, tmp_dir):
     paths = land(spark, tmp_dir, passenger_type=pa.int64())
     df = read_trip_files(spark, paths)

@@ -11,11 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterline.feeds import YELLOW
+from meterline.plans import ingest
 from meterline.plans.ingest import ingest_year, released_month
 from meterline.plans.etl import Layout
 from meterline.sinks.named import named_table
 from meterline.sinks.versions import read_newest
-from tests.test_files import land
+from tests.test_files import land, write_plan
 
 JANUARY, FEBRUARY = (f"yellow_tripdata/yellow_tripdata_2019-0{m}.parquet" for m in (1, 2))
 
@@ -58,6 +59,23 @@ def test_second_run_changes_nothing_and_new_files_are_added(spark, tmp_dir):
     assert len(glob.glob(f"{home}/csv/**/*.csv", recursive=True)) == 2
 
 
+def test_files_are_fetched_without_sorting_their_rows(spark, tmp_dir, monkeypatch):
+    site, home, session = os.path.join(tmp_dir, "site"), os.path.join(tmp_dir, "home"), spark.newSession()
+    land(spark, site)
+    plans, fetch = [], ingest.fetch_files
+
+    def noted(*args):
+        plans.append(write_plan(session))
+        fetch(*args)
+
+    monkeypatch.setattr(ingest, "fetch_files", noted)
+    pages = page(session, "yellow_tripdata_2019-01.parquet", "yellow_tripdata_2019-02.parquet")
+    stored = session.createDataFrame([], "bucket string, object_key string")
+    loaded = ingest_year(session, pages, stored, site, home, f"ingest_{uuid.uuid4().hex[:8]}").collect()
+    assert sum(r.loaded_rows for r in loaded) == 7
+    assert len(plans) == 1 and "Sort " not in plans[0]
+
+
 def test_months_of_stored_files(spark):
     keys = {JANUARY: 1, f"{JANUARY}.tmp": 1, "green_tripdata/yellow_tripdata_2019-01.parquet": None, f"old/{JANUARY}": None,
             "fhvhv_tripdata/fhvhv_tripdata_2019-01.parquet": None, "fhvhv_tripdata/fhvhv_tripdata_2019-12.parquet": 12,
