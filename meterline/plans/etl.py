run_etl_mixed_delivery: load and export all feeds without sorting trips by file first

Symptom: loading a delivery of landed files spills to disk once a file's rows outgrow a task's memory.
Evidence: over 11 million trips with a 1.8 GB heap on 6 cores, 614 of the run's 796 MB of disk spill came from the sorts by source file before the table and CSV writes of the yellow and high-volume feeds; the other 182 MB came from laying out the landed files first.
Fix: every batch load now lets its tasks keep their output files open, so Spark plans no sort for the tables and CSVs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1357 -> 1291 s, shuffle 5.54 -> 5.54 GB, spill 0.23 -> 0.23 GB, read 9.16 -> 9.16 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 5963 -> 4215 s, shuffle 33.22 -> 33.22 GB, spill 33.11 -> 9.71 GB, read 55.02 -> 55.02 GB, longest task 99 -> 90 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1636 -> 1118 s, shuffle 5.51 -> 5.51 GB, spill 0.23 -> 0.00 GB, read 9.16 -> 9.16 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 906 -> 1174 MB.

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from meterline.feeds import FEEDS, UNKNOWN_FOLDER, FeedSpec, route_file_name
 from meterline.operators.cleaning import (MissingColumnsError, checked_broadcast, clean_trips, file_means,
                                          finish_trips, missing_columns, prepare_trips)
-from meterline.session import scratch_path, side_by_side, use_utc
+from meterline.session import scratch_path, side_by_side, use_utc, write_without_sorting
 from meterline.sinks.files import count_csv_rows, csv_key, read_published, write_csv_per_file, write_table
 from meterline.sources.tables import literal_path, read_drifting_table, read_table, read_trip_files, schema_groups
 
@@ -148,6 +148,7 @@ def run_etl(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
     written target and source file with the rows written there.
     """
     use_utc(spark)
+    write_without_sorting(spark)
     layout = Layout(out)
     routed: dict[FeedSpec, list[str]] = {}
     unknown: list[str] = []

@@ -226,3 +226,34 @@ def test_export_names_of_source_files(spark):
              "/k.": (".", "k"), "": (".", ""), "a/": ("a", ""), "v.1/k": ("v.1", "k"), None: (".", None)}
     rows = spark.createDataFrame([(n,) for n in names], "n string").withColumns(csv_key(F.col("n"))).collect()
     assert {r.n: (r.folder, r.file) for r in rows} == names
+
+
+def test_files_are_loaded_without_sorting_their_rows(spark, tmp_dir):
+    session = spark.newSession()
+    assert "Sort " in write_plan(session)
+    run_etl(session, land(spark, tmp_dir), os.path.join(tmp_dir, "out"))
+    assert "Sort " not in write_plan(session)
+
+
+@pytest.mark.parametrize("open_files", [1, 3, 32])
+def test_more_files_than_a_task_keeps_open(spark, tmp_dir, open_files):
+    """Each file comes out whole and once, with its repeated rows and missing values, next to an empty file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", open_files)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    first, second = land(spark, tmp_dir)
+    rows = pq.read_table(first)
+    paths = [first, second]
+    for month in range(3, 9):
+        paths.append(first.replace("-01.", f"-{month:02d}."))
+        pq.write_table(pa.concat_tables([rows] * (month % 3)) if month % 3 else rows.slice(0, 0), paths[-1], coerce_timestamps="us")
+    out = os.path.join(tmp_dir, "out")
+    report = run_etl(session, paths, out).collect()
+    counts = {p: pq.read_metadata(p).num_rows for p in paths}
+    filled = {"/".join(p.split("/")[-2:]): n for p, n in counts.items() if n}
+    assert {r.source_file: r.rows for r in report if r.kind == "table"} == filled
+    assert {r.source_file: r.rows for r in report if r.kind == "csv"} == filled
+    assert len(glob.glob(f"{out}/csv/**/*.csv", recursive=True)) == len(filled)
+    cleaned = clean_files(spark, paths, YELLOW)
+    published = spark.read.schema(cleaned.schema).parquet(Layout(out).table(YELLOW)).select(*cleaned.columns)
+    assert published.exceptAll(cleaned).isEmpty() and cleaned.exceptAll(published).isEmpty()
